@@ -36,10 +36,25 @@ def read_client_list_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv_report(df: DataFrame, path: str) -> str:
     """Write a report as a UTF-8 CSV folder with one header line per part file."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV report folder back with its header and the given column types."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
