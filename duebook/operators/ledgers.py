@@ -134,3 +134,9 @@ def on_account_rows(stay_on_account: DataFrame, non_stay_on_account: DataFrame)
         F.lit("non_stay").alias("ledger"), strip("corporate_id").alias("corp_id"), F.col("amount").alias("amount")
     )
     return stay.unionByName(non_stay)
+
+
+def header_audit(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: its raw header and the canonical name it maps to."""
+    pairs = header_mapping(df.columns)
+    return df.sparkSession.createDataFrame(pairs, "raw_header string, canonical_name string")

@@ -412,3 +412,63 @@ def collections_mtd_report(spark: SparkSession, source_dir: str, settings: Recei
 def tracked_client_summary(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Collections of the tracked clients, plus one Total row for everyone else."""
     return co.tracked_client_summary(collections_mtd_report(spark, source_dir, settings), settings)
+
+
+# --- Approximate figures for very many clients ------------------------------------------------
+
+
+def approx_distinct_clients_per_month(
+    spark: SparkSession,
+    source_dir: str,
+    settings: ReceivablesSettings = DEFAULT_SETTINGS,
+    rsd: float = 0.01,
+    exact_below: int = 1_000,
+) -> DataFrame:
+    """Distinct clients with active bookings per elapsed checkout month, from a HyperLogLog++ sketch.
+
+    Months whose estimate is below ``exact_below`` are counted exactly (the
+    sketch is not exact for small counts); their distinct (month, client) pairs
+    are few, and partial aggregation removes repeats before the shuffle.
+    """
+    rows = out.stay_rows(_Inputs(spark, source_dir, settings).stay()).filter(
+        out.active(settings) & out.elapsed_month(settings)
+    ).select("co_month", "corp_id")
+    estimate = rows.groupBy("co_month").agg(F.approx_count_distinct("corp_id", rsd).alias("_est"))
+    # One row per calendar month.
+    small = [r["co_month"] for r in estimate.filter(F.col("_est") < exact_below).select("co_month").collect()]
+    if not small:
+        return estimate.select("co_month", F.col("_est").cast("long").alias("clients"))
+    exact = (
+        rows.filter(F.col("co_month").isin([F.lit(m) for m in small]) & F.col("corp_id").isNotNull())
+        .select("co_month", "corp_id")
+        .distinct()
+        .groupBy("co_month").agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    joined = estimate.join(exact, "co_month", "left")
+    clients = F.when(F.col("co_month").isin([F.lit(m) for m in small]), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
+    return joined.select("co_month", clients.cast("long").alias("clients"))
+
+
+def approx_outstanding_quantiles(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, accuracy: int = 10_000
+) -> DataFrame:
+    """Median and 90th percentile of per-client active outstanding, overall and per segment, from mergeable sketches."""
+    rows = out.stay_rows(_Inputs(spark, source_dir, settings).stay(), "outstanding").filter(out.active(settings))
+    per_scope = rows.select(
+        "corp_id",
+        "outstanding",
+        F.explode(
+            F.array_compact(
+                F.array(F.lit("all"), F.when(F.col("category").isin(list(settings.segments)), F.col("category")))
+            )
+        ).alias("scope"),
+    )
+    per_client = per_scope.groupBy("scope", "corp_id").agg(sum_money("outstanding").alias("_sum"))
+    q = per_client.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.percentile_approx("_sum", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return q.select(
+        "scope", F.col("clients").cast("long"), F.col("_q")[0].cast("decimal(18,2)").alias("p50"),
+        F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
+    )

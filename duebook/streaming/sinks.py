@@ -1,0 +1,47 @@
+"""Micro-batch sinks that merge each batch into a versioned table exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duebook.sources.versioned import VersionedTable
+
+
+def upsert_by_key(table: VersionedTable, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function replacing the rows of ``keys`` present in the batch (NULL keys match NULL).
+
+    The batch id is the table version: a batch replayed after a restart finds
+    its version committed and is skipped, so no update is applied twice.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id):
+            return
+        batch = batch.persist()
+        try:
+            current = table.read(schema)
+            if current is None:
+                merged = batch
+            else:
+                incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+                cond = [current[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys]
+                merged = current.join(incoming, cond, "left_anti").unionByName(batch.select(*current.columns))
+            table.write(merged, batch_id, note="stream batch")
+        finally:
+            batch.unpersist()
+
+    return apply
+
+
+def union_into(table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame], schema: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function folding each batch into the table with ``merge(current, batch)``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id):
+            return
+        table.write(merge(table.read(schema), batch), batch_id, note="stream batch")
+
+    return apply
