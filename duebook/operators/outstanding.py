@@ -172,8 +172,15 @@ def split_segments(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
 
 
 def account_summary(stay: DataFrame, dimension: DataFrame, balances: DataFrame, settings: ReceivablesSettings) -> DataFrame:
-    """Per client and segment: active outstanding, TDS, bookings, on-account balance and net."""
-    rows = stay_rows(stay, "outstanding", "tds").filter(active(settings) & F.col("category").isNotNull())
+    """Per client and segment: active outstanding, TDS, bookings, on-account balance and net.
+
+    Rows without a segment are left out; a ledger without a category column
+    puts every booking in the default segment.
+    """
+    rows = stay_rows(stay, "outstanding", "tds")
+    if "category" not in stay.columns:
+        rows = rows.withColumn("category", F.lit(settings.default_segment))
+    rows = rows.filter(active(settings) & F.col("category").isNotNull())
     summary = rows.groupBy("corp_id", "category").agg(
         F.min("corporate_name").alias("corporate_name"),
         sum_money("outstanding").alias("outstanding"),
