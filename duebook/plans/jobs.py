@@ -21,7 +21,7 @@ from duebook.plans import reports as rp
 from duebook.settings import DEFAULT_SETTINGS, STAY_MONEY_COLUMNS, UNIT_DIVISORS, ReceivablesSettings
 from duebook.sources.files import read_csv_report, write_csv_report
 from duebook.sources.snapshot import SnapshotStore
-from duebook.sources.tables import ReceivablesSource
+from duebook.sources.tables import ReceivablesSource, spread_rows
 from duebook.sources.versioned import VersionedTable, utc_now
 from duebook.sources.workspace import fresh_run_path, source_key, workspace
 
@@ -42,8 +42,8 @@ def _table(spark: SparkSession, source_dir: str, name: str, output: str | None)
 
 
 def _publish(table: VersionedTable, df: DataFrame, note: str) -> DataFrame:
-    table.write(df, table.next_version(), note=note)
-    return table.read()
+    record = table.write(df, table.next_version(), note=note)
+    return table.spark.read.parquet(record["path"])
 
 
 # --- Ingest -----------------------------------------------------------------------------------
@@ -51,7 +51,7 @@ def _publish(table: VersionedTable, df: DataFrame, note: str) -> DataFrame:
 
 def cleaned_stay_ledger(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stay ledger cleaned (headers, ids, labels, months, money), every row kept."""
-    return lg.clean_stay_ledger(ReceivablesSource(spark, source_dir).stay_ledger(), settings)
+    return lg.clean_stay_ledger(spread_rows(ReceivablesSource(spark, source_dir).stay_ledger()), settings)
 
 
 def ingest_stay_ledger(
@@ -67,7 +67,7 @@ def ingest_non_stay_ledger(
     spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Clean the raw non-stay extract (products and buckets recoded) and publish it."""
-    clean = lg.clean_non_stay_ledger(ReceivablesSource(spark, source_dir).non_stay_ledger(), settings)
+    clean = lg.clean_non_stay_ledger(spread_rows(ReceivablesSource(spark, source_dir).non_stay_ledger()), settings)
     table = _table(spark, source_dir, "non_stay_ledger_clean", output)
     return _publish(table, clean.select(*NON_STAY_CLEAN_COLUMNS), "ingest_non_stay_ledger")
 
@@ -141,7 +141,7 @@ def snapshot_tables(spark: SparkSession, source_dir: str, settings: ReceivablesS
     """The seven tables of a receivables snapshot, as lazy plans."""
     src = ReceivablesSource(spark, source_dir)
     balances = out.on_account_balances(lg.on_account_rows(src.stay_on_account(), src.non_stay_on_account()))
-    non_stay = lg.clean_non_stay_ledger(src.non_stay_ledger(), settings)
+    non_stay = lg.clean_non_stay_ledger(spread_rows(src.non_stay_ledger()), settings)
     return {
         "stay_ledger_clean": cleaned_stay_ledger(spark, source_dir, settings).select(*STAY_CLEAN_COLUMNS),
         "client_month": rp.client_month_outstanding(spark, source_dir, settings),

@@ -11,21 +11,25 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Commit records keep timestamps to the microsecond.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # reads 1 to 6 fraction digits
 MANIFEST_SCHEMA = "snapshot_id string, table_name string, path string, row_count long, refreshed_at timestamp_ntz"
 
 
 class SnapshotStore:
     """Snapshots kept under ``root``: ``<root>/<snapshot_id>/<table>`` plus ``<root>/_manifests``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallelism: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallelism = parallelism
 
     @property
     def manifests_path(self) -> str:
@@ -33,7 +37,7 @@ class SnapshotStore:
 
     def manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA + ", m string").json(self.manifests_path)
+            return self.spark.read.option("timestampNTZFormat", TIMESTAMP_FORMAT).schema(MANIFEST_SCHEMA + ", m string").json(self.manifests_path)
         except AnalysisException:
             return None
 
@@ -54,16 +58,23 @@ class SnapshotStore:
     def publish(self, tables: Mapping[str, DataFrame], refreshed_at: dt.datetime) -> list[dict]:
         """Write all tables into a new snapshot, then its manifest; returns the manifest rows."""
         sid = f"{refreshed_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        entries = []
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> dict:
+            name, df = item
             path = f"{self.root}/{sid}/{name}"
             df.write.mode("errorifexists").parquet(path)
             count = self.spark.read.parquet(path).count()
-            entries.append({"snapshot_id": sid, "table_name": name, "path": path, "row_count": count, "refreshed_at": refreshed_at})
+            return {"snapshot_id": sid, "table_name": name, "path": path, "row_count": count, "refreshed_at": refreshed_at}
+
+        # The tables are independent: submit their jobs together so the
+        # scheduler can overlap them.  Any failure aborts before the manifest.
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(tables)))) as pool:
+            entries = list(pool.map(write, tables.items()))
         (
             self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .json(f"{self.manifests_path}/m={sid}")
         )
         return entries

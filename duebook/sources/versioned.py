@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Commit records keep timestamps to the microsecond.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # reads 1 to 6 fraction digits
 COMMIT_SCHEMA = "version long, path string, rows long, committed_at timestamp_ntz, note string"
 
 
@@ -36,7 +38,7 @@ class VersionedTable:
 
     def commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA + ", c string").json(self.commits_path)
+            return self.spark.read.option("timestampNTZFormat", TIMESTAMP_FORMAT).schema(COMMIT_SCHEMA + ", c string").json(self.commits_path)
         except AnalysisException:
             return None
 
@@ -77,6 +79,7 @@ class VersionedTable:
             self.spark.createDataFrame([record], COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
+            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .json(f"{self.commits_path}/c={version:012d}-{uuid.uuid4().hex}")
         )
         return record
