@@ -170,12 +170,12 @@ def duplicate_bookings(stay: DataFrame) -> DataFrame:
             "updated_at",
             "status",
         )
-        .groupBy("booking_id", "_fp")
+        # Rows with one fingerprint are identical, so status can be a grouping key.
+        .groupBy("booking_id", "_fp", "status")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.min("updated_at").alias("_first"),
             F.max("updated_at").alias("_last"),
-            F.first("status", ignorenulls=False).alias("status"),
         )
     )
     grouped = per_row.groupBy("booking_id").agg(

@@ -36,15 +36,19 @@ def booking_versions(extract: DataFrame) -> DataFrame:
             F.col("amount_received").cast("string").alias("amount_received"),
             F.col("outstanding").cast("string").alias("outstanding"),
         )
-        .dropDuplicates(["booking_id", "fp"])
+        .distinct()
     )
 
 
 def merge_versions(history: DataFrame | None, versions: DataFrame) -> DataFrame:
-    """Union of stored and new versions, each (booking, fingerprint) once."""
+    """Union of stored and new versions, each (booking, fingerprint) once.
+
+    Equal fingerprints mean equal rows, so a plain ``distinct`` (hash
+    aggregation over all columns) removes the repeats.
+    """
     if history is None:
         return versions
-    return history.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS)).dropDuplicates(["booking_id", "fp"])
+    return history.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS)).distinct()
 
 
 def latest_bookings(history: DataFrame) -> DataFrame:

@@ -19,10 +19,8 @@ def client_dimension(client_list: DataFrame) -> DataFrame:
         strip("client_id").alias("client_id"), strip("client_name").alias("client_name"), F.col("row_seq")
     )
     first = rows.groupBy("client_id").agg(F.min("row_seq").alias("row_seq"))
-    # Rows sharing a row_seq are copies, so the join yields one row per id.
-    return first.join(rows, ["client_id", "row_seq"]).dropDuplicates(["client_id"]).select(
-        "client_id", "client_name", "row_seq"
-    )
+    # Rows sharing a row_seq are copies, so after removing copies one row per id remains.
+    return first.join(rows, ["client_id", "row_seq"]).select("client_id", "client_name", "row_seq").distinct()
 
 
 def with_canonical_names(df: DataFrame, dimension: DataFrame, id_col: str = "corp_id", name_col: str = "corporate_name") -> DataFrame:

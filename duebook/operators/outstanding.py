@@ -9,6 +9,7 @@ from duebook.functions.dates import decode_checkout_month, month_start
 from duebook.functions.money import money, sum_money, zero
 from duebook.functions.recode import is_active, known_stay_bucket, stay_bucket
 from duebook.functions.text import strip
+from duebook.operators.aggregation import aggregate_with_text
 from duebook.operators.clients import with_canonical_names
 from duebook.settings import ReceivablesSettings
 
@@ -17,6 +18,12 @@ def active(settings: ReceivablesSettings, status: str = "status") -> Column:
     return is_active(status, settings.excluded_statuses)
 
 
+def money_out(c: str | Column) -> Column:
+    """A summed money column back to DECIMAL(18,2), 0 when nothing was summed."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(col, F.lit(0)).cast("decimal(18,2)")
+
+
 def elapsed_month(settings: ReceivablesSettings, month: str = "co_month") -> Column:
     """Known month not after the report month."""
     return F.col(month).isNotNull() & (F.col(month) <= F.lit(month_start(settings.as_of)))
@@ -32,9 +39,11 @@ def stay_rows(stay: DataFrame, *money_cols: str) -> DataFrame:
 def client_month_outstanding(stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings) -> DataFrame:
     """Outstanding of active bookings per client and elapsed checkout month, with canonical names."""
     rows = stay_rows(stay, "outstanding").filter(active(settings) & elapsed_month(settings))
-    summary = rows.groupBy("corp_id", "co_month").agg(
-        sum_money("outstanding").alias("outstanding_billed"), F.min("corporate_name").alias("corporate_name")
-    )
+    summary = aggregate_with_text(
+        rows, ["corp_id", "co_month"],
+        {"outstanding_billed": ("sum", F.col("outstanding"))},
+        {"corporate_name": ("min", F.col("corporate_name"))},
+    ).withColumn("outstanding_billed", money_out("outstanding_billed"))
     return with_canonical_names(summary, dimension).select("corp_id", "co_month", "outstanding_billed", "corporate_name")
 
 
@@ -42,9 +51,11 @@ def client_ageing_outstanding(stay: DataFrame, dimension: DataFrame, settings: R
     """Outstanding of active bookings per client and ageing bucket (unknown labels as N/A), with canonical names."""
     rows = stay_rows(stay, "outstanding").filter(active(settings) & elapsed_month(settings))
     rows = rows.withColumn("ageing_bucket", stay_bucket("ageing", settings.stay_ageing_labels))
-    summary = rows.groupBy("corp_id", "ageing_bucket").agg(
-        sum_money("outstanding").alias("outstanding_billed"), F.min("corporate_name").alias("corporate_name")
-    )
+    summary = aggregate_with_text(
+        rows, ["corp_id", "ageing_bucket"],
+        {"outstanding_billed": ("sum", F.col("outstanding"))},
+        {"corporate_name": ("min", F.col("corporate_name"))},
+    ).withColumn("outstanding_billed", money_out("outstanding_billed"))
     return with_canonical_names(summary, dimension).select(
         "corp_id", "ageing_bucket", "outstanding_billed", "corporate_name"
     )
@@ -52,11 +63,12 @@ def client_ageing_outstanding(stay: DataFrame, dimension: DataFrame, settings: R
 
 def non_stay_ageing_outstanding(non_stay_clean: DataFrame, dimension: DataFrame) -> DataFrame:
     """Non-stay outstanding per client, product and known bucket, with canonical names."""
-    summary = (
-        non_stay_clean.filter(F.col("ageing_bucket").isNotNull())
-        .groupBy("corp_id", "sub_category", "ageing_bucket")
-        .agg(sum_money("outstanding").alias("outstanding_billed"), F.min("corporate_name").alias("corporate_name"))
-    )
+    summary = aggregate_with_text(
+        non_stay_clean.filter(F.col("ageing_bucket").isNotNull()),
+        ["corp_id", "sub_category", "ageing_bucket"],
+        {"outstanding_billed": ("sum", F.col("outstanding"))},
+        {"corporate_name": ("min", F.col("corporate_name"))},
+    ).withColumn("outstanding_billed", money_out("outstanding_billed"))
     return with_canonical_names(summary, dimension).select(
         "corp_id", "sub_category", "ageing_bucket", "outstanding_billed", "corporate_name"
     )
@@ -181,12 +193,15 @@ def account_summary(stay: DataFrame, dimension: DataFrame, balances: DataFrame,
     if "category" not in stay.columns:
         rows = rows.withColumn("category", F.lit(settings.default_segment))
     rows = rows.filter(active(settings) & F.col("category").isNotNull())
-    summary = rows.groupBy("corp_id", "category").agg(
-        F.min("corporate_name").alias("corporate_name"),
-        sum_money("outstanding").alias("outstanding"),
-        sum_money("tds").alias("tds"),
-        F.count("booking_id").alias("bookings"),
-    )
+    summary = aggregate_with_text(
+        rows, ["corp_id", "category"],
+        {
+            "outstanding": ("sum", F.col("outstanding")),
+            "tds": ("sum", F.col("tds")),
+            "bookings": ("count", F.col("booking_id")),
+        },
+        {"corporate_name": ("min", F.col("corporate_name"))},
+    ).withColumns({"outstanding": money_out("outstanding"), "tds": money_out("tds"), "bookings": F.col("bookings").cast("long")})
     summary = with_canonical_names(attach_on_account(summary, balances, "stay"), dimension)
     return summary.select(
         "corp_id", "category", "corporate_name", "outstanding", "tds", "bookings", "on_account",
@@ -198,11 +213,11 @@ def client_kpis(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
     """Deep-dive headline of every client at once, over active rows; names from the ledger only."""
     measures = ("outstanding", "tds", "grand_total", "amount_received", "write_off")
     rows = stay_rows(stay, *measures).withColumn("_active", active(settings))
-    summary = rows.groupBy("corp_id").agg(
-        F.min(F.when(F.col("_active"), F.col("corporate_name"))).alias("corporate_name"),
-        F.count_if(F.col("_active")).alias("active_bookings"),
-        *[sum_money(F.when(F.col("_active"), F.col(m))).alias(m) for m in measures],
-    )
+    summary = aggregate_with_text(
+        rows, ["corp_id"],
+        {"active_bookings": ("count_if", F.col("_active")), **{m: ("sum", F.when(F.col("_active"), F.col(m))) for m in measures}},
+        {"corporate_name": ("min", F.when(F.col("_active"), F.col("corporate_name")))},
+    ).withColumns({"active_bookings": F.col("active_bookings").cast("long"), **{m: money_out(m) for m in measures}})
     return summary.select(
         "corp_id",
         F.coalesce(F.col("corporate_name"), F.col("corp_id"), F.lit("")).alias("corporate_name"),
@@ -288,14 +303,12 @@ def client_net_position(
         F.when(F.col("ledger") == "stay", F.col("on_account")).otherwise(zero()).alias("_soa"),
         F.when(F.col("ledger") == "non_stay", F.col("on_account")).otherwise(zero()).alias("_nsoa"),
     )
-    folded = stay_part.unionByName(ns_part).unionByName(oa).groupBy("corp_id").agg(
-        F.min("_stay_name").alias("_stay_name"),
-        F.min("_ns_name").alias("_ns_name"),
-        sum_money("_so").alias("stay_outstanding"),
-        sum_money("_nso").alias("non_stay_outstanding"),
-        sum_money("_soa").alias("stay_on_account"),
-        sum_money("_nsoa").alias("non_stay_on_account"),
-    )
+    parts = ("stay_outstanding", "non_stay_outstanding", "stay_on_account", "non_stay_on_account")
+    folded = aggregate_with_text(
+        stay_part.unionByName(ns_part).unionByName(oa), ["corp_id"],
+        {name: ("sum", F.col(col)) for name, col in zip(parts, ("_so", "_nso", "_soa", "_nsoa"))},
+        {"_stay_name": ("min", F.col("_stay_name")), "_ns_name": ("min", F.col("_ns_name"))},
+    ).withColumns({name: money_out(name) for name in parts})
     folded = folded.withColumn("corporate_name", F.coalesce("_stay_name", "_ns_name"))
     named = with_canonical_names(folded, dimension)
     net = F.col("stay_outstanding") + F.col("non_stay_outstanding") - F.col("stay_on_account") - F.col("non_stay_on_account")
@@ -322,12 +335,11 @@ def non_stay_kpis(non_stay_clean: DataFrame, settings: ReceivablesSettings) -> D
 
 def non_stay_account_summary(non_stay_clean: DataFrame, dimension: DataFrame, balances: DataFrame) -> DataFrame:
     """Per product and client: outstanding, TDS, transactions, non-stay on-account balance and net."""
-    summary = non_stay_clean.groupBy("sub_category", "corp_id").agg(
-        F.min("corporate_name").alias("corporate_name"),
-        sum_money("outstanding").alias("outstanding"),
-        sum_money("tds").alias("tds"),
-        F.count(F.lit(1)).alias("transactions"),
-    )
+    summary = aggregate_with_text(
+        non_stay_clean, ["sub_category", "corp_id"],
+        {"outstanding": ("sum", F.col("outstanding")), "tds": ("sum", F.col("tds")), "transactions": ("count", F.lit(1))},
+        {"corporate_name": ("min", F.col("corporate_name"))},
+    ).withColumns({"outstanding": money_out("outstanding"), "tds": money_out("tds"), "transactions": F.col("transactions").cast("long")})
     summary = with_canonical_names(attach_on_account(summary, balances, "non_stay"), dimension)
     return summary.select(
         "sub_category", "corp_id", "corporate_name", "outstanding", "tds", "transactions", "on_account",
