@@ -16,11 +16,11 @@ def client_dimension(client_list: DataFrame) -> DataFrame:
     A NULL name on the earliest row stays NULL; later rows do not fill it in.
     """
     rows = client_list.select(
-        strip("client_id").alias("client_id"), strip("client_name").alias("client_name"), F.col("row_seq")
+        strip("client_id").alias("client_id"), F.struct("row_seq", strip("client_name").alias("client_name")).alias("_r")
     )
-    first = rows.groupBy("client_id").agg(F.min("row_seq").alias("row_seq"))
-    # Rows sharing a row_seq are copies, so after removing copies one row per id remains.
-    return first.join(rows, ["client_id", "row_seq"]).select("client_id", "client_name", "row_seq").distinct()
+    # The client list is dimension-sized; rows sharing a row_seq are copies.
+    first = rows.groupBy("client_id").agg(F.min("_r").alias("_r"))
+    return first.select("client_id", F.col("_r.client_name").alias("client_name"), F.col("_r.row_seq").alias("row_seq"))
 
 
 def with_canonical_names(df: DataFrame, dimension: DataFrame, id_col: str = "corp_id", name_col: str = "corporate_name") -> DataFrame:

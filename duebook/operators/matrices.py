@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import add_months, month_start
 from duebook.functions.formatting import scale_money
 from duebook.functions.money import sum_money, zero
-from duebook.operators.aggregation import aggregate_with_text
-from duebook.operators.outstanding import attach_on_account, money_out
+from duebook.operators.outstanding import attach_on_account
 from duebook.settings import BUCKET_COLUMNS, UNKNOWN_BUCKET, ReceivablesSettings
 
 
@@ -34,11 +33,12 @@ def client_month_matrix(client_month: DataFrame, balances: DataFrame, months: li
     """
     cols = [month_column(m) for m in months]
     in_range = F.col("co_month").isin([F.lit(m) for m in months])
-    wide = aggregate_with_text(
-        client_month, ["corp_id"],
-        {"_in": ("max", in_range), **{c: ("sum", F.when(F.col("co_month") == F.lit(m), F.col("outstanding_billed"))) for m, c in zip(months, cols)}},
-        {"corporate_name": ("min", F.col("corporate_name"))},
-    ).filter(F.col("_in")).withColumns({c: money_out(c) for c in cols})
+    # The input is already one row per client and month, so one aggregation suffices.
+    wide = client_month.groupBy("corp_id").agg(
+        F.min("corporate_name").alias("corporate_name"),
+        F.max(in_range).alias("_in"),
+        *[sum_money(F.when(F.col("co_month") == F.lit(m), F.col("outstanding_billed"))).alias(c) for m, c in zip(months, cols)],
+    ).filter(F.col("_in"))
     total = sum(F.col(c) for c in cols) if cols else zero()
     wide = wide.withColumn("total", total.cast("decimal(18,2)"))
     wide = attach_on_account(wide, balances, "stay")
@@ -59,11 +59,10 @@ def client_ageing_matrix(client_ageing: DataFrame, balances: DataFrame, settings
     """
     labels = list(settings.stay_ageing_labels) + [UNKNOWN_BUCKET]
     cols = list(BUCKET_COLUMNS) + ["n_a"]
-    wide = aggregate_with_text(
-        client_ageing, ["corp_id"],
-        {c: ("sum", F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))) for lab, c in zip(labels, cols)},
-        {"corporate_name": ("min", F.col("corporate_name"))},
-    ).withColumns({c: money_out(c) for c in cols})
+    wide = client_ageing.groupBy("corp_id").agg(
+        F.min("corporate_name").alias("corporate_name"),
+        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols)],
+    )
     wide = wide.withColumn("total", sum(F.col(c) for c in cols).cast("decimal(18,2)"))
     wide = attach_on_account(wide, balances, "stay")
     return wide.select(
@@ -80,11 +79,10 @@ def non_stay_ageing_matrix(non_stay_ageing: DataFrame, balances: DataFrame, sett
     """Per product, a client x bucket matrix with total, non-stay on-account balance and net."""
     labels = list(settings.non_stay_ageing_labels)
     cols = list(BUCKET_COLUMNS)
-    wide = aggregate_with_text(
-        non_stay_ageing, ["sub_category", "corp_id"],
-        {c: ("sum", F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))) for lab, c in zip(labels, cols)},
-        {"corporate_name": ("min", F.col("corporate_name"))},
-    ).withColumns({c: money_out(c) for c in cols})
+    wide = non_stay_ageing.groupBy("sub_category", "corp_id").agg(
+        F.min("corporate_name").alias("corporate_name"),
+        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols)],
+    )
     wide = wide.withColumn("total", sum(F.col(c) for c in cols).cast("decimal(18,2)"))
     wide = attach_on_account(wide, balances, "non_stay")
     return wide.select(

@@ -205,6 +205,14 @@ def exposure_cells(matrix: DataFrame, settings: ReceivablesSettings) -> DataFram
     return scaled.selectExpr("corp_id", f"stack({len(cols)}, {pairs}) as (column_name, value)")
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy."""
+    from duebook.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _tier(value, p50, p75):
     return (
         F.when(value <= 0, F.lit("none"))
@@ -242,7 +250,8 @@ def exact_quantiles(values: DataFrame, column: str, qs: list[float]) -> list[flo
 def exposure_tiers(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Grade every client x month matrix cell against exact median and 75th percentile of client totals."""
     matrix = _Inputs(spark, source_dir, settings).month_matrix()
-    cells = exposure_cells(matrix, settings)
+    # Materialised once: the thresholds and the graded cells both read it.
+    cells = _materialise(exposure_cells(matrix, settings))
     totals = cells.filter(F.col("column_name") == "total")
     p50, p75 = exact_quantiles(totals, "value", [0.5, 0.75])
     v = F.col("value").cast("double")
@@ -254,7 +263,7 @@ def approx_exposure_tiers(
 ) -> DataFrame:
     """As exposure_tiers, with thresholds from a mergeable quantile sketch (for very many clients)."""
     matrix = _Inputs(spark, source_dir, settings).month_matrix()
-    cells = exposure_cells(matrix, settings)
+    cells = _materialise(exposure_cells(matrix, settings))
     sketch = cells.filter(F.col("column_name") == "total").agg(
         F.percentile_approx(F.col("value").cast("double"), [0.5, 0.75], accuracy).alias("_p")
     )
