@@ -248,3 +248,54 @@ def date_presets(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
     return agg.select(F.inline(rows)).select(
         "preset", "range_start", F.lit(as_of).alias("range_end"), F.col("bookings").cast("long")
     )
+
+
+# Upper bound in days of each stay ageing bucket, youngest first; the last bucket has none.
+STAY_BUCKET_DAYS: tuple[int, ...] = (15, 30, 45, 60, 90, 120, 150, 180, 365)
+
+
+def bucket_from_days(days, labels: tuple[str, ...], bounds: tuple[int, ...] = STAY_BUCKET_DAYS):
+    """The ageing label whose range holds ``days``; ``Not Due`` before checkout, NULL when unknown."""
+    expr = F.when(days.isNull(), F.lit(None).cast("string")).when(days < 0, F.lit("Not Due"))
+    for bound, label in zip(bounds, labels):
+        expr = expr.when(days <= bound, F.lit(label))
+    return expr.otherwise(F.lit(labels[len(bounds)]))
+
+
+def ageing_label_check(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+    """Stored ageing label of active bookings against the bucket implied by days since checkout.
+
+    One row per (stored bucket, bucket from dates) pair with its bookings and
+    outstanding; off-diagonal rows are labels that went stale or were typed wrong.
+    """
+    from duebook.functions.money import sum_money
+
+    days = F.datediff(F.lit(settings.as_of), F.col("checkout"))
+    rows = stay.filter(is_active("status", settings.excluded_statuses)).select(
+        stay_bucket("ageing", settings.stay_ageing_labels).alias("stored_bucket"),
+        F.coalesce(bucket_from_days(days, settings.stay_ageing_labels), F.lit("Unknown")).alias("date_bucket"),
+        money("outstanding").alias("outstanding"),
+    )
+    return rows.groupBy("stored_bucket", "date_bucket").agg(
+        F.count(F.lit(1)).alias("bookings"), sum_money("outstanding").alias("outstanding")
+    ).withColumn("agrees", F.col("stored_bucket") == F.col("date_bucket"))
+
+
+def receipt_entry_lag(receipts: DataFrame) -> DataFrame:
+    """How long after the receipt date receipts were entered, per ledger and receipt month.
+
+    Counts per lag band (same day to 3 days, 4 to 30, 31 to 90, over 90, entered
+    before the receipt date) and the longest lag; the bands size how late a
+    receipt may still arrive in the streaming totals.
+    """
+    lag = F.datediff(F.to_date("entered_at"), F.col("receipt_date"))
+    rows = receipts.select("ledger", F.trunc("receipt_date", "month").alias("month"), lag.alias("lag"))
+    return rows.groupBy("ledger", "month").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count_if(F.col("lag") < 0).alias("entered_early"),
+        F.count_if(F.col("lag").between(0, 3)).alias("lag_0_3"),
+        F.count_if(F.col("lag").between(4, 30)).alias("lag_4_30"),
+        F.count_if(F.col("lag").between(31, 90)).alias("lag_31_90"),
+        F.count_if(F.col("lag") > 90).alias("lag_over_90"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+    )

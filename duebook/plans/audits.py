@@ -183,3 +183,16 @@ def exclude_booking_ids(spark: SparkSession, source_dir: str, settings: Receivab
 def fiscal_quarter_outstanding(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Active outstanding, TDS, bookings and clients per fiscal quarter of checkout and segment."""
     return ms.fiscal_quarter_outstanding(_master(spark, source_dir, settings), settings)
+
+
+def ageing_label_check(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stored ageing labels of active stay bookings against the bucket implied by their checkout date."""
+    return au.ageing_label_check(ReceivablesSource(spark, source_dir).stay_ledger(), settings)
+
+
+def receipt_entry_lag(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Days between receipt date and entry, in bands, per ledger and receipt month."""
+    from duebook.operators.ledgers import clean_receipts
+
+    src = ReceivablesSource(spark, source_dir)
+    return au.receipt_entry_lag(clean_receipts(src.stay_receipts(), src.non_stay_receipts()))
