@@ -71,17 +71,35 @@ def apply_ledger_filters(
     return master.filter(F.coalesce(cond, F.lit(False)))
 
 
-def fiscal_quarter_outstanding(master: DataFrame, settings: ReceivablesSettings) -> DataFrame:
-    """Active outstanding, TDS, bookings and consolidated clients per fiscal quarter and segment."""
-    rows = master.filter(is_active("status", settings.excluded_statuses)).withColumn(
-        "_order",
-        (F.pmod(fiscal_year_end("checkout", settings.fiscal_start_month), F.lit(100)) * 10
-         + fiscal_quarter_number("checkout", settings.fiscal_start_month)).cast("int"),
+def fiscal_quarter_outstanding(stay: DataFrame, aliases: DataFrame, blocked: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+    """Active outstanding, TDS, bookings and consolidated clients per fiscal quarter and segment.
+
+    Rows are first summed per (quarter, segment, raw client id), so the alias
+    lookup that consolidates ids runs over distinct ids, not over ledger rows;
+    a client holding a large share of bookings adds one row per quarter there.
+    """
+    start = settings.fiscal_start_month
+    rows = exclude_booking_ids(stay, blocked).filter(is_active("status", settings.excluded_statuses))
+    if "category" not in rows.columns:
+        rows = rows.withColumn("category", F.lit(settings.default_segment))
+    per_raw = rows.groupBy(
+        fy_quarter_label("checkout", start).alias("fy_quarter"),
+        fy_label("checkout", start).alias("fy"),
+        "category",
+        F.col("corp_id").alias("raw_id"),
+        (F.pmod(fiscal_year_end("checkout", start), F.lit(100)) * 10 + fiscal_quarter_number("checkout", start))
+        .cast("int")
+        .alias("quarter_order"),
+    ).agg(
+        F.sum(money("outstanding")).alias("_o"),
+        F.sum(money("tds")).alias("_t"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    return rows.groupBy("fy_quarter", "fy", "category").agg(
-        sum_money("outstanding").alias("outstanding"),
-        sum_money("tds").alias("tds"),
-        F.count(F.lit(1)).alias("bookings"),
-        F.count_distinct("corp_id").alias("clients"),
-        F.max("_order").alias("quarter_order"),
+    consolidated = consolidate_ids(per_raw, aliases, id_col="raw_id", out_col="client_id")
+    return consolidated.groupBy("fy_quarter", "fy", "category").agg(
+        sum_money("_o").alias("outstanding"),
+        sum_money("_t").alias("tds"),
+        F.sum("_n").cast("long").alias("bookings"),
+        F.count_distinct("client_id").alias("clients"),
+        F.max("quarter_order").alias("quarter_order"),
     )

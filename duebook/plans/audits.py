@@ -182,7 +182,8 @@ def exclude_booking_ids(spark: SparkSession, source_dir: str, settings: Receivab
 
 def fiscal_quarter_outstanding(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Active outstanding, TDS, bookings and clients per fiscal quarter of checkout and segment."""
-    return ms.fiscal_quarter_outstanding(_master(spark, source_dir, settings), settings)
+    src = ReceivablesSource(spark, source_dir)
+    return ms.fiscal_quarter_outstanding(src.stay_ledger(), src.client_aliases(), src.blocked_bookings(), settings)
 
 
 def ageing_label_check(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
