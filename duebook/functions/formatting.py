@@ -38,3 +38,33 @@ def format_rupees(c: Column | str) -> Column:
     c = col_of(c)
     whole = F.bround(c, 0).cast("decimal(38,0)").cast("string")
     return F.when(c.isNull(), F.lit(EM_DASH)).otherwise(F.concat(F.lit(RUPEE), indian_grouping(whole)))
+
+
+def format_money(c: Column | str, unit: str) -> Column:
+    """Money as display text in ``unit``: ``Cr`` and ``L`` with two decimals, rupees with Indian grouping."""
+    from duebook.settings import UNIT_DIVISORS
+
+    if unit == RUPEE:
+        return format_rupees(c)
+    return format_unit(c, UNIT_DIVISORS[unit], unit)
+
+
+def format_percent(c: Column | str, decimals: int = 1) -> Column:
+    """``12.3%``: half-even to ``decimals`` places; NULL gives an em dash."""
+    c = col_of(c)
+    text = F.format_string(f"%.{decimals}f%%", F.bround(c.cast("double"), decimals))
+    return F.when(c.isNull(), F.lit(EM_DASH)).otherwise(text)
+
+
+def format_count(c: Column | str) -> Column:
+    """``1,234``: the whole part (truncated) with thousands separators; NULL gives an em dash."""
+    c = col_of(c)
+    return F.when(c.isNull(), F.lit(EM_DASH)).otherwise(F.format_number(c.cast("long"), 0))
+
+
+def column_label(name: str, labels: dict[str, str] | None = None) -> str:
+    """Display header of a column: the label map's entry, else the name in title case."""
+    from duebook.settings import COLUMN_LABELS
+
+    labels = COLUMN_LABELS if labels is None else labels
+    return labels.get(name, name.replace("_", " ").title())

@@ -285,6 +285,18 @@ def format_money_columns(spark: SparkSession, source_dir: str, settings: Receiva
     )
 
 
+def account_summary_display(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The account summary as an export-ready text table in the display unit."""
+    from duebook.operators.reporting import format_report
+
+    return format_report(
+        account_summary(spark, source_dir, settings),
+        unit=settings.unit,
+        money=("outstanding", "tds", "on_account", "net_os"),
+        counts=("bookings",),
+    )
+
+
 # --- Ranking and selection --------------------------------------------------------------------
 
 
@@ -385,6 +397,22 @@ def filter_client_month(
     return df
 
 
+def filter_non_stay_ageing(
+    spark: SparkSession,
+    source_dir: str,
+    settings: ReceivablesSettings = DEFAULT_SETTINGS,
+    products: tuple[str, ...] = (),
+    clients: tuple[str, ...] = (),
+) -> DataFrame:
+    """Non-stay ageing summary restricted to chosen products and clients; empty choices restrict nothing."""
+    df = _Inputs(spark, source_dir, settings).non_stay_ageing()
+    if products:
+        df = df.filter(F.col("sub_category").isin(list(products)))
+    if clients:
+        df = df.filter(F.col("corp_id").isin(list(clients)))
+    return df
+
+
 def filter_ageing_buckets(
     spark: SparkSession,
     source_dir: str,

@@ -145,3 +145,16 @@ def test_scale_money_rounds_half_even_on_exact_decimals(spark):
     df = spark.createDataFrame([(Decimal("26750000.00"),), (Decimal("26650000.00"),), (Decimal("-26650000.00"),)], "x decimal(18,2)")
     got = [r[0] for r in df.select(scale_money("x", 10**7)).collect()]
     assert got == [Decimal("2.68"), Decimal("2.66"), Decimal("-2.66")]
+
+
+def test_format_report(spark):
+    from duebook.operators.reporting import format_report
+
+    rows = [("7", Decimal("12345678.00"), 12.25, 1234.9, None), ("8", None, None, None, "x")]
+    df = spark.createDataFrame(rows, "corp_id string, outstanding decimal(18,2), share_pct double, bookings double, net_os string")
+    out = format_report(df, unit="Cr", money=("outstanding",), percent=("share_pct",), counts=("bookings",))
+    assert out.columns == ["Corp ID", "Outstanding", "Share Pct", "Bookings", "Net Os"]
+    assert [tuple(r) for r in out.collect()] == [
+        ("7", "₹1.23 Cr", "12.2%", "1,234", "—"),
+        ("8", "—", "—", "—", "x"),
+    ]
