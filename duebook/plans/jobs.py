@@ -42,7 +42,8 @@ def _table(spark: SparkSession, source_dir: str, name: str, output: str | None)
 
 
 def _publish(table: VersionedTable, df: DataFrame, note: str) -> DataFrame:
-    record = table.write(df, table.next_version(), note=note)
+    """Replace the table's content by ``df`` as a new version, numbered by the publish time."""
+    record = table.write(df, table.time_version(), note=note)
     return table.spark.read.parquet(record["path"])
 
 
@@ -86,7 +87,7 @@ def ledger_quality_report(
     spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Count dirty values of the raw stay ledger per check and column, and publish the counts."""
-    report = au.ledger_quality(ReceivablesSource(spark, source_dir).stay_ledger(), settings)
+    report = au.ledger_quality(spread_rows(ReceivablesSource(spark, source_dir).stay_ledger()), settings)
     table = _table(spark, source_dir, "ledger_quality", output)
     return _publish(table, report, "ledger_quality_report")
 

@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.sources.versioned import write_counted
+
 # Commit records keep timestamps to the microsecond.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # reads 1 to 6 fraction digits
 MANIFEST_SCHEMA = "snapshot_id string, table_name string, path string, row_count long, refreshed_at timestamp_ntz"
@@ -62,8 +64,7 @@ class SnapshotStore:
         def write(item: tuple[str, DataFrame]) -> dict:
             name, df = item
             path = f"{self.root}/{sid}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            count = self.spark.read.parquet(path).count()
+            count = write_counted(df, path)
             return {"snapshot_id": sid, "table_name": name, "path": path, "row_count": count, "refreshed_at": refreshed_at}
 
         # The tables are independent: submit their jobs together so the

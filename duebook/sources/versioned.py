@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Commit records keep timestamps to the microsecond.
@@ -20,6 +20,19 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # reads 1 to 6 fraction digit
 COMMIT_SCHEMA = "version long, path string, rows long, committed_at timestamp_ntz, note string"
 
 
+def write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
+    """Write ``df`` as Parquet to a new ``path`` and return the number of rows written.
+
+    The count is observed while writing, so no second pass reads the data back.
+    """
+    observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(observation.get["rows"])
+
+
 def utc_now() -> dt.datetime:
     """Current UTC time as a naive timestamp (stored as TIMESTAMP_NTZ)."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -69,11 +82,7 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int, note: str = "", partition_by: tuple[str, ...] = ()) -> dict:
         """Write ``df`` as ``version`` into a new folder, then commit it."""
         path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        rows = write_counted(df, path, partition_by)
         record = {"version": version, "path": path, "rows": rows, "committed_at": utc_now(), "note": note}
         (
             self.spark.createDataFrame([record], COMMIT_SCHEMA)
@@ -84,6 +93,15 @@ class VersionedTable:
         )
         return record
 
+    @staticmethod
+    def time_version() -> int:
+        """A version number from the current time (microseconds), for tables replaced whole.
+
+        Increases with time, so no commit log has to be read before writing.
+        """
+        now = utc_now()
+        return int((now - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+
     def next_version(self) -> int:
         head = self.latest()
         return 0 if head is None else int(head["version"]) + 1
