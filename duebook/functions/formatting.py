@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.text import col_of
+from duebook.settings import COLUMN_LABELS, UNIT_DIVISORS
 
 RUPEE = "₹"
 EM_DASH = "—"
@@ -42,8 +43,6 @@ def format_rupees(c: Column | str) -> Column:
 
 def format_money(c: Column | str, unit: str) -> Column:
     """Money as display text in ``unit``: ``Cr`` and ``L`` with two decimals, rupees with Indian grouping."""
-    from duebook.settings import UNIT_DIVISORS
-
     if unit == RUPEE:
         return format_rupees(c)
     return format_unit(c, UNIT_DIVISORS[unit], unit)
@@ -64,7 +63,5 @@ def format_count(c: Column | str) -> Column:
 
 def column_label(name: str, labels: dict[str, str] | None = None) -> str:
     """Display header of a column: the label map's entry, else the name in title case."""
-    from duebook.settings import COLUMN_LABELS
-
     labels = COLUMN_LABELS if labels is None else labels
     return labels.get(name, name.replace("_", " ").title())

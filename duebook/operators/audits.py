@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import decode_checkout_month, fiscal_year_start, parse_month_text
 from duebook.functions.fingerprint import row_fingerprint
 from duebook.functions.ids import normalize_client_id
-from duebook.functions.money import is_unreadable_money, money
+from duebook.functions.money import is_unreadable_money, money, sum_money
 from duebook.functions.recode import is_active, lookup, rank_in, stay_bucket
 from duebook.functions.text import is_padded, strip, strip_lower
 from duebook.operators.clients import alias_pointers, client_dimension
@@ -268,8 +268,6 @@ def ageing_label_check(stay: DataFrame, settings: ReceivablesSettings) -> DataFr
     One row per (stored bucket, bucket from dates) pair with its bookings and
     outstanding; off-diagonal rows are labels that went stale or were typed wrong.
     """
-    from duebook.functions.money import sum_money
-
     days = F.datediff(F.lit(settings.as_of), F.col("checkout"))
     rows = stay.filter(is_active("status", settings.excluded_statuses)).select(
         stay_bucket("ageing", settings.stay_ageing_labels).alias("stored_bucket"),

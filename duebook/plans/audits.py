@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import quarter_label_keys
+import datetime as dt
+
+from duebook.functions.dates import add_months, fiscal_year_start, quarter_label_keys
+from duebook.functions.ids import normalize_client_id as norm
+from duebook.functions.money import money, sum_money
+from duebook.functions.recode import is_active
+from duebook.operators.ledgers import clean_receipts
 from duebook.operators import audits as au
 from duebook.operators import clients as cl
 from duebook.operators import master as ms
@@ -79,10 +85,6 @@ def consolidated_client_outstanding(spark: SparkSession, source_dir: str, settin
     The ledger is first reduced to one row per raw id, so only distinct ids
     meet the alias table; then the partial sums fold into resolved clients.
     """
-    from duebook.functions.ids import normalize_client_id as norm
-    from duebook.functions.money import money, sum_money
-    from duebook.functions.recode import is_active
-
     src = ReceivablesSource(spark, source_dir)
     per_raw = (
         src.stay_ledger()
@@ -158,9 +160,6 @@ def apply_ledger_filters(
     clients: tuple[str, ...] = (),
 ) -> DataFrame:
     """Master ledger filtered by an inclusive checkout range (default: the last full fiscal year) and lists."""
-    from duebook.functions.dates import add_months, fiscal_year_start
-    import datetime as dt
-
     if start is None or end is None:
         this_fy = fiscal_year_start(settings.as_of, settings.fiscal_start_month)
         start = start or add_months(this_fy, -12)
@@ -193,7 +192,5 @@ def ageing_label_check(spark: SparkSession, source_dir: str, settings: Receivabl
 
 def receipt_entry_lag(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Days between receipt date and entry, in bands, per ledger and receipt month."""
-    from duebook.operators.ledgers import clean_receipts
-
     src = ReceivablesSource(spark, source_dir)
     return au.receipt_entry_lag(clean_receipts(src.stay_receipts(), src.non_stay_receipts()))

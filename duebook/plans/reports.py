@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import add_months, fiscal_year_start, month_start
+
 from duebook.functions.formatting import format_rupees, format_unit
-from duebook.functions.money import money, sum_money
-from duebook.functions.text import strip
+from duebook.functions.money import sum_money
+from duebook.operators import audits as au
 from duebook.operators import clients as cl
 from duebook.operators import collections as co
 from duebook.operators import ledgers as lg
 from duebook.operators import matrices as mx
 from duebook.operators import outstanding as out
 from duebook.operators.ranking import global_position, top_n_per_group
-from duebook.settings import BUCKET_COLUMNS, DEFAULT_SETTINGS, UNIT_DIVISORS, ReceivablesSettings
+from duebook.operators.reporting import format_report
+from duebook.settings import BUCKET_COLUMNS, DEFAULT_SETTINGS, UNIT_DIVISORS, UNKNOWN_BUCKET, ReceivablesSettings
+from duebook.sources.workspace import checkpoint_root
 from duebook.sources.tables import ReceivablesSource
 
 
@@ -207,8 +211,6 @@ def exposure_cells(matrix: DataFrame, settings: ReceivablesSettings) -> DataFram
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the stored copy."""
-    from duebook.sources.workspace import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -287,8 +289,6 @@ def format_money_columns(spark: SparkSession, source_dir: str, settings: Receiva
 
 def account_summary_display(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The account summary as an export-ready text table in the display unit."""
-    from duebook.operators.reporting import format_report
-
     return format_report(
         account_summary(spark, source_dir, settings),
         unit=settings.unit,
@@ -328,9 +328,7 @@ def top_clients_by_ageing(spark: SparkSession, source_dir: str, settings: Receiv
 
 def distinct_filter_values(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Sorted distinct client ids, locations and statuses offered as filters."""
-    from duebook.operators.audits import distinct_filter_values as values
-
-    return global_position(values(_Inputs(spark, source_dir, settings).stay()), [F.col("value").asc()], within=["field"])
+    return global_position(au.distinct_filter_values(_Inputs(spark, source_dir, settings).stay()), [F.col("value").asc()], within=["field"])
 
 
 def client_directory(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -351,10 +349,6 @@ def client_directory(spark: SparkSession, source_dir: str, settings: Receivables
 
 def filter_month_preset(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Months each preset selects (3m, 6m, fy, all) among the months present in the month summary."""
-    from pyspark.sql import Window
-
-    from duebook.functions.dates import fiscal_year_start
-
     months = _Inputs(spark, source_dir, settings).client_month().select("co_month").distinct()
     # Distinct calendar months: a small table whatever the ledger size.
     ranked = months.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("co_month"))))
@@ -384,8 +378,6 @@ def filter_client_month(
 
     By default the three months up to the report month are chosen.
     """
-    from duebook.functions.dates import add_months, month_start
-
     if months is None:
         last = month_start(settings.as_of)
         months = tuple(add_months(last, -k) for k in (2, 1, 0))
@@ -421,8 +413,6 @@ def filter_ageing_buckets(
     clients: tuple[str, ...] = (),
 ) -> DataFrame:
     """Client ageing summary restricted to chosen buckets (N/A always passes) and clients."""
-    from duebook.settings import UNKNOWN_BUCKET
-
     df = _Inputs(spark, source_dir, settings).client_ageing()
     if buckets:
         df = df.filter(F.col("ageing_bucket").isin(list(buckets) + [UNKNOWN_BUCKET]))

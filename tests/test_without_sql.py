@@ -1,11 +1,9 @@
 """Reports whose result cannot be stated exactly in SQL, checked against brute-force computations."""
 
-import datetime as dt
 import os
 import shutil
 from decimal import ROUND_HALF_EVEN, Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from duebook.plans import jobs, reports
