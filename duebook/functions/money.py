@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.text import col_of, strip
+from duebook.functions.text import col_of, strip, strip_common
 
 MONEY_TYPE = "decimal(18,2)"
 # Wide enough for any amount a ledger holds, with room for the digits that
@@ -21,10 +21,17 @@ def parse_number(c: Column | str, *, strip_commas: bool = True) -> Column:
     otherwise text containing a comma does not read.  Sheet errors such as
     ``#N/A``, ``-``, ``nan``, ``inf`` and empty text give NULL.
     """
-    text = strip(c)
-    if strip_commas:
-        text = F.translate(text, ",", "")
-    return text.try_cast(_PARSE_TYPE)
+    c = col_of(c)
+
+    def read(text: Column) -> Column:
+        if strip_commas:
+            text = F.replace(text, F.lit(","), F.lit(""))
+        return text.try_cast(_PARSE_TYPE)
+
+    # Stripping the usual padding is cheap; only text that does not read after
+    # it is stripped of every kind of Unicode space and read again.  When the
+    # first read succeeds its ends are not white space, so both agree.
+    return F.coalesce(read(strip_common(c)), read(strip(c)))
 
 
 def round_money(d: Column) -> Column:

@@ -25,6 +25,15 @@ def strip(c: Column | str) -> Column:
     return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
+# The padding that typed text usually carries: ASCII blanks and the no-break space.
+COMMON_PADDING = " \t\n\x0b\x0c\r\xa0"
+
+
+def strip_common(c: Column | str) -> Column:
+    """Remove only the usual padding (a few characters, so much cheaper than ``strip``)."""
+    return F.btrim(col_of(c), F.lit(COMMON_PADDING))
+
+
 def strip_lower(c: Column | str) -> Column:
     """Stripped and lower-cased text, the lookup key of the recoding maps."""
     return F.lower(strip(c))
