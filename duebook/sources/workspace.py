@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 _ROOT_NAME = "duebook"
+# Layout and encoding version of everything kept between runs (tables, stream
+# checkpoints, row fingerprints).  Changing how stored state is encoded must
+# change this, so new runs never merge into state written the old way.
+STATE_FORMAT = "state-3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
-    """A path under ``<checkpoint dir>/duebook``."""
-    return "/".join([checkpoint_root(spark), _ROOT_NAME, *parts])
+    """A path under ``<checkpoint dir>/duebook/<state format>``."""
+    return "/".join([checkpoint_root(spark), _ROOT_NAME, STATE_FORMAT, *parts])
 
 
 def source_key(path: str) -> str:

@@ -158,3 +158,25 @@ def test_format_report(spark):
         ("7", "₹1.23 Cr", "12.2%", "1,234", "—"),
         ("8", "—", "—", "—", "x"),
     ]
+
+
+def test_row_fingerprint_tells_null_positions_apart(spark):
+    from duebook.functions.fingerprint import row_fingerprint
+
+    rows = [("a", None, 1), (None, "a", 1), ("a", None, 1), ("a", "", 1), ("a", None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z int")
+    fps = [tuple(r[0]) for r in df.select(row_fingerprint(df.columns)).collect()]
+    assert fps[0] == fps[2]
+    assert len({fps[i] for i in (0, 1, 3, 4, 5)}) == 5
+
+
+def test_row_fingerprint_many_columns(spark):
+    from duebook.functions.fingerprint import row_fingerprint
+
+    names = [f"c{i}" for i in range(130)]
+    a = [None if i % 3 == 0 else "v" for i in range(130)]
+    b = list(a)
+    b[125], b[126] = b[126], b[125]  # swaps a NULL with a value beyond the first mask word
+    df = spark.createDataFrame([tuple(a), tuple(b)], ", ".join(f"{n} string" for n in names))
+    fps = [tuple(r[0]) for r in df.select(row_fingerprint(names)).collect()]
+    assert fps[0] != fps[1]
