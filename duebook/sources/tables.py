@@ -81,7 +81,15 @@ def spread_rows(df: DataFrame) -> DataFrame:
     whole rows) on inputs made of few large files.  A large input already has
     many partitions and is returned unchanged, so no shuffle is added there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    from duebook.sources.workspace import default_parallelism
+
+    cores = default_parallelism(df.sparkSession)
+    if cores is None:
+        return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions * 2 <= cores:
         return df.repartition(cores)
     return df

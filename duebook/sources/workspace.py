@@ -16,6 +16,14 @@ _ROOT_NAME = "duebook"
 STATE_FORMAT = "state-3"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -23,18 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder there.  A local session without it gets a fresh
     temporary folder, which is also registered as the checkpoint directory.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get(_CONF_KEY, None)
-    if not configured:
-        try:
-            configured = spark.conf.get(_CONF_KEY)
-        except Exception:
-            configured = None
+    configured = spark.conf.get(_CONF_KEY, None)
+    sc = _context(spark)
+    if not configured and sc is not None:
+        configured = sc.getConf().get(_CONF_KEY, None)
     if configured:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF_KEY} to a shared folder before running receivables jobs on a cluster")
     root = tempfile.mkdtemp(prefix="duebook-")
     spark.conf.set(_CONF_KEY, root)
@@ -55,3 +60,8 @@ def source_key(path: str) -> str:
 def fresh_run_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder for one run's output."""
     return workspace(spark, *parts, uuid.uuid4().hex)
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    sc = _context(spark)
+    return sc.defaultParallelism if sc is not None else None
