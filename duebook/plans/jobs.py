@@ -8,6 +8,7 @@ is complete, and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,16 +196,19 @@ def snapshot_manifest(
         refresh_receivables_snapshot(spark, source_dir, settings, root)
         entries = store.latest_manifest()
     now = now or utc_now()
-    rows = []
-    names = {e["table_name"] for e in entries}
-    readable = set()
-    for e in entries:
+
+    def stored_count(entry: dict) -> int | None:
         try:
-            stored = spark.read.parquet(e["path"]).count()
-            readable.add(e["table_name"])
+            return spark.read.parquet(entry["path"]).count()
         except Exception:
-            stored = None
-        rows.append((e["table_name"], stored if stored is not None else e["row_count"], e["refreshed_at"]))
+            return None
+
+    # Counting reads only Parquet footers; the seven counts run concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(entries))) as pool:
+        stored = list(pool.map(stored_count, entries))
+    names = {e["table_name"] for e in entries}
+    readable = {e["table_name"] for e, n in zip(entries, stored) if n is not None}
+    rows = [(e["table_name"], n if n is not None else e["row_count"], e["refreshed_at"]) for e, n in zip(entries, stored)]
     complete = set(SNAPSHOT_TABLES) <= names and set(SNAPSHOT_TABLES) <= readable
     out_rows = [
         (name, count, ts, int((now - ts).total_seconds() // 60), complete) for name, count, ts in rows
