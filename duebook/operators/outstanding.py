@@ -30,10 +30,13 @@ def elapsed_month(settings: ReceivablesSettings, month: str = "co_month") -> Col
 
 
 def stay_rows(stay: DataFrame, *money_cols: str) -> DataFrame:
-    """Stay ledger with stripped ``corp_id``, the decoded month and the given money columns read."""
-    return stay.withColumns(
-        {"corp_id": strip("corp_id"), "co_month": decode_checkout_month("co_month"), **{m: money(m) for m in money_cols}}
-    )
+    """Stay ledger with stripped ``corp_id``, the decoded month and the given money columns read.
+
+    A money column the extract lacks reads as 0; without ``co_month`` every month is unknown.
+    """
+    month = decode_checkout_month("co_month") if "co_month" in stay.columns else F.lit(None).cast("date")
+    amounts = {m: money(m) if m in stay.columns else zero() for m in money_cols}
+    return stay.withColumns({"corp_id": strip("corp_id"), "co_month": month, **amounts})
 
 
 def client_month_outstanding(stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings) -> DataFrame:
