@@ -123,3 +123,20 @@ def test_stream_restart_counts_every_receipt_once(spark, data_dir, scratch):
             assert (amount, receipts) == (n1[key][0] * 2, n1[key][1] * 2)
         else:
             assert (amount, receipts) == n1[key]
+
+
+def test_matrix_from_snapshot_tables_equals_direct_report(spark, data_dir, scratch):
+    from duebook.operators import matrices
+    from duebook.settings import DEFAULT_SETTINGS
+
+    source = f"{data_dir}/sf0.001"
+    root = f"{scratch}/snap"
+    jobs.refresh_receivables_snapshot(spark, source, root=root)
+    ageing = jobs.serve_snapshot_table(spark, source, table="client_ageing", root=root)
+    balances = jobs.serve_snapshot_table(spark, source, table="stay_on_account", root=root).selectExpr("'stay' AS ledger", "*")
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
+    built = sorted((tuple(r) for r in matrices.client_ageing_matrix(ageing, balances, DEFAULT_SETTINGS).collect()), key=key)
+    direct = sorted((tuple(r) for r in jobs.rp.client_ageing_matrix(spark, source).collect()), key=key)
+    assert built == direct
