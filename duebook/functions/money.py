@@ -19,7 +19,8 @@ def parse_number(c: Column | str, *, strip_commas: bool = True) -> Column:
     Surrounding white space is removed; with ``strip_commas`` thousands
     separators (including Indian grouping, ``1,23,456.50``) are dropped first,
     otherwise text containing a comma does not read.  Sheet errors such as
-    ``#N/A``, ``-``, ``nan``, ``inf`` and empty text give NULL.
+    ``#N/A``, ``-``, ``nan``, ``inf`` and empty text give NULL.  (Spark's cast
+    also skips ASCII control characters around a number.)
     """
     c = col_of(c)
 
