@@ -2,7 +2,8 @@
 
 Versions are kept as rows keyed by (booking_id, row fingerprint), so merging a
 new extract is a set union: applying an extract twice, or extracts in any
-order, gives the same table.  The latest version is the one with the greatest
+order, gives the same table.  Stored versions may repeat across appended
+batches; ``latest_bookings`` removes repeats before counting.  The latest version is the one with the greatest
 ``updated_at``; ties go to the greatest status, then client id, then received
 and outstanding text (NULL lowest).
 """
@@ -40,21 +41,11 @@ def booking_versions(extract: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(history: DataFrame | None, versions: DataFrame) -> DataFrame:
-    """Union of stored and new versions, each (booking, fingerprint) once.
-
-    Equal fingerprints mean equal rows, so a plain ``distinct`` (hash
-    aggregation over all columns) removes the repeats.
-    """
-    if history is None:
-        return versions
-    return history.select(*HISTORY_COLUMNS).unionByName(versions.select(*HISTORY_COLUMNS)).distinct()
-
-
 def latest_bookings(history: DataFrame) -> DataFrame:
-    """One row per booking: its newest version (ties as described above) and its number of versions."""
+    """One row per booking: its newest version (ties as described above) and its number of distinct versions."""
     newest = F.max(F.struct("updated_at", "status", "corp_id", "amount_received", "outstanding"))
-    agg = history.groupBy("booking_id").agg(newest.alias("v"), F.count(F.lit(1)).alias("versions"))
+    versions = history.select(*HISTORY_COLUMNS).distinct()
+    agg = versions.groupBy("booking_id").agg(newest.alias("v"), F.count(F.lit(1)).alias("versions"))
     return agg.select(
         "booking_id",
         strip("v.corp_id").alias("corp_id"),

@@ -23,7 +23,7 @@ from duebook.settings import DEFAULT_SETTINGS, STAY_MONEY_COLUMNS, UNIT_DIVISORS
 from duebook.sources.files import read_csv_report, write_csv_report
 from duebook.sources.snapshot import SnapshotStore
 from duebook.sources.tables import ReceivablesSource, spread_rows
-from duebook.sources.versioned import VersionedTable, utc_now
+from duebook.sources.versioned import AppendLog, VersionedTable, utc_now
 from duebook.sources.workspace import fresh_run_path, source_key, workspace
 
 STAY_CLEAN_COLUMNS = (
@@ -221,15 +221,13 @@ def snapshot_manifest(
 # --- Bookings table ---------------------------------------------------------------------------
 
 
-def bookings_table(spark: SparkSession, source_dir: str, output: str | None = None) -> VersionedTable:
-    return _table(spark, source_dir, "bookings", output)
+def bookings_table(spark: SparkSession, source_dir: str, output: str | None = None) -> AppendLog:
+    return AppendLog(spark, output or workspace(spark, "tables", source_key(source_dir), "bookings"))
 
 
-def merge_extract(table: VersionedTable, extract: DataFrame, note: str = "") -> dict:
-    """Merge one extract's distinct versions into the bookings history as a new table version."""
-    history = table.read(bk.HISTORY_SCHEMA)
-    merged = bk.merge_versions(history, bk.booking_versions(extract))
-    return table.write(merged, table.next_version(), note=note)
+def merge_extract(table: AppendLog, extract: DataFrame, note: str = "") -> dict:
+    """Append one extract's distinct versions to the bookings history; the history is never rewritten."""
+    return table.append(bk.booking_versions(extract), table.time_version(), note=note)
 
 
 def upsert_stay_bookings(
@@ -238,13 +236,16 @@ def upsert_stay_bookings(
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
     output: str | None = None,
     batches: int = 1,
+    compact_after: int = 64,
 ) -> DataFrame:
     """Merge the stay extract into the persistent bookings table and return the latest version per booking.
 
     With ``batches`` > 1 the extract is merged in that many parts (split by a
     hash of the booking id and row), each committed on its own, as when
     extracts arrive over time; a stop between parts loses nothing, since a
-    rerun merges the same rows again.
+    rerun merges the same rows again.  Each merge appends only the extract's
+    versions; once more than ``compact_after`` parts exist they are folded into
+    one base.
     """
     table = bookings_table(spark, source_dir, output)
     extract = ReceivablesSource(spark, source_dir).stay_ledger()
@@ -254,4 +255,6 @@ def upsert_stay_bookings(
         part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in extract.columns]), F.lit(batches))
         for i in range(batches):
             merge_extract(table, extract.filter(part == i), f"upsert_stay_bookings part {i + 1}/{batches}")
+    if len(table.parts()) > compact_after:
+        table.compact(bk.HISTORY_SCHEMA)
     return bk.latest_bookings(table.read(bk.HISTORY_SCHEMA))

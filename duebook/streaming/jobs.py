@@ -16,9 +16,9 @@ from duebook.functions.text import strip
 from duebook.operators import bookings as bk
 from duebook.settings import DEFAULT_SETTINGS, ReceivablesSettings
 from duebook.sources.tables import ReceivablesSource
-from duebook.sources.versioned import VersionedTable
+from duebook.sources.versioned import AppendLog, VersionedTable
 from duebook.sources.workspace import source_key, workspace
-from duebook.streaming.sinks import union_into, upsert_by_key
+from duebook.streaming.sinks import append_batches, upsert_by_key
 
 MONTHLY_SCHEMA = "ledger string, corp_id string, month date, amount decimal(18,2), receipts bigint"
 BALANCE_SCHEMA = "ledger string, corp_id string, on_account decimal(18,2)"
@@ -125,15 +125,15 @@ def stream_ledger_upsert(
 ) -> DataFrame:
     """Apply the stay extract as a change stream to the bookings table; return the latest version per booking.
 
-    Each micro-batch's distinct versions are unioned into the bookings history,
-    so a version arriving after a newer one never replaces it and replaying
-    rows changes nothing.
+    Each micro-batch's distinct versions are appended to the bookings history
+    (the history is never rewritten), so a version arriving after a newer one
+    never replaces it and replaying rows changes nothing.
     """
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "bookings", root)
-    table = VersionedTable(spark, table_path)
+    table = AppendLog(spark, table_path)
     stream = _stream(spark, src, "stay_ledger", files_per_batch)
-    sink = union_into(table, lambda current, batch: bk.merge_versions(current, bk.booking_versions(batch)), bk.HISTORY_SCHEMA)
+    sink = append_batches(table, bk.booking_versions)
     _run(stream.writeStream.foreachBatch(sink), checkpoint, timeout_s)
     history = table.read(bk.HISTORY_SCHEMA)
     if history is None:

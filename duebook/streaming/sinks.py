@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.versioned import VersionedTable
+from duebook.sources.versioned import AppendLog, VersionedTable
 
 
 def upsert_by_key(table: VersionedTable, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
@@ -36,12 +36,16 @@ def upsert_by_key(table: VersionedTable, keys: Sequence[str], schema: str) -> Ca
     return apply
 
 
-def union_into(table: VersionedTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame], schema: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function folding each batch into the table with ``merge(current, batch)``."""
+def append_batches(table: AppendLog, prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending ``prepare(batch)`` as the part numbered by the batch id.
+
+    A replayed batch finds its part committed and is skipped; the table is
+    never rewritten, so a batch costs only its own rows.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             return
-        table.write(merge(table.read(schema), batch), batch_id, note="stream batch")
+        table.append(prepare(batch), batch_id, note="stream batch")
 
     return apply

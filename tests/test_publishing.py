@@ -11,7 +11,7 @@ from duebook.operators import bookings as bk
 from duebook.plans import jobs
 from duebook.sources.files import read_client_list_csv
 from duebook.sources.snapshot import SnapshotStore
-from duebook.sources.versioned import VersionedTable
+from duebook.sources.versioned import AppendLog
 from duebook.streaming import jobs as streams
 
 
@@ -65,7 +65,7 @@ def test_older_version_never_replaces_newer(spark, scratch):
     schema = "booking_id string, corp_id string, status string, amount_received string, outstanding string, updated_at timestamp_ntz"
     newer = spark.createDataFrame([("BK1", "7", "Confirmed", "100", "0", dt.datetime(2026, 2, 1))], schema)
     older = spark.createDataFrame([(" BK1", "7", "Confirmed", "0", "100", dt.datetime(2026, 1, 1))], schema)
-    table = VersionedTable(spark, f"{scratch}/bookings")
+    table = AppendLog(spark, f"{scratch}/bookings")
     jobs.merge_extract(table, newer)
     jobs.merge_extract(table, older)
     row = bk.latest_bookings(table.read(bk.HISTORY_SCHEMA)).first()
@@ -140,3 +140,15 @@ def test_matrix_from_snapshot_tables_equals_direct_report(spark, data_dir, scrat
     built = sorted((tuple(r) for r in matrices.client_ageing_matrix(ageing, balances, DEFAULT_SETTINGS).collect()), key=key)
     direct = sorted((tuple(r) for r in jobs.rp.client_ageing_matrix(spark, source).collect()), key=key)
     assert built == direct
+
+
+def test_bookings_history_appends_and_compacts(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    out = f"{scratch}/bookings"
+    first = jobs.upsert_stay_bookings(spark, source, output=out, batches=4, compact_after=100)
+    table = jobs.bookings_table(spark, source, out)
+    assert len(table.parts()) == 4
+    compacted = jobs.upsert_stay_bookings(spark, source, output=out, batches=2, compact_after=3)
+    parts = table.parts()
+    assert len(parts) == 1 and parts[0]["note"] == "base"
+    assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in compacted.collect())
