@@ -16,12 +16,28 @@ from duebook.functions.text import strip
 from duebook.operators import bookings as bk
 from duebook.settings import DEFAULT_SETTINGS, ReceivablesSettings
 from duebook.sources.tables import ReceivablesSource
-from duebook.sources.versioned import AppendLog, VersionedTable
+from duebook.sources.versioned import AppendLog
 from duebook.sources.workspace import source_key, workspace
-from duebook.streaming.sinks import append_batches, upsert_by_key
+from duebook.streaming.sinks import BATCH_COLUMN, append_batches, append_updates, latest_per_key
 
 MONTHLY_SCHEMA = "ledger string, corp_id string, month date, amount decimal(18,2), receipts bigint"
 BALANCE_SCHEMA = "ledger string, corp_id string, on_account decimal(18,2)"
+MONTHLY_KEYS = ("ledger", "corp_id", "month")
+BALANCE_KEYS = ("ledger", "corp_id")
+
+
+def _current(spark: SparkSession, table: AppendLog, schema: str, keys: tuple[str, ...], compact_after: int) -> DataFrame:
+    """The table's current rows: each key's latest update; parts are folded once there are many."""
+    parts_schema = f"{schema}, {BATCH_COLUMN} long"
+    parts = table.parts()
+    if len(parts) > compact_after:
+        upto = max(p["version"] for p in parts)
+        latest = latest_per_key(table.read(parts_schema), keys).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
+        table.write(latest, upto, note="base")
+    parts = table.read(parts_schema)
+    if parts is None:
+        return spark.createDataFrame([], schema)
+    return latest_per_key(parts, keys)
 
 
 def _stream(spark: SparkSession, source: ReceivablesSource, name: str, files_per_batch: int) -> DataFrame:
@@ -70,18 +86,17 @@ def stream_receipts_monthly(
     root: str | None = None,
     files_per_batch: int = 1,
     timeout_s: float | None = None,
+    compact_after: int = 64,
 ) -> DataFrame:
     """Bring the monthly receipts table up to date with every receipt available, and return it."""
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "receipts_monthly", root)
-    table = VersionedTable(spark, table_path)
+    table = AppendLog(spark, table_path)
     updates = receipts_monthly_updates(
         _stream(spark, src, "stay_receipts", files_per_batch), _stream(spark, src, "non_stay_receipts", files_per_batch)
     )
-    sink = upsert_by_key(table, ["ledger", "corp_id", "month"], MONTHLY_SCHEMA)
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, timeout_s)
-    current = table.read(MONTHLY_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], MONTHLY_SCHEMA)
+    _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
+    return _current(spark, table, MONTHLY_SCHEMA, MONTHLY_KEYS, compact_after)
 
 
 def on_account_updates(stay_on_account: DataFrame, non_stay_on_account: DataFrame) -> DataFrame:
@@ -101,18 +116,17 @@ def stream_on_account_balances(
     root: str | None = None,
     files_per_batch: int = 1,
     timeout_s: float | None = None,
+    compact_after: int = 64,
 ) -> DataFrame:
     """Bring the running on-account balances up to date with every payment available, and return them."""
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "on_account_balances", root)
-    table = VersionedTable(spark, table_path)
+    table = AppendLog(spark, table_path)
     updates = on_account_updates(
         _stream(spark, src, "stay_on_account", files_per_batch), _stream(spark, src, "non_stay_on_account", files_per_batch)
     )
-    sink = upsert_by_key(table, ["ledger", "corp_id"], BALANCE_SCHEMA)
-    _run(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, timeout_s)
-    current = table.read(BALANCE_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], BALANCE_SCHEMA)
+    _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
+    return _current(spark, table, BALANCE_SCHEMA, BALANCE_KEYS, compact_after)
 
 
 def stream_ledger_upsert(

@@ -1,4 +1,4 @@
-"""Micro-batch sinks that merge each batch into a versioned table exactly once."""
+"""Micro-batch sinks that add each batch to an append-only table exactly once."""
 
 from __future__ import annotations
 
@@ -7,35 +7,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sources.versioned import AppendLog, VersionedTable
+from duebook.sources.versioned import AppendLog
 
 
-def upsert_by_key(table: VersionedTable, keys: Sequence[str], schema: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the rows of ``keys`` present in the batch (NULL keys match NULL).
+BATCH_COLUMN = "_batch"
 
-    The batch id is the table version: a batch replayed after a restart finds
-    its version committed and is skipped, so no update is applied twice.
+
+def append_updates(table: AppendLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for update-mode aggregates: append each batch tagged with its id.
+
+    In update mode a batch holds the full current value of every key it
+    touched, so the table's value of a key is its row from the highest batch
+    (see ``latest_per_key``).  Nothing is rewritten and a replayed batch is
+    skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
             return
-        batch = batch.persist()
-        try:
-            current = table.read(schema)
-            if current is None:
-                merged = batch
-            else:
-                incoming = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-                cond = [current[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys]
-                merged = current.join(incoming, cond, "left_anti").unionByName(batch.select(*current.columns))
-            table.write(merged, batch_id, note="stream batch")
-        finally:
-            batch.unpersist()
+        table.append(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), batch_id, note="stream batch")
 
     return apply
 
 
+def latest_per_key(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the highest batch, without the batch column (NULL keys are ordinary keys)."""
+    values = [c for c in parts.columns if c not in keys and c != BATCH_COLUMN]
+    newest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("_v")
+    return parts.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def append_batches(table: AppendLog, prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending ``prepare(batch)`` as the part numbered by the batch id.
 

@@ -118,6 +118,9 @@ def test_stream_restart_counts_every_receipt_once(spark, data_dir, scratch):
     n2 = {(r.ledger, r.corp_id, r.month): (r.amount, r.receipts) for r in second.collect()}
     n3 = {(r.ledger, r.corp_id, r.month): (r.amount, r.receipts) for r in rerun.collect()}
     assert n2 == n3
+    # Folding the appended batches into one base changes nothing.
+    folded = streams.stream_receipts_monthly(spark, source, root=root, compact_after=0)
+    assert {(r.ledger, r.corp_id, r.month): (r.amount, r.receipts) for r in folded.collect()} == n2
     for key, (amount, receipts) in n2.items():
         if key[0] == "stay":
             assert (amount, receipts) == (n1[key][0] * 2, n1[key][1] * 2)
