@@ -51,3 +51,15 @@ def test_clean_stay_ledger_accepts_sheet_headers(spark):
     assert (row.booking_id, row.corp_id, row.status, row.co_month, row.outstanding, row.tds, row.category) == (
         "BK1", "7", "Cancelled ", dt.date(2025, 4, 1), D("123456.50"), D("0.00"), "Corporates",
     )
+
+
+def test_non_stay_filter_by_product_and_client(spark, data_dir):
+    from duebook.plans import reports
+
+    source = f"{data_dir}/sf0.001"
+    everything = reports.non_stay_ageing_outstanding(spark, source)
+    assert reports.filter_non_stay_ageing(spark, source).count() == everything.count()
+    some = everything.filter("corp_id IS NOT NULL").select("corp_id").first().corp_id
+    got = reports.filter_non_stay_ageing(spark, source, products=("Flight", "Cab"), clients=(some,)).collect()
+    want = everything.filter(f"sub_category IN ('Flight', 'Cab') AND corp_id = '{some}'").collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
