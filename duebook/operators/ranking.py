@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.recode import rank_in
 from duebook.sources.workspace import checkpoint_root
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -81,3 +82,13 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+def sort_by_domain_order(df: DataFrame, column: str, order: Sequence[str], *, name: str = "order_rank", missing: int = 99) -> DataFrame:
+    """Add ``name``: the value's place in a declared list (1-based; ``missing`` when absent), and sort by it.
+
+    For ageing buckets and products, whose display order is their declared
+    order rather than alphabetical.  Ties keep ``column``'s binary order.
+    """
+    ranked = df.withColumn(name, rank_in(column, tuple(order), missing))
+    return ranked.orderBy(F.col(name), F.col(column).asc_nulls_last())

@@ -47,3 +47,12 @@ def test_exact_quantiles_interpolate(spark):
         return s[lo] + (s[hi] - s[lo]) * (pos - lo)
 
     assert exact_quantiles(df, "x", [0.5, 0.75, 0.1]) == [q(0.5), q(0.75), q(0.1)]
+
+
+def test_sort_by_domain_order(spark):
+    from duebook.operators.ranking import sort_by_domain_order
+    from duebook.settings import NON_STAY_PRODUCTS
+
+    df = spark.createDataFrame([("Visa",), ("Cab",), ("Insurance",), ("Flight",), (None,), ("Hotel",)], "p string")
+    got = [(r.p, r.order_rank) for r in sort_by_domain_order(df, "p", NON_STAY_PRODUCTS).collect()]
+    assert got == [("Flight", 1), ("Cab", 2), ("Visa", 4), ("Hotel", 5), ("Insurance", 99), (None, 99)]
