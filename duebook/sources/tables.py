@@ -31,9 +31,12 @@ class ReceivablesSource:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a file stream, with its schema taken from the stored files.
 
+        ``files_per_batch`` caps the files per micro-batch; by default each
+        trigger takes every file that has arrived.
+
         A table stored as a folder is streamed directly; a table stored as a
         single file is streamed from its folder, filtered to that file name
         (file streams need a directory).
@@ -41,7 +44,9 @@ class ReceivablesSource:
         path = self.path(name)
         batch = self.spark.read.parquet(path)
         files = batch.inputFiles()
-        reader = self.spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(batch.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet"):
             return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
         return reader.parquet(path)

@@ -40,7 +40,7 @@ def _current(spark: SparkSession, table: AppendLog, schema: str, keys: tuple[str
     return latest_per_key(parts, keys)
 
 
-def _stream(spark: SparkSession, source: ReceivablesSource, name: str, files_per_batch: int) -> DataFrame:
+def _stream(spark: SparkSession, source: ReceivablesSource, name: str, files_per_batch: int | None) -> DataFrame:
     return source.stream(name, files_per_batch)
 
 
@@ -84,7 +84,7 @@ def stream_receipts_monthly(
     source_dir: str,
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
     root: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
     compact_after: int = 64,
 ) -> DataFrame:
@@ -114,7 +114,7 @@ def stream_on_account_balances(
     source_dir: str,
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
     root: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
     compact_after: int = 64,
 ) -> DataFrame:
@@ -134,7 +134,7 @@ def stream_ledger_upsert(
     source_dir: str,
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
     root: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     timeout_s: float | None = None,
 ) -> DataFrame:
     """Apply the stay extract as a change stream to the bookings table; return the latest version per booking.
