@@ -1,9 +1,10 @@
 """Streaming receivables jobs: monthly receipts, running on-account balances and the bookings table.
 
 Each job reads the extracts as file streams, keeps its progress in a
-checkpoint under the shared checkpoint folder, and merges every micro-batch
-into a versioned table exactly once.  Stopping and restarting a job resumes
-from the saved progress; replayed batches are recognised and skipped.
+checkpoint under the shared checkpoint folder, and appends every micro-batch
+to an append-only table exactly once (a committed part per batch, never a
+rewrite).  Stopping and restarting a job resumes from the saved progress;
+replayed batches are recognised and skipped.
 """
 
 from __future__ import annotations
