@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import benchmark_leaks, html_text, quality_rules, source_mix, subwords, token_files, url_rules
+from duebook.llm import benchmark_leaks, html_text, near_duplicates, quality_rules, source_mix, subwords, token_files, url_rules
 from duebook.llm.url_rules import ALLOW, BLOCK, UrlRule
 from duebook.sources.workspace import fresh_run_path
 
@@ -56,21 +56,31 @@ def find_benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def encode_corpus(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
-    """Writes every document's token ids to files, reads them back, and describes what they hold.
+def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Writes the token ids of ``docs`` to files, reads them back, and describes what they hold.
 
     ``tokenizer`` is the path of a tokenizer file; by default the 50k byte-level
     vocabulary in the folder that TOKENIZER_DIR names.
     """
+    spark = docs.sparkSession
     path = fresh_run_path(spark, "token-files")
-    docs = table(spark, source, "documents").select("doc_id", "text")
     token_files.write_token_files(docs, path, subwords.read_vocabulary(tokenizer))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 
+def encode_corpus(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place and checksum in the corpus's token files."""
+    return encode_documents(table(spark, source, "documents"))
+
+
 def mix_sources(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     docs = table(spark, source, "documents").select("doc_id", "source", "text")
     return source_mix.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicates(table(spark, source, "documents"))
