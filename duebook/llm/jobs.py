@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import benchmark_leaks, html_text, near_duplicates, quality_rules, source_mix, subwords, token_files, url_rules
+from duebook.llm import (
+    benchmark_leaks,
+    html_text,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    source_mix,
+    subwords,
+    token_files,
+    url_rules,
+)
 from duebook.llm.url_rules import ALLOW, BLOCK, UrlRule
 from duebook.sources.workspace import fresh_run_path
 
@@ -84,3 +94,9 @@ def mix_sources(spark: SparkSession, source: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicates(table(spark, source, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How much of every document repeats passages of earlier documents, and a checksum of the rest."""
+    found = repeated_passages.remove_repeats(table(spark, source, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
