@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from duebook.llm import (
     benchmark_leaks,
     html_text,
+    language_score,
     near_duplicates,
     quality_rules,
     repeated_passages,
     source_mix,
     subwords,
+    token_counts,
     token_files,
     url_rules,
 )
@@ -100,3 +102,15 @@ def remove_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document repeats passages of earlier documents, and a checksum of the rest."""
     found = repeated_passages.remove_repeats(table(spark, source, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def count_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """How many tokens of a 32k unigram vocabulary every document has."""
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, token_counts.read_pieces())
+
+
+def score_language(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log-probability under models learnt from six sevenths of the corpus."""
+    ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
+    return language_score.score_documents(table(spark, source, "documents"), ranks)

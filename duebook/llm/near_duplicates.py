@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.components import connected_components
+from duebook.llm.count_tables import count_table
 from duebook.sources.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -34,7 +34,6 @@ _SAMPLES = BANDS * BAND_SAMPLES
 # Document frequencies are counted for hashed shingles; weights tell apart only the
 # shingles found in over a tenth, over a hundredth and in fewer of the documents.
 _COUNTERS = 1 << 20
-_COUNTERS_A_ROW = 1 << 13
 _WEIGHTS = np.array([1.10, 1.05, 1.0])
 _DRAWS = 1 << 12
 
@@ -64,42 +63,17 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNTERS, dtype="<i8")
+def _count(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
     for batch in batches:
         for text in batch.column(0):
             counts[_counter(shingles(text.as_py()))] += 1  # once for each document, however often it has the shingle
-    rows = counts.reshape(-1, _COUNTERS_A_ROW)
-    yield pa.RecordBatch.from_pydict({
-        "part": np.arange(len(rows)),
-        "task": np.full(len(rows), TaskContext.get().partitionId()),
-        "counts": pa.array([row.tobytes() for row in rows], type=pa.binary()),
-    })
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, task, total = 0, 0, np.zeros(_COUNTERS_A_ROW, dtype="<i8")
-    for batch in batches:
-        part, task = batch.column("part")[0].as_py(), batch.column("task")[0].as_py()
-        for counts in batch.column("counts"):
-            total += np.frombuffer(counts.as_py(), dtype="<i8")
-    yield pa.RecordBatch.from_pydict({"part": [part], "task": [task], "counts": [total.tobytes()]})
 
 
 def rarity_levels(docs: DataFrame) -> np.ndarray:
-    """For each hashed shingle how rare it is: 0 rare, 1 in over a hundredth of all documents, 2 in over a tenth.
-
-    Every task counts its documents into a table of fixed size; the tables
-    are added up in groups, and their sum is what reaches the driver.
-    """
-    schema = "part bigint, task bigint, counts binary"
-    counts = docs.select("text").mapInArrow(_count, schema)
-    for group in (F.pmod("task", F.lit(512)), F.lit(0)):
-        counts = counts.groupBy("part", group.alias("group")).applyInArrow(_add_counts, schema)
-    rows = sorted(counts.collect(), key=lambda row: row["part"])
-    found = np.concatenate([np.frombuffer(row["counts"], dtype="<i8") for row in rows]) if rows else np.zeros(_COUNTERS)
+    """For each hashed shingle how rare it is: 0 rare, 1 in over a hundredth of all documents, 2 in over a tenth."""
+    found = count_table(docs.select("text"), _COUNTERS, _count)
     n = max(docs.count(), 1)
-    return ((found * 100 > n).astype(np.int8) + (found * 10 > n)).astype(np.int8)
+    return (found * 100 > n).astype(np.int8) + (found * 10 > n)
 
 
 def weighted_shingles(text: str | None, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # A lone space between two other characters always starts a new pre-token of a byte-level
@@ -55,3 +57,21 @@ class SubwordEncoder:
         new = [part for part in set(chain.from_iterable(cut)) if part not in known]
         known.update(zip(new, self._ids(new), strict=True))
         return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+
+
+class FastSubwords:
+    """Encodes texts with a byte-level BPE vocabulary given as a rank file; special tokens are plain text.
+
+    ``end_id``, the first id after the vocabulary, is free to mark the end of a text.
+    """
+
+    _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, vocabulary: str):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
+        self.end_id = len(ranks)
+        self._encoding = tiktoken.Encoding("corpus", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, followed by ``end_id``."""
+        return [np.array([*self._encoding.encode_ordinary(text), self.end_id], dtype=np.int64) for text in texts]
