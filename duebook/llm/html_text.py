@@ -16,6 +16,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 FURNITURE = frozenset(
     "nav header footer aside menu dialog form button select textarea noscript template svg iframe object canvas".split()
@@ -121,7 +122,7 @@ def main_text(html: str | None, window: int = 3, surge: float = 0.1) -> str:
     return " ".join(kept)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for pages in batches:
         yield pa.array([main_text(page.as_py()) for page in pages], type=pa.string())
