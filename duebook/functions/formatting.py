@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.text import col_of
-from duebook.settings import COLUMN_LABELS, UNIT_DIVISORS
+from duebook.settings import UNIT_DIVISORS
 
 RUPEE = "₹"
 EM_DASH = "—"
@@ -61,7 +61,11 @@ def format_count(c: Column | str) -> Column:
     return F.when(c.isNull(), F.lit(EM_DASH)).otherwise(F.format_number(c.cast("long"), 0))
 
 
+# Words of column names that are not shown in title case.
+_ABBREVIATIONS = {"id": "ID", "tds": "TDS"}
+
+
 def column_label(name: str, labels: dict[str, str] | None = None) -> str:
-    """Display header of a column: the label map's entry, else the name in title case."""
-    labels = COLUMN_LABELS if labels is None else labels
-    return labels.get(name, name.replace("_", " ").title())
+    """Display header of a column: its entry in ``labels``, else the name's words in title case."""
+    words = name.split("_")
+    return (labels or {}).get(name) or " ".join(_ABBREVIATIONS.get(word, word.title()) for word in words)

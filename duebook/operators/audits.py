@@ -256,10 +256,12 @@ STAY_BUCKET_DAYS: tuple[int, ...] = (15, 30, 45, 60, 90, 120, 150, 180, 365)
 
 def bucket_from_days(days, labels: tuple[str, ...], bounds: tuple[int, ...] = STAY_BUCKET_DAYS):
     """The ageing label whose range holds ``days``; ``Not Due`` before checkout, NULL when unknown."""
+    if len(labels) != len(bounds) + 1:
+        raise ValueError(f"{len(labels)} ageing labels need {len(labels) - 1} bounds, not {len(bounds)}")
     expr = F.when(days.isNull(), F.lit(None).cast("string")).when(days < 0, F.lit("Not Due"))
-    for bound, label in zip(bounds, labels):
+    for bound, label in zip(bounds, labels[:-1], strict=True):
         expr = expr.when(days <= bound, F.lit(label))
-    return expr.otherwise(F.lit(labels[len(bounds)]))
+    return expr.otherwise(F.lit(labels[-1]))
 
 
 def ageing_label_check(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:

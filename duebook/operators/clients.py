@@ -59,7 +59,7 @@ def consolidate_ids(df: DataFrame, aliases: DataFrame, id_col: str = "corp_id",
     ).drop("_norm", "_alias", "_target")
 
 
-def resolve_alias_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     """Follow alias pointers to the end: (alias_id, canonical_id, hops, in_cycle).
 
     Pointer doubling: each round joins the table with itself, so a chain of
@@ -71,15 +71,15 @@ def resolve_alias_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint_root(aliases.sparkSession)
     edges = alias_pointers(aliases).select("alias_id", "target").checkpoint(eager=True)
 
-    walks = _walk_to_end(edges, max_rounds)
+    walks = _walk_to_end(edges)
     # Nodes whose walk never reached a non-alias id lie on or lead into a cycle.
     looping = walks.filter(~F.col("done"))
     cycle_nodes = looping.select(F.col("node").alias("alias_id")).distinct()
     cycle_edges = edges.join(cycle_nodes, "alias_id", "left_semi")
-    cycle_min = _cycle_minimum(cycle_edges, max_rounds)
+    cycle_min = _cycle_minimum(cycle_edges)
     # Cut each cycle at its smallest id; every walk then ends there.
     cut = edges.join(cycle_min.filter(F.col("alias_id") == F.col("cycle_min")), "alias_id", "left_anti")
-    resolved = _walk_to_end(cut, max_rounds)
+    resolved = _walk_to_end(cut)
     in_cycle = looping.select(F.col("alias_id").alias("_a")).withColumn("_loop", F.lit(True))
     # Cycle minima are aliases too: they resolve to themselves with 0 hops.
     minima = cycle_min.filter(F.col("alias_id") == F.col("cycle_min")).select(
@@ -95,7 +95,7 @@ def resolve_alias_chains(aliases: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def _walk_to_end(edges: DataFrame, max_rounds: int) -> DataFrame:
+def _walk_to_end(edges: DataFrame) -> DataFrame:
     """For every alias: (alias_id, node, hops, done) after following pointers while possible.
 
     Pointer jumping: each round a walk jumps by the walk stored for the node it
@@ -106,7 +106,7 @@ def _walk_to_end(edges: DataFrame, max_rounds: int) -> DataFrame:
     state = edges.select("alias_id", F.col("target").alias("node"), F.lit(1).cast("long").alias("hops"))
     heads = edges.select(F.col("alias_id").alias("_k"))
     n = heads.count()
-    for _ in range(max_rounds):
+    while True:
         open_walks = state.join(heads, state["node"] == heads["_k"], "left_semi")
         if open_walks.filter(F.col("hops") <= n).limit(1).count() == 0:
             break
@@ -121,14 +121,14 @@ def _walk_to_end(edges: DataFrame, max_rounds: int) -> DataFrame:
     return done.unionByName(looping)
 
 
-def _cycle_minimum(cycle_edges: DataFrame, max_rounds: int) -> DataFrame:
+def _cycle_minimum(cycle_edges: DataFrame) -> DataFrame:
     """Smallest id on each node's cycle, by doubling the stretch of cycle each node has seen."""
     state = cycle_edges.select(
         "alias_id", F.col("target").alias("node"), F.least("alias_id", "target").alias("seen_min"),
         F.lit(1).cast("long").alias("span"),
     )
     n = cycle_edges.count()
-    for _ in range(max_rounds):
+    while True:
         if n == 0 or state.agg(F.min("span")).collect()[0][0] >= n:
             break
         step = state.select(F.col("alias_id").alias("_k"), F.col("node").alias("_n"), F.col("seen_min").alias("_m"), F.col("span").alias("_s"))

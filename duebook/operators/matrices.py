@@ -11,7 +11,7 @@ from duebook.functions.dates import add_months, month_start
 from duebook.functions.formatting import scale_money
 from duebook.functions.money import sum_money, zero
 from duebook.operators.outstanding import attach_on_account
-from duebook.settings import BUCKET_COLUMNS, UNKNOWN_BUCKET, ReceivablesSettings
+from duebook.settings import UNKNOWN_BUCKET, ReceivablesSettings, bucket_columns
 
 
 def matrix_months(settings: ReceivablesSettings) -> list[dt.date]:
@@ -53,15 +53,15 @@ def client_month_matrix(client_month: DataFrame, balances: DataFrame, months: li
 
 
 def client_ageing_matrix(client_ageing: DataFrame, balances: DataFrame, settings: ReceivablesSettings) -> DataFrame:
-    """Client x bucket matrix: ten bucket columns in label order, ``n_a`` last, total, on-account and net.
+    """Client x bucket matrix: a column for each bucket in label order, ``n_a`` last, total, on-account and net.
 
     Every bucket column always exists, so the schema does not depend on the data.
     """
     labels = list(settings.stay_ageing_labels) + [UNKNOWN_BUCKET]
-    cols = list(BUCKET_COLUMNS) + ["n_a"]
+    cols = [*bucket_columns(settings.stay_ageing_labels), "n_a"]
     wide = client_ageing.groupBy("corp_id").agg(
         F.min("corporate_name").alias("corporate_name"),
-        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols)],
+        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols, strict=True)],
     )
     wide = wide.withColumn("total", sum(F.col(c) for c in cols).cast("decimal(18,2)"))
     wide = attach_on_account(wide, balances, "stay")
@@ -78,10 +78,10 @@ def client_ageing_matrix(client_ageing: DataFrame, balances: DataFrame, settings
 def non_stay_ageing_matrix(non_stay_ageing: DataFrame, balances: DataFrame, settings: ReceivablesSettings) -> DataFrame:
     """Per product, a client x bucket matrix with total, non-stay on-account balance and net."""
     labels = list(settings.non_stay_ageing_labels)
-    cols = list(BUCKET_COLUMNS)
+    cols = bucket_columns(settings.non_stay_ageing_labels)
     wide = non_stay_ageing.groupBy("sub_category", "corp_id").agg(
         F.min("corporate_name").alias("corporate_name"),
-        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols)],
+        *[sum_money(F.when(F.col("ageing_bucket") == lab, F.col("outstanding_billed"))).alias(c) for lab, c in zip(labels, cols, strict=True)],
     )
     wide = wide.withColumn("total", sum(F.col(c) for c in cols).cast("decimal(18,2)"))
     wide = attach_on_account(wide, balances, "non_stay")
@@ -109,10 +109,9 @@ def ageing_kpis(stay_matrix: DataFrame, non_stay_matrix: DataFrame, settings: Re
 
     The stay scope always has a row; non-stay products have one when present.
     """
-    overdue_cols = list(BUCKET_COLUMNS)[settings.overdue_from_bucket - 1 :]
-    overdue = sum(F.col(c) for c in overdue_cols)
 
-    def figures(df: DataFrame) -> list:
+    def figures(labels: tuple[str, ...]) -> list:
+        overdue = sum(F.col(c) for c in bucket_columns(labels)[settings.overdue_from_bucket - 1 :])
         return [
             sum_money("total").alias("total"),
             sum_money("on_account").alias("on_account"),
@@ -120,8 +119,8 @@ def ageing_kpis(stay_matrix: DataFrame, non_stay_matrix: DataFrame, settings: Re
             F.count(F.lit(1)).alias("clients"),
         ]
 
-    stay = stay_matrix.agg(*figures(stay_matrix)).withColumn("scope", F.lit("stay"))
-    products = non_stay_matrix.groupBy(F.col("sub_category").alias("scope")).agg(*figures(non_stay_matrix))
+    stay = stay_matrix.agg(*figures(settings.stay_ageing_labels)).withColumn("scope", F.lit("stay"))
+    products = non_stay_matrix.groupBy(F.col("sub_category").alias("scope")).agg(*figures(settings.non_stay_ageing_labels))
     both = stay.unionByName(products)
     pct = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
         F.col("overdue_90").cast("double") * 100.0 / F.col("total").cast("double")

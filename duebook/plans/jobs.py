@@ -22,7 +22,7 @@ from duebook.plans import reports as rp
 from duebook.settings import DEFAULT_SETTINGS, STAY_MONEY_COLUMNS, UNIT_DIVISORS, ReceivablesSettings
 from duebook.sources.files import read_csv_report, write_csv_report
 from duebook.sources.snapshot import SnapshotStore
-from duebook.sources.tables import ReceivablesSource, spread_rows
+from duebook.sources.tables import ReceivablesSource
 from duebook.sources.versioned import AppendLog, VersionedTable, utc_now
 from duebook.sources.workspace import fresh_run_path, source_key, workspace
 
@@ -53,7 +53,7 @@ def _publish(table: VersionedTable, df: DataFrame, note: str) -> DataFrame:
 
 def cleaned_stay_ledger(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stay ledger cleaned (headers, ids, labels, months, money), every row kept."""
-    return lg.clean_stay_ledger(spread_rows(ReceivablesSource(spark, source_dir).stay_ledger()), settings)
+    return lg.clean_stay_ledger(ReceivablesSource(spark, source_dir).stay_ledger(), settings)
 
 
 def ingest_stay_ledger(
@@ -69,7 +69,7 @@ def ingest_non_stay_ledger(
     spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Clean the raw non-stay extract (products and buckets recoded) and publish it."""
-    clean = lg.clean_non_stay_ledger(spread_rows(ReceivablesSource(spark, source_dir).non_stay_ledger()), settings)
+    clean = lg.clean_non_stay_ledger(ReceivablesSource(spark, source_dir).non_stay_ledger(), settings)
     table = _table(spark, source_dir, "non_stay_ledger_clean", output)
     return _publish(table, clean.select(*NON_STAY_CLEAN_COLUMNS), "ingest_non_stay_ledger")
 
@@ -88,7 +88,7 @@ def ledger_quality_report(
     spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Count dirty values of the raw stay ledger per check and column, and publish the counts."""
-    report = au.ledger_quality(spread_rows(ReceivablesSource(spark, source_dir).stay_ledger()), settings)
+    report = au.ledger_quality(ReceivablesSource(spark, source_dir).stay_ledger(), settings)
     table = _table(spark, source_dir, "ledger_quality", output)
     return _publish(table, report, "ledger_quality_report")
 
@@ -135,15 +135,19 @@ SNAPSHOT_TABLES = (
 )
 
 
-def snapshot_store(spark: SparkSession, source_dir: str, root: str | None = None) -> SnapshotStore:
-    return SnapshotStore(spark, root or workspace(spark, "snapshots", source_key(source_dir)))
+def snapshot_store(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, root: str | None = None
+) -> SnapshotStore:
+    """Snapshots of one source and one choice of settings; those made for another report date are never served."""
+    base = root or workspace(spark, "snapshots", source_key(source_dir))
+    return SnapshotStore(spark, f"{base}/{settings.as_of:%Y-%m-%d}-{source_key(repr(settings))}")
 
 
 def snapshot_tables(spark: SparkSession, source_dir: str, settings: ReceivablesSettings) -> dict[str, DataFrame]:
     """The seven tables of a receivables snapshot, as lazy plans."""
     src = ReceivablesSource(spark, source_dir)
     balances = out.on_account_balances(lg.on_account_rows(src.stay_on_account(), src.non_stay_on_account()))
-    non_stay = lg.clean_non_stay_ledger(spread_rows(src.non_stay_ledger()), settings)
+    non_stay = lg.clean_non_stay_ledger(src.non_stay_ledger(), settings)
     return {
         "stay_ledger_clean": cleaned_stay_ledger(spark, source_dir, settings).select(*STAY_CLEAN_COLUMNS),
         "client_month": rp.client_month_outstanding(spark, source_dir, settings),
@@ -160,7 +164,7 @@ def refresh_receivables_snapshot(
 ) -> DataFrame:
     """Rebuild all seven snapshot tables as one new version; the manifest is written last."""
     started = utc_now()
-    entries = snapshot_store(spark, source_dir, root).publish(snapshot_tables(spark, source_dir, settings), started)
+    entries = snapshot_store(spark, source_dir, settings, root).publish(snapshot_tables(spark, source_dir, settings), started)
     rows = [(e["table_name"], e["row_count"], e["refreshed_at"]) for e in entries]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, refreshed_at timestamp_ntz")
 
@@ -175,7 +179,7 @@ def serve_snapshot_table(
     """A table of the newest complete snapshot, refreshing first when no snapshot is complete."""
     if table not in SNAPSHOT_TABLES:
         raise ValueError(f"unknown snapshot table {table!r}; expected one of {SNAPSHOT_TABLES}")
-    store = snapshot_store(spark, source_dir, root)
+    store = snapshot_store(spark, source_dir, settings, root)
     if not store.latest_manifest():
         refresh_receivables_snapshot(spark, source_dir, settings, root)
     return store.read(table)
@@ -190,7 +194,7 @@ def snapshot_manifest(
     refresh_if_missing: bool = True,
 ) -> DataFrame:
     """The newest snapshot's tables: row counts (checked against the stored tables), refresh time, age, completeness."""
-    store = snapshot_store(spark, source_dir, root)
+    store = snapshot_store(spark, source_dir, settings, root)
     entries = store.latest_manifest()
     if not entries and refresh_if_missing:
         refresh_receivables_snapshot(spark, source_dir, settings, root)
@@ -236,7 +240,6 @@ def upsert_stay_bookings(
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
     output: str | None = None,
     batches: int = 1,
-    compact_after: int = 64,
 ) -> DataFrame:
     """Merge the stay extract into the persistent bookings table and return the latest version per booking.
 
@@ -244,8 +247,7 @@ def upsert_stay_bookings(
     hash of the booking id and row), each committed on its own, as when
     extracts arrive over time; a stop between parts loses nothing, since a
     rerun merges the same rows again.  Each merge appends only the extract's
-    versions; once more than ``compact_after`` parts exist they are folded into
-    one base.
+    versions; run ``compact_bookings`` now and then to fold them into one base.
     """
     table = bookings_table(spark, source_dir, output)
     extract = ReceivablesSource(spark, source_dir).stay_ledger()
@@ -255,6 +257,9 @@ def upsert_stay_bookings(
         part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in extract.columns]), F.lit(batches))
         for i in range(batches):
             merge_extract(table, extract.filter(part == i), f"upsert_stay_bookings part {i + 1}/{batches}")
-    if len(table.parts()) > compact_after:
-        table.compact(bk.HISTORY_SCHEMA)
     return bk.latest_bookings(table.read(bk.HISTORY_SCHEMA))
+
+
+def compact_bookings(spark: SparkSession, source_dir: str, output: str | None = None) -> None:
+    """Fold all parts of the bookings table into one base, without repeated versions."""
+    bookings_table(spark, source_dir, output).compact(bk.HISTORY_SCHEMA)

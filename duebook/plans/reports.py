@@ -9,6 +9,8 @@ from duebook.functions.dates import add_months, fiscal_year_start, month_start
 
 from duebook.functions.formatting import format_rupees, format_unit
 from duebook.functions.money import sum_money
+from duebook.functions.recode import rank_in
+from duebook.functions.text import strip
 from duebook.operators import audits as au
 from duebook.operators import clients as cl
 from duebook.operators import collections as co
@@ -17,7 +19,7 @@ from duebook.operators import matrices as mx
 from duebook.operators import outstanding as out
 from duebook.operators.ranking import global_position, top_n_per_group
 from duebook.operators.reporting import format_report
-from duebook.settings import BUCKET_COLUMNS, DEFAULT_SETTINGS, UNIT_DIVISORS, UNKNOWN_BUCKET, ReceivablesSettings
+from duebook.settings import DEFAULT_SETTINGS, NON_STAY_PRODUCTS, UNIT_DIVISORS, UNKNOWN_BUCKET, ReceivablesSettings, bucket_columns
 from duebook.sources.workspace import checkpoint_root
 from duebook.sources.tables import ReceivablesSource
 
@@ -313,8 +315,8 @@ def sort_by_measure(
 def top_clients_by_ageing(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ``top_n`` clients by ageing total with their bucket split, for stay and each non-stay product."""
     i = _Inputs(spark, source_dir, settings)
-    stay_cols = list(BUCKET_COLUMNS) + ["n_a"]
-    ns_cols = list(BUCKET_COLUMNS)
+    stay_cols = [*bucket_columns(settings.stay_ageing_labels), "n_a"]
+    ns_cols = bucket_columns(settings.non_stay_ageing_labels)
     order = [F.col("total").desc(), F.col("corp_id").asc_nulls_first()]
     stay = top_n_per_group(i.ageing_matrix().withColumn("scope", F.lit("stay")), ["scope"], order, settings.top_n)
     ns = top_n_per_group(i.non_stay_matrix().withColumnRenamed("sub_category", "scope"), ["scope"], order, settings.top_n)
@@ -393,7 +395,7 @@ def filter_non_stay_ageing(
     spark: SparkSession,
     source_dir: str,
     settings: ReceivablesSettings = DEFAULT_SETTINGS,
-    products: tuple[str, ...] = (),
+    products: tuple[str, ...] = ("Flight", "Bus / Train"),
     clients: tuple[str, ...] = (),
 ) -> DataFrame:
     """Non-stay ageing summary restricted to chosen products and clients; empty choices restrict nothing."""
@@ -405,6 +407,47 @@ def filter_non_stay_ageing(
     return df
 
 
+def ageing_in_report_order(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stay and non-stay ageing summaries as one list: sections and buckets in declared order, clients by id."""
+    i = _Inputs(spark, source_dir, settings)
+    columns = ["section", "corp_id", "ageing_bucket", "outstanding_billed"]
+    stay = i.client_ageing().withColumn("section", F.lit("Stay")).select(*columns)
+    rows = stay.unionByName(i.non_stay_ageing().withColumn("section", F.col("sub_category")).select(*columns))
+    buckets = rank_in("ageing_bucket", settings.stay_ageing_labels, 99)
+    product_buckets = rank_in("ageing_bucket", settings.non_stay_ageing_labels, 99)
+    order = [
+        rank_in("section", ("Stay", *NON_STAY_PRODUCTS), 99).asc(),
+        F.col("corp_id").asc_nulls_first(),
+        F.when(F.col("section") == "Stay", buckets).otherwise(product_buckets).asc(),
+        F.col("ageing_bucket").asc(),
+    ]
+    return global_position(rows, order).withColumn("position", F.col("position").cast("long"))
+
+
+def collections_by_bank(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Unallocated receipts per bank reference and month, both ledgers side by side."""
+    src = ReceivablesSource(spark, source_dir)
+
+    def payments(df: DataFrame, ledger: str, amount: str) -> DataFrame:
+        return df.select(
+            strip("bank_ref").alias("bank_ref"),
+            F.trunc("received_on", "month").alias("month"),
+            F.lit(ledger).alias("ledger"),
+            F.coalesce(F.col(amount), F.lit(0)).alias("amount"),
+        )
+
+    rows = payments(src.stay_on_account(), "stay", "amount_received").unionByName(
+        payments(src.non_stay_on_account(), "non_stay", "amount")
+    )
+    each = [F.when(F.col("ledger") == ledger, F.col("amount")).otherwise(0) for ledger in ("stay", "non_stay")]
+    return rows.groupBy("bank_ref", "month").agg(
+        F.count("*").alias("payments"),
+        F.sum(each[0]).cast("decimal(18,2)").alias("stay_amount"),
+        F.sum(each[1]).cast("decimal(18,2)").alias("non_stay_amount"),
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+    )
+
+
 def filter_ageing_buckets(
     spark: SparkSession,
     source_dir: str,
@@ -445,35 +488,17 @@ def tracked_client_summary(spark: SparkSession, source_dir: str, settings: Recei
 
 
 def approx_distinct_clients_per_month(
-    spark: SparkSession,
-    source_dir: str,
-    settings: ReceivablesSettings = DEFAULT_SETTINGS,
-    rsd: float = 0.01,
-    exact_below: int = 1_000,
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, log_entries: int = 14
 ) -> DataFrame:
-    """Distinct clients with active bookings per elapsed checkout month, from a HyperLogLog++ sketch.
+    """Distinct clients with active bookings per elapsed checkout month, from mergeable theta sketches.
 
-    Months whose estimate is below ``exact_below`` are counted exactly (the
-    sketch is not exact for small counts); their distinct (month, client) pairs
-    are few, and partial aggregation removes repeats before the shuffle.
+    A sketch keeps up to 2**``log_entries`` hashed ids, so smaller counts are exact.
     """
     rows = out.stay_rows(_Inputs(spark, source_dir, settings).stay()).filter(
         out.active(settings) & out.elapsed_month(settings)
-    ).select("co_month", "corp_id")
-    estimate = rows.groupBy("co_month").agg(F.approx_count_distinct("corp_id", rsd).alias("_est"))
-    # One row per calendar month.
-    small = [r["co_month"] for r in estimate.filter(F.col("_est") < exact_below).select("co_month").collect()]
-    if not small:
-        return estimate.select("co_month", F.col("_est").cast("long").alias("clients"))
-    exact = (
-        rows.filter(F.col("co_month").isin([F.lit(m) for m in small]) & F.col("corp_id").isNotNull())
-        .select("co_month", "corp_id")
-        .distinct()
-        .groupBy("co_month").agg(F.count(F.lit(1)).alias("_exact"))
     )
-    joined = estimate.join(exact, "co_month", "left")
-    clients = F.when(F.col("co_month").isin([F.lit(m) for m in small]), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return joined.select("co_month", clients.cast("long").alias("clients"))
+    clients = F.theta_sketch_estimate(F.theta_sketch_agg("corp_id", log_entries))
+    return rows.groupBy("co_month").agg(clients.cast("long").alias("clients"))
 
 
 def approx_outstanding_quantiles(

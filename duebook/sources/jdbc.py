@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 # JDBC driver class for each database, chosen from the connection URL's prefix.
@@ -19,6 +22,11 @@ def driver_for(url: str) -> str:
     raise ValueError(f"no JDBC driver known for URL {url.split('?')[0]!r}")
 
 
+def _whole(bound, rounded) -> str:
+    """A partition bound as text; numbers must be whole, dates and times stay as they are."""
+    return str(rounded(bound)) if isinstance(bound, (int, float, Decimal)) else str(bound)
+
+
 def scan_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -54,8 +62,8 @@ def scan_jdbc_table(
             **options,
             dbtable=table,
             partitionColumn=partition_column,
-            lowerBound=str(bounds["lo"]),
-            upperBound=str(bounds["hi"]),
+            lowerBound=_whole(bounds["lo"], math.floor),
+            upperBound=_whole(bounds["hi"], math.ceil),
             numPartitions=str(num_partitions),
         )
         .load()

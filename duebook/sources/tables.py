@@ -77,24 +77,3 @@ class ReceivablesSource:
 
     def blocked_bookings(self) -> DataFrame:
         return self.table(BLOCKED_BOOKINGS)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has far fewer partitions than cores.
-
-    Used before heavy per-row work (parsing every money column, fingerprinting
-    whole rows) on inputs made of few large files.  A large input already has
-    many partitions and is returned unchanged, so no shuffle is added there.
-    """
-    from duebook.sources.workspace import default_parallelism
-
-    cores = default_parallelism(df.sparkSession)
-    if cores is None:
-        return df
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions * 2 <= cores:
-        return df.repartition(cores)
-    return df

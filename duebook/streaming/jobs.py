@@ -27,20 +27,33 @@ MONTHLY_KEYS = ("ledger", "corp_id", "month")
 BALANCE_KEYS = ("ledger", "corp_id")
 
 
-def _current(spark: SparkSession, table: AppendLog, schema: str, keys: tuple[str, ...], compact_after: int) -> DataFrame:
-    """The table's current rows: each key's latest update; parts are folded once there are many."""
-    parts_schema = f"{schema}, {BATCH_COLUMN} long"
-    parts = table.parts()
-    if len(parts) > compact_after:
-        upto = max(p["version"] for p in parts)
-        latest = latest_per_key(table.read(parts_schema), keys).withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
-        table.write(latest, upto, note="base")
-    parts = table.read(parts_schema)
+def _current(spark: SparkSession, table: AppendLog, schema: str, keys: tuple[str, ...]) -> DataFrame:
+    """The table's current rows: each key's latest update."""
+    parts = table.read(f"{schema}, {BATCH_COLUMN} long")
     if parts is None:
         return spark.createDataFrame([], schema)
     return latest_per_key(parts, keys)
 
 
+def _compact(spark: SparkSession, source_dir: str, job: str, root: str | None, schema: str, keys: tuple[str, ...]) -> None:
+    table = AppendLog(spark, _locations(spark, source_dir, job, root)[1])
+    parts = table.parts()
+    if parts:
+        upto = max(p["version"] for p in parts)
+        latest = latest_per_key(table.read(f"{schema}, {BATCH_COLUMN} long"), keys)
+        table.write(latest.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")), upto, note="base")
+
+
+def compact_receipts_monthly(spark: SparkSession, source_dir: str, root: str | None = None) -> None:
+    """Fold the monthly receipts table's updates into one base; run it while the stream is stopped."""
+    _compact(spark, source_dir, "receipts_monthly", root, MONTHLY_SCHEMA, MONTHLY_KEYS)
+
+
+def compact_on_account_balances(spark: SparkSession, source_dir: str, root: str | None = None) -> None:
+    """Fold the on-account balance table's updates into one base; run it while the stream is stopped."""
+    _compact(spark, source_dir, "on_account_balances", root, BALANCE_SCHEMA, BALANCE_KEYS)
+
+
 def _stream(spark: SparkSession, source: ReceivablesSource, name: str, files_per_batch: int | None) -> DataFrame:
     return source.stream(name, files_per_batch)
 
@@ -52,9 +65,10 @@ def _locations(spark: SparkSession, source_dir: str, job: str, root: str | None)
 
 def _run(query_builder, checkpoint: str, timeout_s: float | None) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+    ended = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
+    if not ended:
         query.stop()
+        raise TimeoutError(f"the stream has more input than it could read in {timeout_s} s; run it again to go on")
     if query.exception() is not None:
         raise query.exception()
 
@@ -87,7 +101,6 @@ def stream_receipts_monthly(
     root: str | None = None,
     files_per_batch: int | None = None,
     timeout_s: float | None = None,
-    compact_after: int = 64,
 ) -> DataFrame:
     """Bring the monthly receipts table up to date with every receipt available, and return it."""
     src = ReceivablesSource(spark, source_dir)
@@ -97,7 +110,7 @@ def stream_receipts_monthly(
         _stream(spark, src, "stay_receipts", files_per_batch), _stream(spark, src, "non_stay_receipts", files_per_batch)
     )
     _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
-    return _current(spark, table, MONTHLY_SCHEMA, MONTHLY_KEYS, compact_after)
+    return _current(spark, table, MONTHLY_SCHEMA, MONTHLY_KEYS)
 
 
 def on_account_updates(stay_on_account: DataFrame, non_stay_on_account: DataFrame) -> DataFrame:
@@ -117,7 +130,6 @@ def stream_on_account_balances(
     root: str | None = None,
     files_per_batch: int | None = None,
     timeout_s: float | None = None,
-    compact_after: int = 64,
 ) -> DataFrame:
     """Bring the running on-account balances up to date with every payment available, and return them."""
     src = ReceivablesSource(spark, source_dir)
@@ -127,7 +139,7 @@ def stream_on_account_balances(
         _stream(spark, src, "stay_on_account", files_per_batch), _stream(spark, src, "non_stay_on_account", files_per_batch)
     )
     _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
-    return _current(spark, table, BALANCE_SCHEMA, BALANCE_KEYS, compact_after)
+    return _current(spark, table, BALANCE_SCHEMA, BALANCE_KEYS)
 
 
 def stream_ledger_upsert(

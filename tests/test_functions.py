@@ -122,23 +122,21 @@ def test_money_text(spark, value, cr, lakh, rupees):
     assert tuple(row) == (cr, lakh, rupees)
 
 
-def test_indian_grouping_matches_brute_force(spark):
-    def brute(n: int) -> str:
-        s = str(abs(n))
-        head, tail = s[:-3], s[-3:]
-        groups = []
-        while len(head) > 2:
-            groups.insert(0, head[-2:])
-            head = head[:-2]
-        if head:
-            groups.insert(0, head)
-        body = ",".join(groups + [tail]) if groups else tail
-        return "₹" + ("-" if n < 0 else "") + body
-
-    numbers = [0, 7, 999, 1000, -1000, 99999, 100000, 1234567, -98765432, 10**15 + 3]
-    df = spark.createDataFrame([(Decimal(n),) for n in numbers], "x decimal(18,2)")
-    got = [r[0] for r in df.select(format_rupees("x")).collect()]
-    assert got == [brute(n) for n in numbers]
+def test_rupees_use_indian_grouping(spark):
+    expected = {
+        0: "₹0",
+        7: "₹7",
+        999: "₹999",
+        1000: "₹1,000",
+        -1000: "₹-1,000",
+        99999: "₹99,999",
+        100000: "₹1,00,000",
+        1234567: "₹12,34,567",
+        -98765432: "₹-9,87,65,432",
+        10**15 + 3: "₹1,00,00,00,00,00,00,003",
+    }
+    df = spark.createDataFrame([(Decimal(n),) for n in expected], "x decimal(18,2)")
+    assert [r[0] for r in df.select(format_rupees("x")).collect()] == list(expected.values())
 
 
 def test_scale_money_rounds_half_even_on_exact_decimals(spark):

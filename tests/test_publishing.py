@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from duebook.operators import bookings as bk
 from duebook.plans import jobs
 from duebook.sources.files import read_client_list_csv
-from duebook.sources.snapshot import SnapshotStore
 from duebook.sources.versioned import AppendLog
 from duebook.streaming import jobs as streams
 
@@ -34,7 +33,7 @@ def test_failed_refresh_keeps_previous_snapshot(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     root = f"{scratch}/snap"
     first = jobs.refresh_receivables_snapshot(spark, source, root=root).collect()
-    store = SnapshotStore(spark, root)
+    store = jobs.snapshot_store(spark, source, root=root)
     tables = jobs.snapshot_tables(spark, source, jobs.DEFAULT_SETTINGS)
     # A table whose computation fails part-way through the refresh.
     tables["client_ageing"] = tables["client_ageing"].withColumn("boom", F.assert_true(F.lit(False)))
@@ -119,7 +118,8 @@ def test_stream_restart_counts_every_receipt_once(spark, data_dir, scratch):
     n3 = {(r.ledger, r.corp_id, r.month): (r.amount, r.receipts) for r in rerun.collect()}
     assert n2 == n3
     # Folding the appended batches into one base changes nothing.
-    folded = streams.stream_receipts_monthly(spark, source, root=root, compact_after=0)
+    streams.compact_receipts_monthly(spark, source, root=root)
+    folded = streams.stream_receipts_monthly(spark, source, root=root)
     assert {(r.ledger, r.corp_id, r.month): (r.amount, r.receipts) for r in folded.collect()} == n2
     for key, (amount, receipts) in n2.items():
         if key[0] == "stay":
@@ -148,10 +148,11 @@ def test_matrix_from_snapshot_tables_equals_direct_report(spark, data_dir, scrat
 def test_bookings_history_appends_and_compacts(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     out = f"{scratch}/bookings"
-    first = jobs.upsert_stay_bookings(spark, source, output=out, batches=4, compact_after=100)
+    first = jobs.upsert_stay_bookings(spark, source, output=out, batches=4)
     table = jobs.bookings_table(spark, source, out)
     assert len(table.parts()) == 4
-    compacted = jobs.upsert_stay_bookings(spark, source, output=out, batches=2, compact_after=3)
+    compacted = jobs.upsert_stay_bookings(spark, source, output=out, batches=2)
+    jobs.compact_bookings(spark, source, out)
     parts = table.parts()
     assert len(parts) == 1 and parts[0]["note"] == "base"
     assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in compacted.collect())

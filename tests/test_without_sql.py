@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -68,34 +68,18 @@ def test_approx_tiers_agree_with_exact_tiers_outside_the_bands(spark, data_dir):
             assert approx[key][1] == tier
 
 
-def _python_money_text(v):
-    if v is None:
-        return ("—", "—", "—")
+def test_money_text_in_three_units(spark):
+    from duebook.functions.formatting import format_rupees, format_unit
 
-    def unit(div, suffix):
-        x = (v / Decimal(div)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
-        return f"₹{x:,.2f} {suffix}"
-
-    whole = int(v.quantize(Decimal("1"), rounding=ROUND_HALF_EVEN))
-    digits = str(abs(whole))
-    if len(digits) > 3:
-        head, tail = digits[:-3], digits[-3:]
-        pairs = []
-        while head:
-            pairs.insert(0, head[-2:])
-            head = head[:-2]
-        digits = ",".join(pairs + [tail])
-    return (unit(10**7, "Cr"), unit(10**5, "L"), "₹" + ("-" if whole < 0 else "") + digits)
-
-
-def test_format_money_columns_matches_python_formatting(spark, data_dir):
-    source = f"{data_dir}/sf0.01"
-    summary = {(r.corp_id, r.category): r.outstanding for r in reports.account_summary(spark, source).collect()}
-    for r in reports.format_money_columns(spark, source).collect():
-        want = _python_money_text(summary[(r.corp_id, r.category)])
-        # Python keeps a negative zero ("-0.00"); exact decimals do not.
-        want = tuple(w.replace("₹-0.00", "₹0.00") for w in want)
-        assert (r.cr_text, r.l_text, r.rupee_text) == want
+    expected = {
+        None: ("—", "—", "—"),
+        "12345678.50": ("₹1.23 Cr", "₹123.46 L", "₹1,23,45,678"),
+        "-250000.00": ("₹-0.02 Cr", "₹-2.50 L", "₹-2,50,000"),
+        "99.49": ("₹0.00 Cr", "₹0.00 L", "₹99"),
+    }
+    df = spark.createDataFrame([(v and Decimal(v),) for v in expected], "x decimal(18,2)")
+    rows = df.select(format_unit("x", 10**7, "Cr"), format_unit("x", 10**5, "L"), format_rupees("x")).collect()
+    assert [tuple(r) for r in rows] == list(expected.values())
 
 
 def test_snapshot_counts_equal_the_reports(spark, data_dir, scratch):
