@@ -1,76 +1,131 @@
-"""Removing passages that an earlier document already has, with a difference-cover suffix sort.
+"""Removing passages that an earlier document already has, with a difference cover of sampled places.
 
 The question is which 50-byte strings also start in a document with a smaller
-id.  Suffixes are told apart by their first 50 bytes only, so the recursion of
-the difference-cover algorithm ends after one step:
-
-1. Suffixes at two of every three places are sampled.  Their first 20 bytes are
-   read as a triple of numbers; the distinct triples are sorted and named in order.
-2. Three overlapping names stand for the 50 bytes of a sampled suffix.
-3. Any two places have a shift of 0, 1 or 2 bytes after which both are sampled.
-   So the remaining suffixes are merged by comparing, for each pair of places
-   modulo 3, the bytes before the shift and the names after it.
-4. Equal prefixes stand together, and the smallest document among them keeps its copy.
+id.  As in suffix sorting with a difference cover, few places are sampled, so
+that any two equal strings have a shift after which both are at a sampled place:
+
+1. Strings are named by doubling: names of 2, 4, 8 and 16 bytes give names of 24 and of 50.
+   Each 50-byte string samples the place in it whose 24 bytes have the smallest name.
+   Neighbouring strings mostly share that place and form one stretch, named as a whole.
+2. Stretches are sorted by the triple of sampled name, stretch name and document.  A stretch
+   that an earlier document has too is repeated as a whole, and a sampled name with one
+   stretch only needs no further look.
+3. Where a sampled name has several stretches, their 50-byte strings are merged: in the first
+   document of each stretch, every string is compared with those of the others.
+
+Names are 64-bit numbers, and strings are compared by two of them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from duebook.sources.workspace import checkpoint_root
+from duebook.sources.workspace import fresh_run_path
 
 LENGTH = 50
-_NAMED = 20
-# For two classes of places modulo 3: bytes to compare as they are, and the shifts of the three names.
-_MERGES = (
-    ((1, 2), (), (0, 15, 30)),
-    ((0, 1), (0, 48, 49), (1, 16, 28)),
-    ((0, 2), (0, 1, 49), (2, 17, 29)),
-)
-
+_NAMED = 24
+# Strings looked at together, which bounds memory for very long texts.
+_PIECE = 1 << 20
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
+
+
+class _Piece(NamedTuple):
+    """Names of some neighbouring 50-byte strings, and of the stretches they form."""
+
+    start: int
+    strings: np.ndarray
+    sizes: np.ndarray
+    samples: np.ndarray
+    stretches: np.ndarray
+
+
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a * _FACTORS[0]) ^ (b * _FACTORS[1])
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= _FACTORS[2]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _longer(names: np.ndarray, length: int, wanted: int) -> np.ndarray:
+    """Names of all strings of ``wanted`` bytes, from those of ``length`` bytes."""
+    while length < wanted:
+        shift = min(length, wanted - length)
+        names = _joined(names[:-shift], names[shift:])
+        length += shift
+    return names
+
+
+def _pieces(text: bytes) -> Iterator[_Piece]:
+    for start in range(0, len(text) - LENGTH + 1, _PIECE):
+        data = np.frombuffer(text[start : start + _PIECE + LENGTH - 1], dtype=np.uint8).astype(np.uint64)
+        named = _longer(data, 1, _NAMED)
+        strings = _longer(named, _NAMED, LENGTH)
+        # The smallest name in each string, with its place in the low bits; the first one of equal names.
+        low = np.uint64(2 * _PIECE - 1)
+        smallest = (named & ~low) | np.arange(len(named), dtype=np.uint64)
+        width, wanted = 1, LENGTH - _NAMED + 1
+        while width < wanted:
+            shift = min(width, wanted - width)
+            smallest = np.minimum(smallest[:-shift], smallest[shift:])
+            width += shift
+        places = (smallest & low).astype(np.int64)
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        sizes = np.diff(first, append=len(places))
+        shape = ((places[first] - first) * LENGTH + sizes).astype(np.uint64)
+        stretches = _joined(_joined(strings[first], strings[first + sizes - 1]), shape)
+        yield _Piece(start, strings, sizes, named[places[first]], stretches)
+
+
+def _batch(doc_id: int, **names: np.ndarray) -> pa.RecordBatch:
+    size = len(next(iter(names.values())))
+    return pa.RecordBatch.from_pydict(
+        {"doc_id": pa.array([doc_id] * size, type=pa.int64()), **{k: v.view(np.int64) for k, v in names.items()}}
+    )
 
 
-def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            data = np.frombuffer(text, dtype=np.uint8).astype(np.int64)
-            places = np.arange(len(data) - _NAMED + 1)
-            places = places[places % 3 != 0]
-            seven = sum(data[k : len(data) - 6 + k] << 8 * (6 - k) for k in range(7))
-            yield pa.RecordBatch.from_pydict({
-                "text_id": np.full(len(places), text_id),
-                "place": places,
-                "a": seven[places],
-                "b": seven[places + 7],
-                "c": seven[places + 13],
-            })
-
-
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for piece in _pieces(text.as_py()):
+                stretches, at = np.unique(piece.stretches, return_index=True)
+                found.append(_batch(doc_id, sample=piece.samples[at], stretch=stretches))
+        if found:
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+
+
+def _unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            data = np.frombuffer(row["body"], dtype=np.uint8).astype(np.int64)
-            names = np.zeros(len(data), dtype=np.int64)
-            names[row["places"]] = row["names"]
-            places = np.arange(len(data) - LENGTH + 1)
-            for merge, (classes, plain, shifts) in enumerate(_MERGES):
-                some = places[np.isin(places % 3, classes)]
-                head = np.full(len(some), merge)
-                for shift in plain:
-                    head = head << 8 | data[some + shift]
-                yield pa.RecordBatch.from_pydict({
-                    "text_id": np.full(len(some), row["text_id"]),
-                    "place": some,
-                    "head": head,
-                    **{k: names[some + shift] for k, shift in zip("abc", shifts, strict=True)},
-                })
+        for doc_id, text, first_seen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            wanted = first_seen.values.to_numpy().view(np.uint64)
+            for piece in _pieces(text.as_py()):
+                some = np.repeat(np.isin(piece.stretches, wanted), piece.sizes)
+                strings, at = np.unique(piece.strings[some], return_index=True)
+                yield _batch(doc_id, sample=np.repeat(piece.samples, piece.sizes)[some][at], string=strings)
+
+
+def _without(body: bytes, stretches: np.ndarray, strings: np.ndarray) -> dict:
+    change = np.zeros(len(body) + 1, dtype=np.int64)
+    if len(stretches) or len(strings):
+        for piece in _pieces(body):
+            repeated = np.repeat(np.isin(piece.stretches, stretches), piece.sizes) | np.isin(piece.strings, strings)
+            starts = piece.start + np.flatnonzero(repeated)
+            change[starts] += 1
+            change[starts + LENGTH] -= 1
+    gone = np.cumsum(change)[:-1] > 0
+    return {
+        "n_bytes": len(body),
+        "n_removed": int(gone.sum()),
+        "n_spans": int(np.count_nonzero(np.diff(gone, prepend=False) & gone)),
+        "kept": np.frombuffer(body, dtype=np.uint8)[~gone].tobytes(),
+    }
 
 
 _KEPT = (
@@ -79,25 +134,15 @@ _KEPT = (
 
 
 @F.arrow_udf(_KEPT)
-def _without(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
-    for bodies, starts, copies in batches:
-        found = []
-        for body, places, copy in zip(bodies.to_pylist(), starts.to_pylist(), copies.to_pylist(), strict=True):
-            change = np.zeros(len(body) + 1, dtype=np.int64)
-            if copy and len(body) >= LENGTH:
-                change[0] = 1
-            for place in places or ():
-                change[place] += 1
-                change[place + LENGTH] -= 1
-            gone = np.cumsum(change)[:-1] > 0
-            found.append({
-                "n_bytes": len(body),
-                "n_removed": int(gone.sum()),
-                "n_spans": int(np.count_nonzero(np.diff(gone, prepend=False) & gone)),
-                "kept": np.frombuffer(body, dtype=np.uint8)[~gone].tobytes(),
-            })
-        yield pa.array(found, type=kind)
+    none = np.zeros(0, dtype=np.uint64)
+    for columns in batches:
+        rows = (
+            (body.as_py(), *(x.values.to_numpy().view(np.uint64) if x.is_valid else none for x in names))
+            for body, *names in zip(*columns, strict=True)
+        )
+        yield pa.array([_without(*row) for row in rows], type=kind)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -106,46 +151,43 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept`` (the remaining bytes of the UTF-8 text).  A NULL text
     is empty.  Strings overlap, do not cross documents, and are judged on the
-    texts as given.  Rows that repeat an id are each compared with smaller ids only.
-
-    Of equal texts only the one with the smallest id is sorted.
+    texts as given.  Rows that repeat an id are each compared with smaller ids
+    only; a row without id keeps its text and takes nothing from others.
     """
-    checkpoint_root(docs.sparkSession)
-    body = F.coalesce("text", F.lit("")).cast("binary")
-    docs = docs.select("doc_id", body.alias("body"), F.sha2(body, 256).alias("key"))
-    texts = docs.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("body").alias("body"))
-    texts = texts.filter(F.octet_length("body") >= LENGTH).withColumn("text_id", F.monotonically_increasing_id()).checkpoint()
-
-    names_of = ["a", "b", "c"]
-    sampled = texts.select("text_id", "body").mapInArrow(_triples, "text_id bigint, place bigint, a bigint, b bigint, c bigint")
-    named = (
-        sampled.select(names_of).distinct().repartitionByRange(*names_of).sortWithinPartitions(*names_of)
-        .withColumn("name", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    by_text = sampled.join(named, names_of).groupBy("text_id").agg(
-        F.collect_list(F.struct("place", "name")).alias("named")
-    )
-    prefixes = (
-        texts.join(by_text, "text_id")
-        .select("text_id", "body", F.col("named.place").alias("places"), F.col("named.name").alias("names"))
-        .mapInArrow(_prefixes, "text_id bigint, place bigint, head bigint, a bigint, b bigint, c bigint")
-        .join(texts.select("text_id", "first_id"), "text_id")
-        .checkpoint()
-    )
-    shared = (
-        prefixes.groupBy("head", *names_of)
-        .agg(F.min("first_id").alias("smallest"), F.max("first_id").alias("largest"))
-        .filter("smallest < largest")
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    known = docs.filter(F.col("doc_id").isNotNull() & (F.octet_length("body") >= LENGTH))
+
+    sample, stretch = Window.partitionBy("sample"), Window.partitionBy("sample", "stretch")
+    sampled = (
+        known.mapInArrow(_sampled, "doc_id bigint, sample bigint, stretch bigint")
+        .repartition("sample")
+        .sortWithinPartitions("sample", "stretch")
+        .select(
+            "doc_id",
+            "stretch",
+            F.min("doc_id").over(stretch).alias("first_id"),
+            (F.min("doc_id").over(sample) < F.max("doc_id").over(sample)).alias("shared"),
+            (F.min("stretch").over(sample) < F.max("stretch").over(sample)).alias("varied"),
+        )
+        .filter("shared and (varied or doc_id > first_id)")
     )
-    removed = (
-        prefixes.join(shared, ["head", *names_of])
-        .filter("smallest < first_id")
-        .groupBy("text_id")
-        .agg(F.collect_set("place").alias("places"))
+    path = fresh_run_path(spark, "repeated-stretches")
+    sampled.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("doc_id") > F.col("first_id"), F.col("stretch"))).alias("repeated"),
+        F.collect_set(F.when(F.col("doc_id") == F.col("first_id"), F.col("stretch"))).alias("first_seen"),
+    ).write.parquet(path)
+    stretches = spark.read.parquet(path)
+
+    strings = (
+        known.join(stretches.filter(F.size("first_seen") > 0).select("doc_id", "first_seen"), "doc_id")
+        .mapInArrow(_unsettled, "doc_id bigint, sample bigint, string bigint")
+        .select("doc_id", "string", F.min("doc_id").over(Window.partitionBy("sample", "string")).alias("first_id"))
+        .filter("doc_id > first_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set("string").alias("strings"))
     )
-    found = texts.select("key", "first_id", "text_id").join(removed, "text_id", "left").drop("text_id")
-    result = docs.join(found, "key", "left").select(
-        "doc_id", _without("body", "places", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))).alias("r")
+    repeats = stretches.select("doc_id", "repeated").join(strings, "doc_id", "left")
+    return docs.join(repeats, "doc_id", "left").select("doc_id", _kept("body", "repeated", "strings").alias("r")).select(
+        "doc_id", "r.*"
     )
-    return result.select("doc_id", "r.*")
