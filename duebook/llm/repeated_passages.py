@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -31,16 +32,21 @@ from duebook.sources.workspace import fresh_run_path
 
 LENGTH = 50
 _NAMED = 24
-# Strings looked at together, which bounds memory for very long texts.
-_PIECE = 1 << 20
+# Strings looked at together: longer texts are cut into pieces, shorter ones joined.
+_PIECE = 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
 class _Piece(NamedTuple):
-    """Names of some neighbouring 50-byte strings, and of the stretches they form."""
+    """Names of the 50-byte strings in some texts, and of the stretches they form.
 
-    start: int
+    ``rows`` tells each stretch's text, ``sizes`` its number of strings, and
+    ``starts`` where each string starts in its text.
+    """
+
+    starts: np.ndarray
     strings: np.ndarray
+    rows: np.ndarray
     sizes: np.ndarray
     samples: np.ndarray
     stretches: np.ndarray
@@ -62,63 +68,107 @@ def _longer(names: np.ndarray, length: int, wanted: int) -> np.ndarray:
     return names
 
 
-def _pieces(text: bytes) -> Iterator[_Piece]:
-    for start in range(0, len(text) - LENGTH + 1, _PIECE):
-        data = np.frombuffer(text[start : start + _PIECE + LENGTH - 1], dtype=np.uint8).astype(np.uint64)
-        named = _longer(data, 1, _NAMED)
-        strings = _longer(named, _NAMED, LENGTH)
-        # The smallest name in each string, with its place in the low bits; the first one of equal names.
-        low = np.uint64(2 * _PIECE - 1)
-        smallest = (named & ~low) | np.arange(len(named), dtype=np.uint64)
-        width, wanted = 1, LENGTH - _NAMED + 1
-        while width < wanted:
-            shift = min(width, wanted - width)
-            smallest = np.minimum(smallest[:-shift], smallest[shift:])
-            width += shift
-        places = (smallest & low).astype(np.int64)
-        first = np.flatnonzero(np.diff(places, prepend=-1))
-        sizes = np.diff(first, append=len(places))
-        shape = ((places[first] - first) * LENGTH + sizes).astype(np.uint64)
-        stretches = _joined(_joined(strings[first], strings[first + sizes - 1]), shape)
-        yield _Piece(start, strings, sizes, named[places[first]], stretches)
-
-
-def _batch(doc_id: int, **names: np.ndarray) -> pa.RecordBatch:
-    size = len(next(iter(names.values())))
-    return pa.RecordBatch.from_pydict(
-        {"doc_id": pa.array([doc_id] * size, type=pa.int64()), **{k: v.view(np.int64) for k, v in names.items()}}
+def _named_piece(rows: list[int], starts: list[int], parts: list[bytes]) -> _Piece:
+    data = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.uint64)
+    named = _longer(data, 1, _NAMED)
+    strings = _longer(named, _NAMED, LENGTH)
+    # The smallest name in each string, with its place in the low bits; the first one of equal names.
+    low = np.uint64(4 * _PIECE - 1)
+    smallest = (named & ~low) | np.arange(len(named), dtype=np.uint64)
+    width, wanted = 1, LENGTH - _NAMED + 1
+    while width < wanted:
+        shift = min(width, wanted - width)
+        smallest = np.minimum(smallest[:-shift], smallest[shift:])
+        width += shift
+    places = (smallest & low).astype(np.int64)
+
+    sizes = np.array([len(part) for part in parts])
+    part = np.repeat(np.arange(len(parts)), sizes)
+    inside = part[: len(places)] == part[LENGTH - 1 :]
+    at = np.flatnonzero(inside)
+    places, strings, part = places[at], strings[at], part[at]
+    first = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    offsets = np.array(starts) - (np.cumsum(sizes) - sizes)
+    sizes = np.diff(first, append=len(places))
+    shape = ((places[first] - at[first]) * LENGTH + sizes).astype(np.uint64)
+    return _Piece(
+        starts=at + offsets[part],
+        strings=strings,
+        rows=np.array(rows)[part[first]],
+        sizes=sizes,
+        samples=named[places[first]],
+        stretches=_joined(_joined(strings[first], strings[first + sizes - 1]), shape),
     )
 
 
+def _pieces(texts: pa.Array) -> Iterator[_Piece]:
+    """All strings of the texts.  Where a text is cut depends on nothing but the text."""
+    rows, starts, parts, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        body = text.as_py()
+        for start in range(0, len(body) - LENGTH + 1, _PIECE):
+            rows.append(row)
+            starts.append(start)
+            parts.append(body[start : start + _PIECE + LENGTH - 1])
+            size += len(parts[-1])
+            if size >= _PIECE:
+                yield _named_piece(rows, starts, parts)
+                rows, starts, parts, size = [], [], [], 0
+    if parts:
+        yield _named_piece(rows, starts, parts)
+
+
+def _of_row(names: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Names that differ between the texts of a batch."""
+    return _joined(names, rows.astype(np.uint64))
+
+
+class _Listed:
+    """The names that each text of a batch has in its list, sorted once for all pieces."""
+
+    def __init__(self, lists: pa.Array):
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        names = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        self.names = np.sort(_of_row(names, np.repeat(np.arange(len(lists)), sizes)))
+        # The low bits tell most other names apart at once.
+        self.low = np.uint64((1 << (4 * len(names)).bit_length()) - 1)
+        self.seen = np.zeros(int(self.low) + 1, dtype=bool)
+        self.seen[self.names & self.low] = True
+
+    def holds(self, names: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        own = _of_row(names, rows)
+        found = self.seen[own & self.low]
+        some = own[found]
+        found[found] = self.names[np.minimum(np.searchsorted(self.names, some), len(self.names) - 1)] == some
+        return found
+
+
+def _batch(doc_ids: pa.Array, rows: np.ndarray, **names: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"doc_id": doc_ids.take(pa.array(rows)), **{k: v.view(np.int64) for k, v in names.items()}})
+
+
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            for piece in _pieces(text.as_py()):
-                stretches, at = np.unique(piece.stretches, return_index=True)
-                found.append(_batch(doc_id, sample=piece.samples[at], stretch=stretches))
-        if found:
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+        for piece in _pieces(batch.column(1)):
+            at = np.unique(_of_row(piece.stretches, piece.rows), return_index=True)[1]
+            yield _batch(batch.column(0), piece.rows[at], sample=piece.samples[at], stretch=piece.stretches[at])
 
 
 def _unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text, first_seen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-            wanted = first_seen.values.to_numpy().view(np.uint64)
-            for piece in _pieces(text.as_py()):
-                some = np.repeat(np.isin(piece.stretches, wanted), piece.sizes)
-                strings, at = np.unique(piece.strings[some], return_index=True)
-                yield _batch(doc_id, sample=np.repeat(piece.samples, piece.sizes)[some][at], string=strings)
+        wanted = _Listed(batch.column(2))
+        for piece in _pieces(batch.column(1)):
+            some = wanted.holds(piece.stretches, piece.rows)
+            rows, samples = (np.repeat(x[some], piece.sizes[some]) for x in (piece.rows, piece.samples))
+            strings = piece.strings[np.repeat(some, piece.sizes)]
+            at = np.unique(_of_row(strings, rows), return_index=True)[1]
+            yield _batch(batch.column(0), rows[at], sample=samples[at], string=strings[at])
 
 
-def _without(body: bytes, stretches: np.ndarray, strings: np.ndarray) -> dict:
+def _without(body: bytes, starts: np.ndarray) -> dict:
     change = np.zeros(len(body) + 1, dtype=np.int64)
-    if len(stretches) or len(strings):
-        for piece in _pieces(body):
-            repeated = np.repeat(np.isin(piece.stretches, stretches), piece.sizes) | np.isin(piece.strings, strings)
-            starts = piece.start + np.flatnonzero(repeated)
-            change[starts] += 1
-            change[starts + LENGTH] -= 1
+    change[starts] += 1
+    change[starts + LENGTH] -= 1
     gone = np.cumsum(change)[:-1] > 0
     return {
         "n_bytes": len(body),
@@ -136,13 +186,21 @@ _KEPT = (
 @F.arrow_udf(_KEPT)
 def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
-    none = np.zeros(0, dtype=np.uint64)
-    for columns in batches:
-        rows = (
-            (body.as_py(), *(x.values.to_numpy().view(np.uint64) if x.is_valid else none for x in names))
-            for body, *names in zip(*columns, strict=True)
-        )
-        yield pa.array([_without(*row) for row in rows], type=kind)
+    for bodies, stretches, strings in batches:
+        repeated, merged = _Listed(stretches), _Listed(strings)
+        # Texts in which nothing is listed need no names.
+        some = pc.is_valid(stretches)
+        texts = pc.if_else(some, bodies, pa.scalar(b"", type=bodies.type))
+        rows, starts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for piece in _pieces(texts):
+            row = np.repeat(piece.rows, piece.sizes)
+            gone = np.repeat(repeated.holds(piece.stretches, piece.rows), piece.sizes)
+            gone |= merged.holds(piece.strings, row)
+            rows.append(row[gone])
+            starts.append(piece.starts[gone])
+        ends = np.searchsorted(np.concatenate(rows), np.arange(1, len(bodies)))
+        parts = np.split(np.concatenate(starts), ends)
+        yield pa.array([_without(body.as_py(), part) for body, part in zip(bodies, parts, strict=False)], type=kind)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
