@@ -124,13 +124,12 @@ def outstanding_flow(stay: DataFrame, settings: ReceivablesSettings) -> DataFram
     checkout figures are not tracked by the ledger and are 0.
     """
     per_cat = segment_totals(stay, settings)
-    overall = per_cat.agg(sum_money("billed").alias("billed"), sum_money("tds").alias("tds")).withColumn(
-        "scope", F.lit("all")
-    )
-    segments = per_cat.filter(F.col("category").isin(list(settings.segments))).select(
-        F.col("category").alias("scope"), "billed", "tds"
-    )
-    return overall.unionByName(segments).select(
+    segment = F.when(F.col("category").isin(list(settings.segments)), F.col("category"))
+    counted = per_cat.select(F.explode(F.array_compact(F.array(F.lit("all"), segment))).alias("scope"), "billed", "tds")
+    # An empty ledger still has its overall figures.
+    nothing = stay.sparkSession.range(1).select(F.lit("all").alias("scope"), zero().alias("billed"), zero().alias("tds"))
+    totals = counted.unionByName(nothing).groupBy("scope").agg(sum_money("billed").alias("billed"), sum_money("tds").alias("tds"))
+    return totals.select(
         "scope",
         (F.col("billed") + F.col("tds")).cast("decimal(18,2)").alias("outstanding"),
         "billed",

@@ -230,9 +230,11 @@ def exact_quantiles(values: DataFrame, column: str, qs: list[float]) -> list[flo
     """Linearly interpolated quantiles (position q * (n - 1)), exact, without one task holding every value.
 
     Values are ranked by a parallel sort; only the (at most two per quantile)
-    values at the needed ranks are brought back.
+    values at the needed ranks are brought back.  Equal values are ordered by
+    a hash of their row, so that a frequent value is spread over several tasks.
     """
-    ranked = global_position(values.select(F.col(column).cast("double").alias("_v")), [F.col("_v").asc()])
+    keyed = values.select(F.col(column).cast("double").alias("_v"), F.xxhash64(*values.columns).alias("_tie"))
+    ranked = global_position(keyed, [F.col("_v").asc(), F.col("_tie").asc()])
     n = ranked.count()
     if n == 0:
         return [None for _ in qs]

@@ -25,9 +25,9 @@ def _context(spark: SparkSession):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the one given to ``setCheckpointDir``.
 
-    On a cluster this setting must be present: jobs never write to a
+    On a cluster one of them must be set: jobs never write to a
     machine-local folder there.  A local session without it gets a fresh
     temporary folder, which is also registered as the checkpoint directory.
     """
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc is not None and sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
     if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF_KEY} to a shared folder before running receivables jobs on a cluster")
     root = tempfile.mkdtemp(prefix="duebook-")

@@ -54,3 +54,15 @@ def test_raw_ledger_rows_are_hash_aggregated(spark, data_dir):
     lines = [line for line in header.splitlines() if "Scan parquet" in line or "Aggregate" in line]
     stay_scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line)
     assert "HashAggregate" in lines[stay_scan - 1]
+
+
+@pytest.mark.parametrize("fn", [reports.outstanding_flow, reports.outstanding_flow_edges])
+def test_flow_figures_read_the_ledger_once(spark, data_dir, fn):
+    plan = plan_text(fn(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("\nLocation: ") == 1
+
+
+def test_quantiles_are_exact_when_most_values_are_equal(spark):
+    totals = [(k, 0.0 if k < 90 else float(k)) for k in range(100)]
+    values = spark.createDataFrame(totals, "corp_id int, value double")
+    assert reports.exact_quantiles(values, "value", [0.5, 0.9, 0.95]) == pytest.approx([0.0, 9.0, 94.05])
