@@ -17,7 +17,8 @@ from duebook.sources.workspace import fresh_run_path
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents that pass the standing quality policy."""
-    ledger = quality_rules.rule_ledger(docs.select(F.struct("*").alias("document"), "text"))
+    flagged = quality_rules.learn_flagged_words(docs, jobs.table(spark, source, "labels"))
+    ledger = quality_rules.rule_ledger(docs.select(F.struct("*").alias("document"), "text"), flagged_words=flagged)
     return ledger.filter(quality_rules.passes(quality_rules.POLICY)).select("document.*")
 
 

@@ -42,7 +42,9 @@ def judge_urls(spark: SparkSession, source: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, source: str) -> DataFrame:
     """Every document's quality measurements and whether the standing policy keeps it."""
-    ledger = quality_rules.rule_ledger(table(spark, source, "documents").select("doc_id", "text"))
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    flagged = quality_rules.learn_flagged_words(docs, table(spark, source, "labels"))
+    ledger = quality_rules.rule_ledger(docs, flagged_words=flagged)
     base = quality_rules.passes(quality_rules.BASE_POLICY)
     return ledger.select(
         "*", (~base).alias("base_failed"), (base & quality_rules.passes(quality_rules.POLICY)).alias("kept")

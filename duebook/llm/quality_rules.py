@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
-# Insults that mark abusive text.
+# Insults that mark abusive text, whatever the labels at hand teach.
 FLAGGED_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+# A word is learnt from labels when this many toxic texts have it, and this many for each clean one.
+MIN_TOXIC_TEXTS, TOXIC_PER_CLEAN = 4, 4
 
 
 @dataclass(frozen=True)
@@ -94,18 +96,38 @@ def _covered_words(windows: Column) -> Column:
     return _bind(F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), in_order)
 
 
-def _flagged_pattern() -> str:
-    """Matches a flagged word in lower case or capitalised; the lookahead rules most words out at their first letter."""
-    first = "".join(sorted({w[0] for w in FLAGGED_WORDS}))
-    words = "|".join(f"[{w[0].upper()}{w[0]}]{w[1:]}" for w in FLAGGED_WORDS)
-    return rf"\b(?=[{first}{first.upper()}])(?:{words})\b"
+def _bare_words(text: Column) -> Column:
+    """The lower-cased words of a text without punctuation."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def learn_flagged_words(docs: DataFrame, labels: DataFrame) -> tuple[str, ...]:
+    """``FLAGGED_WORDS`` and every word that marks toxic texts, in any language.
+
+    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of
+    them.  All labelled documents are counted.  Copies count as one text, so that one text
+    copied often does not flag its words; it is toxic when any copy is.
+    """
+    # Labels grow with the documents, so they are dealt out, not broadcast.  Copies are told by
+    # ids and hashes first; then only the distinct words of each text are dealt out.
+    toxic = labels.select("doc_id", "toxic").filter("toxic IS NOT NULL").hint("shuffle_hash")
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(toxic, "doc_id")
+    firsts = hashed.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    distinct = F.array_join(F.array_distinct(_bare_words(F.col("text"))), " ")
+    texts = docs.select("doc_id", distinct.alias("words")).join(firsts.hint("shuffle_hash"), "doc_id")
+    words = texts.select("toxic", F.explode(F.split("words", " ")).alias("word"))
+    counts = words.filter("word != ''").groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("n_toxic"), F.count_if(F.col("toxic") != 1).alias("n_clean")
+    )
+    marking = counts.filter((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (F.col("n_toxic") >= TOXIC_PER_CLEAN * F.col("n_clean")))
+    return tuple(sorted({*FLAGGED_WORDS, *(row["word"] for row in marking.select("word").collect())}))
+
+
+def measure(docs: DataFrame, text: str = "text", flagged_words: Sequence[str] = FLAGGED_WORDS) -> DataFrame:
     """``docs`` without its text, with the measurements every rule draws on.
 
-    A NULL text counts as empty.  Measured columns replace columns of the
-    same name.  Texts are read whole, and every step is linear in the text or
+    A NULL text counts as empty.  ``flagged_words`` are in lower case and match
+    in any case.  Measured columns replace columns of the same name.  Texts are read whole, and every step is linear in the text or
     a sort within it.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -128,7 +150,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         marks.alias("_measured_marks"),
         F.size("_measured_lines").alias("n_lines"),
         (F.size("_measured_lines") - F.size(F.array_distinct("_measured_lines"))).alias("n_dup_lines"),
-        F.regexp_count("_measured_text", F.lit(_flagged_pattern())).alias("n_flagged_words"),
+        F.size(F.filter(_bare_words(F.col("_measured_text")), lambda w: w.isin(*flagged_words))).alias("n_flagged_words"),
     )
 
     def windows_and_echoes(hashes: Column) -> Column:
@@ -155,13 +177,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.select(*others, *[F.col(name).cast("long").alias(name) for name in MEASUREMENTS])
 
 
-def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def rule_ledger(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", flagged_words: Sequence[str] = FLAGGED_WORDS
+) -> DataFrame:
     """``docs`` without its text, with its measurements and ``failed_rules``: bit k is set when rule k failed."""
     bits = [F.shiftleft(F.expr(rule.fails).cast("long"), bit) for bit, rule in enumerate(rules)]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs, text).withColumn("failed_rules", failed)
+    return measure(docs, text, flagged_words).withColumn("failed_rules", failed)
 
 
 def policy_mask(policy: Policy, rules: Sequence[Rule] = RULES) -> int:

@@ -84,6 +84,22 @@ def test_policies_and_ablation_use_the_ledger_only(docs, no_docs):
     assert quality_rules.rule_ledger(no_docs).count() == 0
 
 
+def test_flagged_words_are_learnt_from_labels_in_any_language(spark):
+    # Invented insults and labels, made up for this test.
+    texts = [(k, f"{prose(k, 40)} Blödkopf, {prose(k + 50, 40)} ÂNERIE!", int(k < 6)) for k in range(7)]
+    texts += [(k, prose(k, 80), 0) for k in range(10, 30)]
+    texts += [(k, "kopie " + prose(99, 80), 1) for k in range(40, 60)] + [(60, None, 1), (61, prose(61, 80), None)]
+    docs = spark.createDataFrame([(k, text) for k, text, _ in texts], "doc_id int, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, _, toxic in texts if k != 5], "doc_id int, toxic int")
+    flagged = quality_rules.learn_flagged_words(docs, labels)
+    assert {"blödkopf", "ânerie", *quality_rules.FLAGGED_WORDS} <= set(flagged)
+    assert "kopie" not in flagged  # twenty copies are one text
+    ledger = quality_rules.rule_ledger(docs, flagged_words=flagged)
+    kept = {r.doc_id for r in ledger.filter(quality_rules.passes(quality_rules.POLICY)).collect()}
+    assert 5 not in kept and set(range(10, 30)) <= kept
+    assert quality_rules.learn_flagged_words(docs, labels.limit(0)) == quality_rules.FLAGGED_WORDS
+
+
 def test_listed_url_rules_win_and_mined_rules_fill_in(spark):
     rules = [url_rules.UrlRule("block", "example.com"), url_rules.UrlRule("allow", "good.example.com", "/a/")]
     urls = [
