@@ -8,8 +8,9 @@ buckets; documents that meet in a bucket are candidates, and their weighted
 Jaccard similarity decides.
 
 Documents with the same words are one text from the start.  In a bucket, each
-text is compared with the one that meets the most texts overall, so the number
-of comparisons grows with the bucket, not with its square.
+text is first compared with the one that meets the most texts overall, which
+joins most copies.  Texts of a bucket that are in different classes after that
+are all compared with each other.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ _SAMPLES = BANDS * BAND_SAMPLES
 _COUNTERS = 1 << 20
 _WEIGHTS = np.array([1.10, 1.05, 1.0])
 _DRAWS = 1 << 12
+# The texts of a large bucket are paired in blocks of about this many by this many.
+_BLOCK = 256
+_COLUMNS = 1 << 12
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -185,12 +189,102 @@ def _comparer(levels: np.ndarray):
     return compare
 
 
+def similarities(texts: list[tuple], others: list[tuple]) -> np.ndarray:
+    """The ``weighted_jaccard`` of each of ``texts`` with each of ``others``."""
+
+    def features(members: list[tuple]) -> tuple[np.ndarray, ...]:
+        # A shingle that a text has three times is three features, so that shared features add up to the smaller count.
+        hashes, times, levels = (np.concatenate([m[k] for m in members]) for k in range(3))
+        owner = np.repeat(np.repeat(np.arange(len(members)), [len(m[0]) for m in members]), times)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        weights = np.repeat(_WEIGHTS[levels], times)
+        total = np.bincount(owner, weights=weights, minlength=len(members))
+        return _mixed(np.repeat(hashes, times) + nth.astype(np.uint64) * _MIX), owner, weights, total
+
+    (a, owner_a, weights, total_a), (b, owner_b, _, total_b) = features(texts), features(others)
+    common = np.intersect1d(a, b)
+    in_a, in_b = np.isin(a, common), np.isin(b, common)
+    place_a, place_b = np.searchsorted(common, a[in_a]), np.searchsorted(common, b[in_b])
+    owner_a, owner_b, weights = owner_a[in_a], owner_b[in_b], weights[in_a]
+    shared = np.zeros((len(texts), len(others)))
+    for at in range(0, len(common), _COLUMNS):
+        width = min(_COLUMNS, len(common) - at)
+        left, right = np.zeros((len(texts), width)), np.zeros((len(others), width))
+        here = (place_a >= at) & (place_a < at + width)
+        left[owner_a[here], place_a[here] - at] = weights[here]
+        here = (place_b >= at) & (place_b < at + width)
+        right[owner_b[here], place_b[here] - at] = 1
+        shared += left @ right.T
+    return shared / np.maximum(total_a[:, None] + total_b - shared, 1e-9)
+
+
+def _joiner(levels: np.ndarray, similarity: float):
+    def join(block: pa.Table) -> pa.Table:
+        outside = np.array(block["outside"].to_pylist())
+        ids, classes = block["text_id"].to_pylist(), block["class_id"].to_pylist()
+        sets = [weighted_shingles(text, levels) for text in block["text"].to_pylist()]
+        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+        links, parent = [], {c: c for c in classes}
+
+        def root(c):
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+
+        if len(rows) and len(columns):
+            # Rounding must not part a pair that lies exactly at the limit.
+            close = similarities([sets[k] for k in rows], [sets[k] for k in columns]) >= similarity - 1e-12
+            for i, j in zip(*np.nonzero(close), strict=True):
+                one, other = rows[i], columns[j]
+                if (x := root(classes[one])) != (y := root(classes[other])):
+                    parent[x] = y
+                    links.append((max(ids[one], ids[other]), min(ids[one], ids[other])))
+        return pa.table({"a": [a for a, _ in links], "b": [b for _, b in links]}, schema=pa.schema([("a", kind(block)), ("b", kind(block))]))
+
+    def kind(block: pa.Table) -> pa.DataType:
+        return block.schema.field("text_id").type
+
+    return join
+
+
+def _links_across_classes(members: DataFrame, centres: DataFrame, roots: DataFrame, bodies: DataFrame, join) -> DataFrame:
+    """Links ``a``, ``b`` that join classes, after comparing all texts that share a bucket but no class.
+
+    One text of such a pair is outside the class of the bucket's centre, which
+    is mostly the largest, so only those outside are compared with all others.
+    """
+    home = centres.join(roots.withColumnRenamed("text_id", "centre"), "centre", "left")
+    home = home.select("bucket", F.coalesce("root", "centre").alias("home"))
+    classed = members.join(roots, "text_id", "left").join(home, "bucket")
+    classed = classed.select("bucket", "text_id", F.coalesce("root", "text_id").alias("class_id"), "home")
+    is_outside = F.col("class_id") != F.col("home")
+    # In a bucket of two, the centre has met the other text already.
+    sizes = classed.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(is_outside).alias("n_outside"))
+    sizes = sizes.filter("n > 2 AND n_outside > 0").select(
+        "bucket", F.ceil(F.col("n_outside") / _BLOCK).alias("n_i"), F.ceil(F.col("n") / _BLOCK).alias("n_j")
+    )
+    mixed = classed.join(sizes, "bucket")
+
+    def block(n: str):
+        return F.pmod(F.xxhash64("text_id"), F.col(n))
+
+    def every_block(n: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    columns = ("text_id", "class_id")
+    rows = mixed.filter(is_outside).select("bucket", block("n_i").alias("i"), every_block("n_j").alias("j"), *columns, F.lit(True).alias("outside"))
+    others = mixed.select("bucket", every_block("n_i").alias("i"), block("n_j").alias("j"), *columns, F.lit(False).alias("outside"))
+    texts = rows.union(others).join(bodies.withColumnRenamed("doc_id", "text_id"), "text_id")
+    kind = members.schema["text_id"].dataType.simpleString()
+    return texts.groupBy("bucket", "i", "j").applyInArrow(join, f"a {kind}, b {kind}").distinct().checkpoint()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The near-duplicate class of every document: ``doc_id``, ``class_id`` and ``n_links``.
+    """The near-duplicate class of every document: ``doc_id``, ``class_id`` and ``n_joining_links``.
 
     ``class_id`` is the smallest ``doc_id`` of the class.  Documents are in
     one class if their words are the same but for ASCII case, or if a chain of links joins
-    them; ``n_links`` counts a text's links to other texts.  A document without
+    them; ``n_joining_links`` counts a text's links among those that were needed to join the classes, not all it has.  A document without
     words (NULL text included) is a class of its own.  Repeated ids are one
     document with several texts: they share a class.
     """
@@ -203,16 +297,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     # What each text meets, over all buckets.  The original of many edited copies meets the most.
     buckets = texts.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = texts.join(buckets, "bucket")
+    members = texts.join(buckets, "bucket").checkpoint()
     central = members.groupBy("text_id").agg(F.sum("n").alias("met"))
-    members = members.join(central, "text_id").select("bucket", "text_id", F.struct("met", (-F.col("text_id")).alias("first")).alias("rank"))
-    centres = members.groupBy("bucket").agg((-F.max("rank")["first"]).alias("centre"))
+    ranked = members.join(central, "text_id").select("bucket", "text_id", F.struct("met", (-F.col("text_id")).alias("first")).alias("rank"))
+    centres = ranked.groupBy("bucket").agg((-F.max("rank")["first"]).alias("centre")).checkpoint()
     pairs = members.join(centres, "bucket").filter("text_id != centre").select("text_id", "centre").distinct().checkpoint()
 
     # Only texts that have a candidate are kept for comparison.
     wanted = pairs.select("text_id").union(pairs.select("centre")).distinct().withColumnRenamed("text_id", "doc_id")
     bodies = docs.join(wanted, "doc_id", "left_semi").checkpoint()
-    links = (
+    to_centres = (
         pairs.join(bodies.withColumnRenamed("doc_id", "text_id"), "text_id")
         .join(bodies.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
         .select("text_id", "centre", _comparer(levels)("text", "centre_text").alias("similarity"))
@@ -221,12 +315,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         .distinct()
         .checkpoint()
     )
-    roots = connected_components(links).withColumnRenamed("node", "text_id")
-    degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
+    roots = connected_components(to_centres).withColumnRenamed("node", "text_id")
+    across = _links_across_classes(members, centres, roots, bodies, _joiner(levels, similarity))
+    joined = roots.select(F.col("text_id").alias("a"), F.col("root").alias("b")).union(across)
+    roots = connected_components(joined).withColumnRenamed("node", "text_id")
+    links = to_centres.union(across)
+    degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_joining_links"))
     classes = copies.select("key", "text_id").join(roots, "text_id", "left").join(degree, "text_id", "left")
-    classes = classes.select("key", F.coalesce("root", "text_id").alias("class_id"), "n_links")
+    classes = classes.select("key", F.coalesce("root", "text_id").alias("class_id"), "n_joining_links")
     return (
         signed.select("doc_id", "key")
         .join(classes, "key", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_joining_links", F.lit(0)).alias("n_joining_links"))
     )

@@ -168,6 +168,27 @@ def test_near_duplicates_find_copies_and_edits_only(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_edits_of_edits_are_linked_without_their_centre(spark):
+    """Classes are those of all pairs that share a bucket, not of pairs with the bucket's centre only."""
+    rng = random.Random(8)
+    texts = [prose(70, 200).split()]
+    for _ in range(250):
+        edited = list(rng.choice(texts))
+        for _ in range(3):
+            edited[rng.randrange(200)] = f"new{rng.randrange(10**6)}"
+        texts.append(edited)
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    levels = near_duplicates.rarity_levels(docs)
+    sets = [near_duplicates.weighted_shingles(" ".join(words), levels) for words in texts]
+    sampler = near_duplicates.Sampler()
+    bands = [set(near_duplicates._bands(sampler.sample(*s)).tolist()) for s in sets]
+    close = near_duplicates.similarities(sets, sets)
+    assert np.isclose(close[3, 9], near_duplicates.weighted_jaccard(sets[3], sets[9]))
+    pairs = [(a, b) for a, b in zip(*np.nonzero(close >= 0.8), strict=True) if a < b and bands[a] & bands[b]]
+    assert pairs and all(found[a] == found[b] for a, b in pairs)
+
+
 def test_samples_agree_as_often_as_weighted_sets_do():
     levels = np.zeros(1 << 20, dtype=np.int8)
     a, b = prose(5, 900), " ".join(prose(5, 900).split()[:700] + prose(6, 200).split())
