@@ -127,8 +127,8 @@ def measure(docs: DataFrame, text: str = "text", flagged_words: Sequence[str] =
     """``docs`` without its text, with the measurements every rule draws on.
 
     A NULL text counts as empty.  ``flagged_words`` are in lower case and match
-    in any case.  Measured columns replace columns of the same name.  Texts are read whole, and every step is linear in the text or
-    a sort within it.
+    in any case.  Measured columns replace columns of the same name.  Texts are
+    read whole, and every step is linear in the text or a sort within it.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(body, F.lit(" \t\n\x0b\f\r"))
