@@ -39,12 +39,14 @@ def global_position(
     *,
     within: Sequence[str] = (),
     name: str = "position",
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name``: the exact 1-based rank of each row in ``order`` (ties must be broken by ``order``).
 
     The table is range-partitioned and sorted in parallel; each row's rank is
     its partition's offset plus its place in the partition.  With ``within``,
-    ranks restart at 1 in every group of those columns.
+    ranks restart at 1 in every group of those columns.  ``kind`` is the type
+    of the rank; tables of over two billion rows need ``bigint``.
     """
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
     numbered = _number_in_order(df.orderBy(*keys))
@@ -53,7 +55,7 @@ def global_position(
         numbered = numbered.join(starts, [numbered[c].eqNullSafe(starts[c]) for c in within]).select(
             numbered["*"], (F.col("_pos") - F.col("_start") + 1).alias("_rank")
         ).drop("_pos").withColumnRenamed("_rank", "_pos")
-    return numbered.withColumn(name, F.col("_pos").cast("int")).drop("_pos")
+    return numbered.withColumn(name, F.col("_pos").cast(kind)).drop("_pos")
 
 
 def position_in_files(df: DataFrame, file_col: str) -> DataFrame:

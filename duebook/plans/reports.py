@@ -423,7 +423,7 @@ def ageing_in_report_order(spark: SparkSession, source_dir: str, settings: Recei
         F.when(F.col("section") == "Stay", buckets).otherwise(product_buckets).asc(),
         F.col("ageing_bucket").asc(),
     ]
-    return global_position(rows, order).withColumn("position", F.col("position").cast("long"))
+    return global_position(rows, order, kind="bigint")
 
 
 def collections_by_bank(spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS) -> DataFrame:
