@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import (
     benchmark_leaks,
     html_text,
     language_score,
+    merkle_manifest,
     near_duplicates,
     quality_rules,
     repeated_passages,
@@ -116,3 +117,40 @@ def score_language(spark: SparkSession, source: str) -> DataFrame:
     """Every document's log-probability under models learnt from six sevenths of the corpus."""
     ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
     return language_score.score_documents(table(spark, source, "documents"), ranks)
+
+
+def verify_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Build the corpus's Merkle manifest and prove every document against it, after changing one in seven on purpose.
+
+    A change adds 1 to the document's ``n_chars``, so exactly the changed
+    documents should fail; one without ``n_chars`` stays as it was.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, source, "documents").select(*fields)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    changed = [F.col(f) + 1 if f == "n_chars" else F.col(f) for f in fields]
+    leaves = docs.select(
+        "doc_id",
+        F.col("lang").alias("group"),
+        F.col("doc_id").alias("position"),
+        merkle_manifest.field_digest([F.col(f) for f in fields]).alias("digest"),
+        F.when(chosen, merkle_manifest.field_digest(changed)).alias("changed"),
+    )
+    placed, nodes, top, root = merkle_manifest.write_manifest(leaves, fresh_run_path(spark, "merkle-manifest"))
+    starts = placed.select(
+        F.struct("doc_id", "digest").alias("leaf_id"), "node", F.coalesce("changed", "digest").alias("digest")
+    )
+
+    def text(digest: Column) -> Column:
+        return F.lower(F.hex(digest))
+
+    expected = F.lit(root).cast("binary")
+    return merkle_manifest.prove(starts, nodes, top).select(
+        "leaf_id.doc_id",
+        text(F.col("leaf_id.digest")).alias("leaf"),
+        text(F.col("subroot")).alias("subroot"),
+        text(expected).alias("root"),
+        F.sha2(text(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
+        text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == expected).alias("verified"),
+    )
