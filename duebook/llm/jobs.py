@@ -138,7 +138,7 @@ def verify_manifest(spark: SparkSession, source: str) -> DataFrame:
     )
     placed, nodes, top, root = merkle_manifest.write_manifest(leaves, fresh_run_path(spark, "merkle-manifest"))
     starts = placed.select(
-        F.struct("doc_id", "digest").alias("leaf_id"), "node", F.coalesce("changed", "digest").alias("digest")
+        F.struct("doc_id", "digest").alias("leaf_id"), "node", F.coalesce("changed", "digest").alias("folded")
     )
 
     def text(digest: Column) -> Column:

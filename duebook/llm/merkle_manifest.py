@@ -28,29 +28,35 @@ BLOCK = 2**LEVELS
 NODES = "node string, tree string, place bigint, digest binary, siblings array<binary>, parent string, parent_digest binary"
 ALL_GROUPS = ""
 
-CLIMB = """
+# A digest carried up past a node's siblings: each stands left or right of it by the parity of the place reached.
+_PAST_SIBLINGS = """
+aggregate(
+    n.siblings,
+    named_struct('digest', c.folded, 'place', n.place),
+    (below, sibling) -> named_struct(
+        'digest', unhex(sha2(lower(CASE
+            WHEN below.place % 2 = 1 THEN concat(hex(sibling), hex(below.digest))
+            ELSE concat(hex(below.digest), hex(sibling))
+        END), 256)),
+        'place', below.place div 2),
+    below -> below.digest)
+"""
+
+# The lowest rows of the trees, one for each leaf, are met once; the recursion then needs only the few rows above them.
+CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT leaf_id, node, digest AS folded, CAST('' AS BINARY) AS proof, CAST(NULL AS BINARY) AS subroot
-    FROM {leaves}
+    SELECT c.leaf_id, n.parent AS node, {_PAST_SIBLINGS} AS folded,
+        aggregate(n.siblings, CAST('' AS BINARY), (before, sibling) -> concat(before, sibling)) AS proof,
+        CAST(NULL AS BINARY) AS subroot
+    FROM {{leaves}} c JOIN {{nodes}} n ON n.node = c.node AND n.tier = 0
     UNION ALL
-    SELECT
-        c.leaf_id,
-        n.parent,
-        aggregate(
-            n.siblings,
-            named_struct('digest', c.folded, 'place', n.place),
-            (below, sibling) -> named_struct(
-                'digest', unhex(sha2(lower(CASE
-                    WHEN below.place % 2 = 1 THEN concat(hex(sibling), hex(below.digest))
-                    ELSE concat(hex(below.digest), hex(sibling))
-                END), 256)),
-                'place', below.place div 2),
-            below -> below.digest),
+    SELECT c.leaf_id, n.parent, {_PAST_SIBLINGS},
         aggregate(n.siblings, c.proof, (before, sibling) -> concat(before, sibling)),
         CASE WHEN n.tree = '' AND c.subroot IS NULL THEN n.digest ELSE c.subroot END
-    FROM climb c JOIN {nodes} n ON n.node = c.node
+    FROM climb c JOIN {{nodes}} n ON n.node = c.node AND n.tier > 0
+    WHERE c.node <> {{top}}
 )
-SELECT leaf_id, folded, proof, subroot FROM climb WHERE node = {top} LIMIT ALL
+SELECT leaf_id, folded, proof, subroot FROM climb WHERE node = {{top}} LIMIT ALL
 """
 
 
@@ -109,7 +115,7 @@ def _build_trees(level: DataFrame, path: str, tier: int) -> tuple[DataFrame, int
     while True:
         members = F.sort_array(F.collect_list(F.struct("place", "node", "digest"))).alias("members")
         blocks = level.groupBy("tree", F.floor(F.col("place") / BLOCK).alias("block")).agg(members)
-        stored = f"{path}/{tier}"
+        stored = f"{path}/tier={tier}"
         blocks.mapInArrow(_climb_blocks(tier), NODES).write.parquet(stored)
         above = level.sparkSession.read.parquet(stored).filter(F.col("parent_digest").isNotNull())
         level = above.select(
@@ -140,16 +146,16 @@ def write_manifest(leaves: DataFrame, path: str) -> tuple[DataFrame, DataFrame,
     ranked = global_position(subroots.drop("place"), [F.col("tree").asc()], name="place", kind="bigint")
     groups = ranked.select("node", F.lit(ALL_GROUPS).alias("tree"), F.col("place") - 1, "digest").toDF("node", "tree", "place", "digest")
     root, last = _build_trees(groups, f"{path}/nodes", tier)
-    nodes = spark.read.schema(NODES).parquet(*[f"{path}/nodes/{k}" for k in range(last)])
+    nodes = spark.read.schema(f"{NODES}, tier int").parquet(f"{path}/nodes")
     found = root.collect()  # one row, or none
     return placed, nodes, f"{last}:0:{ALL_GROUPS}", bytes(found[0]["digest"]) if found else None
 
 
 def prove(leaves: DataFrame, nodes: DataFrame, top: str) -> DataFrame:
-    """Climb from every leaf (leaf_id, node, digest) to the node ``top``.
+    """Climb from every leaf (leaf_id, node, folded) to the node ``top``.
 
-    ``folded`` is the root that follows from the leaf's digest and the stored
-    siblings: it equals the real root only if the digest is the stored one.
+    A leaf brings its digest as ``folded`` and ends with the root that follows
+    from it and the stored siblings: the real root only if the leaf is unchanged.
     ``proof`` holds the siblings one after another, ``subroot`` the root of the
     leaf's group.
     """
