@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm import (
     benchmark_leaks,
+    collocations,
     html_text,
     language_score,
     merkle_manifest,
@@ -154,3 +155,8 @@ def verify_manifest(spark: SparkSession, source: str) -> DataFrame:
         text(F.col("folded")).alias("folded_root"),
         (F.col("folded") == expected).alias("verified"),
     )
+
+
+def find_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most exceed chance together."""
+    return collocations.find_collocations(table(spark, source, "documents"), fresh_run_path(spark, "collocations"))
