@@ -154,7 +154,8 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # --- Counting pairs ---------------------------------------------------------------------------
 
-PAIRS = "id bigint, a bigint, b bigint, n bigint"
+PAIRS = "id bigint, n bigint"
+PARTS = "id bigint, a bigint, b bigint"
 
 
 class Frequent:
@@ -217,42 +218,56 @@ def count_ranked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def count_pairs(run: np.ndarray, words: int, frequent: Frequent) -> tuple[np.ndarray, ...]:
-    """Count the neighbouring phrases of ``words`` words in a run of word ids: (id, first, second, count) of each pair."""
+def join_words(run: np.ndarray, words: int) -> np.ndarray:
+    """The id of the phrase of ``words`` words that starts at each place of a run; 0 where the piece ends before."""
     for _ in range(words - 1):
         run = np.where((run[:-1] != 0) & (run[1:] != 0), mix(run[:-1], run[1:]), np.uint64(0))
+    return run
+
+
+def count_pairs(run: np.ndarray, words: int, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases one word longer than ``words`` in a run of word ids whose both halves are frequent, and their counts."""
+    run = join_words(run, words)
     known = (run != 0) & frequent.contains(run)
     at = np.flatnonzero(known[:-1] & known[1:])
     a, b = run[at], run[at + 1]
     rank_a, rank_b = frequent.ranks(a), frequent.ranks(b)
     ranked = (rank_a >= 0) & (rank_b >= 0)
     left, right, counts = count_ranked(rank_a[ranked].astype(np.int64), rank_b[ranked].astype(np.int64))
-    a, b = a[~ranked], b[~ranked]
-    pairs, where, rest = np.unique(mix(a, b), return_index=True, return_counts=True)
-    first = np.concatenate([frequent.ids[left], a[where]])
-    second = np.concatenate([frequent.ids[right], b[where]])
-    return np.concatenate([mix(first[: len(left)], second[: len(left)]), pairs]), first, second, np.concatenate([counts, rest])
+    pairs, rest = np.unique(mix(a[~ranked], b[~ranked]), return_counts=True)
+    return np.concatenate([mix(frequent.ids[left], frequent.ids[right]), pairs]), np.concatenate([counts, rest])
+
+
+def find_parts(run: np.ndarray, words: int, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The frequent phrases of ``words`` words in a run of word ids, each with its two overlapping parts."""
+    parts = join_words(run, words - 1)
+    whole = join_words(parts, 2)
+    at = np.flatnonzero((whole != 0) & frequent.contains(whole))
+    found, first = np.unique(whole[at], return_index=True)
+    return found, parts[at[first]], parts[at[first] + 1]
+
 
+def _over_runs(find, words: int, shared, columns: list[str]):
+    """``find`` applied to the stored runs of ids, many at a time."""
 
-def _count(words: int, shared) -> object:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = Frequent(*shared.value)
 
-        def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
-            found = count_pairs(np.concatenate(runs), words, frequent)
-            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64, copy=False)) for x in found], ["id", "a", "b", "n"])
+        def found(runs: list[np.ndarray]) -> pa.RecordBatch:
+            arrays = find(np.concatenate(runs), words, frequent)
+            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64, copy=False)) for x in arrays], columns)
 
         runs: list[np.ndarray] = []
         for batch in batches:
             for ids in batch.column(0):
                 runs.append(np.frombuffer(ids.as_buffer(), np.uint64))  # starts with a 0, so runs can be joined
                 if sum(map(len, runs)) >= CHUNK_IDS:
-                    yield counted(runs)
+                    yield found(runs)
                     runs = []
         if runs:
-            yield counted(runs)
+            yield found(runs)
 
-    return count
+    return apply
 
 
 # --- Scores -----------------------------------------------------------------------------------
@@ -288,10 +303,14 @@ def find_collocations(docs: DataFrame, path: str, min_count: int = 100, longest:
     runs = encoded.select("ids").filter(F.col("ids").isNotNull())
     for length in range(2, longest + 1):
         shared = spark.sparkContext.broadcast(_read_frequent(phrases))
-        pairs = runs.mapInArrow(_count(length - 1, shared), PAIRS).groupBy("id", "a", "b").agg(F.sum("n").alias("n"))
-        first, second = phrases.alias("first"), phrases.alias("second")
-        found = pairs.filter(F.col("n") >= min_count).alias("pair")
-        found = found.join(first, F.col("pair.a") == F.col("first.id")).join(second, F.col("pair.b") == F.col("second.id"))
+        counts = runs.mapInArrow(_over_runs(count_pairs, length - 1, shared, ["id", "n"]), PAIRS).groupBy("id").agg(F.sum("n").alias("n"))
+        counts.filter(F.col("n") >= min_count).write.parquet(f"{path}/counts/length={length}")
+        counts = spark.read.parquet(f"{path}/counts/length={length}")
+        # Only frequent phrases are worth telling apart by their parts, so these are sought once the counts are known.
+        shared = spark.sparkContext.broadcast(_read_frequent(counts))
+        parts = runs.mapInArrow(_over_runs(find_parts, length, shared, ["id", "a", "b"]), PARTS).distinct()
+        pair, first, second = counts.join(parts, "id").alias("pair"), phrases.alias("first"), phrases.alias("second")
+        found = pair.join(first, F.col("pair.a") == F.col("first.id")).join(second, F.col("pair.b") == F.col("second.id"))
         found.select(
             "pair.id", "pair.a", "pair.b", "first.lang",
             F.concat_ws(" ", "first.phrase", "second.last").alias("phrase"),
