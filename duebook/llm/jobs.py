@@ -14,6 +14,7 @@ from duebook.llm import (
     near_duplicates,
     quality_rules,
     repeated_passages,
+    secret_scan,
     source_mix,
     subwords,
     token_counts,
@@ -160,3 +161,22 @@ def verify_manifest(spark: SparkSession, source: str) -> DataFrame:
 def find_collocations(spark: SparkSession, source: str) -> DataFrame:
     """Each language's 2,000 phrases whose words most exceed chance together."""
     return collocations.find_collocations(table(spark, source, "documents"), fresh_run_path(spark, "collocations"))
+
+
+def find_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """The credentials in every document: how many each pattern finds, and the places of all."""
+    found = secret_scan.find_secrets(table(spark, source, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != secret_scan.LEARNT)
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)],
+        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
