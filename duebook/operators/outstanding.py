@@ -29,19 +29,24 @@ def elapsed_month(settings: ReceivablesSettings, month: str = "co_month") -> Col
     return F.col(month).isNotNull() & (F.col(month) <= F.lit(month_start(settings.as_of)))
 
 
-def stay_rows(stay: DataFrame, *money_cols: str) -> DataFrame:
+def stay_rows(stay: DataFrame, *money_cols: str, cleaned: bool = False) -> DataFrame:
     """Stay ledger with stripped ``corp_id``, the decoded month and the given money columns read.
 
     A money column the extract lacks reads as 0; without ``co_month`` every month is unknown.
+    A ``cleaned`` ledger has all this already and is taken as it is.
     """
+    if cleaned:
+        return stay
     month = decode_checkout_month("co_month") if "co_month" in stay.columns else F.lit(None).cast("date")
     amounts = {m: money(m) if m in stay.columns else zero() for m in money_cols}
     return stay.withColumns({"corp_id": strip("corp_id"), "co_month": month, **amounts})
 
 
-def client_month_outstanding(stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+def client_month_outstanding(
+    stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings, cleaned: bool = False
+) -> DataFrame:
     """Outstanding of active bookings per client and elapsed checkout month, with canonical names."""
-    rows = stay_rows(stay, "outstanding").filter(active(settings) & elapsed_month(settings))
+    rows = stay_rows(stay, "outstanding", cleaned=cleaned).filter(active(settings) & elapsed_month(settings))
     summary = aggregate_with_text(
         rows, ["corp_id", "co_month"],
         {"outstanding_billed": ("sum", F.col("outstanding"))},
@@ -50,9 +55,11 @@ def client_month_outstanding(stay: DataFrame, dimension: DataFrame, settings: Re
     return with_canonical_names(summary, dimension).select("corp_id", "co_month", "outstanding_billed", "corporate_name")
 
 
-def client_ageing_outstanding(stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+def client_ageing_outstanding(
+    stay: DataFrame, dimension: DataFrame, settings: ReceivablesSettings, cleaned: bool = False
+) -> DataFrame:
     """Outstanding of active bookings per client and ageing bucket (unknown labels as N/A), with canonical names."""
-    rows = stay_rows(stay, "outstanding").filter(active(settings) & elapsed_month(settings))
+    rows = stay_rows(stay, "outstanding", cleaned=cleaned).filter(active(settings) & elapsed_month(settings))
     rows = rows.withColumn("ageing_bucket", stay_bucket("ageing", settings.stay_ageing_labels))
     summary = aggregate_with_text(
         rows, ["corp_id", "ageing_bucket"],
@@ -185,13 +192,15 @@ def split_segments(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
     )
 
 
-def account_summary(stay: DataFrame, dimension: DataFrame, balances: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+def account_summary(
+    stay: DataFrame, dimension: DataFrame, balances: DataFrame, settings: ReceivablesSettings, cleaned: bool = False
+) -> DataFrame:
     """Per client and segment: active outstanding, TDS, bookings, on-account balance and net.
 
     Rows without a segment are left out; a ledger without a category column
     puts every booking in the default segment.
     """
-    rows = stay_rows(stay, "outstanding", "tds")
+    rows = stay_rows(stay, "outstanding", "tds", cleaned=cleaned)
     if "category" not in stay.columns:
         rows = rows.withColumn("category", F.lit(settings.default_segment))
     rows = rows.filter(active(settings) & F.col("category").isNotNull())
@@ -211,10 +220,10 @@ def account_summary(stay: DataFrame, dimension: DataFrame, balances: DataFrame,
     )
 
 
-def client_kpis(stay: DataFrame, settings: ReceivablesSettings) -> DataFrame:
+def client_kpis(stay: DataFrame, settings: ReceivablesSettings, cleaned: bool = False) -> DataFrame:
     """Deep-dive headline of every client at once, over active rows; names from the ledger only."""
     measures = ("outstanding", "tds", "grand_total", "amount_received", "write_off")
-    rows = stay_rows(stay, *measures).withColumn("_active", active(settings))
+    rows = stay_rows(stay, *measures, cleaned=cleaned).withColumn("_active", active(settings))
     summary = aggregate_with_text(
         rows, ["corp_id"],
         {"active_bookings": ("count_if", F.col("_active")), **{m: ("sum", F.when(F.col("_active"), F.col(m))) for m in measures}},

@@ -8,22 +8,28 @@ is complete, and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.formatting import divide_unrounded
+from duebook.functions.money import sum_money
 from duebook.operators import audits as au
 from duebook.operators import bookings as bk
+from duebook.operators import clients as cl
 from duebook.operators import ledgers as lg
+from duebook.operators import matrices as mx
 from duebook.operators import outstanding as out
 from duebook.plans import reports as rp
 from duebook.settings import DEFAULT_SETTINGS, STAY_MONEY_COLUMNS, UNIT_DIVISORS, ReceivablesSettings
 from duebook.sources.files import read_csv_report, write_csv_report
+from duebook.sources.keyed import KeyedTable
 from duebook.sources.snapshot import SnapshotStore
 from duebook.sources.tables import ReceivablesSource
-from duebook.sources.versioned import AppendLog, VersionedTable, utc_now
+from duebook.sources.versioned import VersionedTable, utc_now
 from duebook.sources.workspace import fresh_run_path, source_key, workspace
 
 STAY_CLEAN_COLUMNS = (
@@ -143,17 +149,24 @@ def snapshot_store(
     return SnapshotStore(spark, f"{base}/{settings.as_of:%Y-%m-%d}-{source_key(repr(settings))}")
 
 
-def snapshot_tables(spark: SparkSession, source_dir: str, settings: ReceivablesSettings) -> dict[str, DataFrame]:
-    """The seven tables of a receivables snapshot, as lazy plans."""
+def snapshot_tables(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings
+) -> dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]:
+    """The seven tables of a receivables snapshot.
+
+    Each raw ledger is read and cleaned once; the summaries are made from the
+    cleaned ledgers as stored, so they always agree with them.
+    """
     src = ReceivablesSource(spark, source_dir)
+    dimension = cl.client_dimension(src.client_list())
     balances = out.on_account_balances(lg.on_account_rows(src.stay_on_account(), src.non_stay_on_account()))
     non_stay = lg.clean_non_stay_ledger(src.non_stay_ledger(), settings)
     return {
         "stay_ledger_clean": cleaned_stay_ledger(spark, source_dir, settings).select(*STAY_CLEAN_COLUMNS),
-        "client_month": rp.client_month_outstanding(spark, source_dir, settings),
-        "client_ageing": rp.client_ageing_outstanding(spark, source_dir, settings),
+        "client_month": lambda stored: out.client_month_outstanding(stored["stay_ledger_clean"], dimension, settings, cleaned=True),
+        "client_ageing": lambda stored: out.client_ageing_outstanding(stored["stay_ledger_clean"], dimension, settings, cleaned=True),
         "non_stay_ledger_clean": non_stay.select(*NON_STAY_CLEAN_COLUMNS),
-        "non_stay_ageing": rp.non_stay_ageing_outstanding(spark, source_dir, settings),
+        "non_stay_ageing": lambda stored: out.non_stay_ageing_outstanding(stored["non_stay_ledger_clean"], dimension),
         "stay_on_account": balances.filter(F.col("ledger") == "stay").select("corp_id", "on_account"),
         "non_stay_on_account": balances.filter(F.col("ledger") == "non_stay").select("corp_id", "on_account"),
     }
@@ -163,12 +176,56 @@ def refresh_receivables_snapshot(
     spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, root: str | None = None
 ) -> DataFrame:
     """Rebuild all seven snapshot tables as one new version; the manifest is written last."""
-    started = utc_now()
-    entries = snapshot_store(spark, source_dir, settings, root).publish(snapshot_tables(spark, source_dir, settings), started)
+    store = snapshot_store(spark, source_dir, settings, root)
+    entries = store.publish(snapshot_tables(spark, source_dir, settings), utc_now())
     rows = [(e["table_name"], e["row_count"], e["refreshed_at"]) for e in entries]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, refreshed_at timestamp_ntz")
 
 
+def report_pack(stored: dict[str, DataFrame], dimension: DataFrame, settings: ReceivablesSettings) -> dict[str, DataFrame]:
+    """The dashboard's client reports, from the stored tables of one snapshot."""
+    stay, non_stay = stored["stay_ledger_clean"], stored["non_stay_ledger_clean"]
+    balances = stored["stay_on_account"].withColumn("ledger", F.lit("stay")).unionByName(
+        stored["non_stay_on_account"].withColumn("ledger", F.lit("non_stay"))
+    )
+    return {
+        "account_summary": out.account_summary(stay, dimension, balances, settings, cleaned=True),
+        "client_kpis": out.client_kpis(stay, settings, cleaned=True),
+        "client_month_matrix": mx.client_month_matrix(stored["client_month"], balances, mx.matrix_months(settings)),
+        "client_ageing_matrix": mx.client_ageing_matrix(stored["client_ageing"], balances, settings),
+        "non_stay_account_summary": out.non_stay_account_summary(non_stay, dimension, balances),
+        "non_stay_ageing_matrix": mx.non_stay_ageing_matrix(stored["non_stay_ageing"], balances, settings),
+    }
+
+
+def report_pack_store(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, root: str | None = None
+) -> SnapshotStore:
+    return SnapshotStore(spark, f"{snapshot_store(spark, source_dir, settings, root).root}/report-packs")
+
+
+def publish_report_pack(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, root: str | None = None
+) -> DataFrame:
+    """Refresh the snapshot, then publish six client reports made from it; return rows and outstanding of each.
+
+    The reports read the files of the snapshot just written, not the newest
+    one, so a refresh by someone else meanwhile changes nothing.  The pack has
+    a manifest of its own: readers see the previous pack or the whole new one.
+    """
+    refreshed_at = utc_now()
+    store = snapshot_store(spark, source_dir, settings, root)
+    snapshot = store.publish(snapshot_tables(spark, source_dir, settings), refreshed_at)
+    dimension = cl.client_dimension(ReceivablesSource(spark, source_dir).client_list())
+    packs = report_pack_store(spark, source_dir, settings, root)
+    entries = packs.publish(report_pack(store.read_entries(snapshot), dimension, settings), refreshed_at)
+    totals = []
+    for name, report in packs.read_entries(entries).items():
+        amount = "outstanding" if "outstanding" in report.columns else "total"
+        totals.append(report.agg(F.count(F.lit(1)).alias("row_count"), sum_money(amount).alias("outstanding")).withColumn("report", F.lit(name)))
+    return reduce(DataFrame.unionByName, totals).select("report", "row_count", "outstanding")
+
+
 def serve_snapshot_table(
     spark: SparkSession,
     source_dir: str,
@@ -225,13 +282,10 @@ def snapshot_manifest(
 # --- Bookings table ---------------------------------------------------------------------------
 
 
-def bookings_table(spark: SparkSession, source_dir: str, output: str | None = None) -> AppendLog:
-    return AppendLog(spark, output or workspace(spark, "tables", source_key(source_dir), "bookings"))
-
-
-def merge_extract(table: AppendLog, extract: DataFrame, note: str = "") -> dict:
-    """Append one extract's distinct versions to the bookings history; the history is never rewritten."""
-    return table.append(bk.booking_versions(extract), table.time_version(), note=note)
+def bookings_table(spark: SparkSession, source_dir: str, output: str | None = None) -> KeyedTable:
+    """The one table of bookings, which extracts and the change stream both merge into."""
+    root = output or workspace(spark, "tables", source_key(source_dir), "bookings")
+    return KeyedTable(spark, root, bk.TABLE_SCHEMA, ["booking_id"], bk.combine_bookings)
 
 
 def upsert_stay_bookings(
@@ -241,25 +295,16 @@ def upsert_stay_bookings(
     output: str | None = None,
     batches: int = 1,
 ) -> DataFrame:
-    """Merge the stay extract into the persistent bookings table and return the latest version per booking.
+    """Merge the stay extract into the bookings table and return the latest version per booking.
 
     With ``batches`` > 1 the extract is merged in that many parts (split by a
-    hash of the booking id and row), each committed on its own, as when
-    extracts arrive over time; a stop between parts loses nothing, since a
-    rerun merges the same rows again.  Each merge appends only the extract's
-    versions; run ``compact_bookings`` now and then to fold them into one base.
+    hash of the row), each committed on its own, as when extracts arrive over
+    time.  A stop between parts loses nothing: a rerun merges the same rows
+    again, which changes nothing that is already there.
     """
     table = bookings_table(spark, source_dir, output)
     extract = ReceivablesSource(spark, source_dir).stay_ledger()
-    if batches <= 1:
-        merge_extract(table, extract, "upsert_stay_bookings")
-    else:
-        part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in extract.columns]), F.lit(batches))
-        for i in range(batches):
-            merge_extract(table, extract.filter(part == i), f"upsert_stay_bookings part {i + 1}/{batches}")
-    return bk.latest_bookings(table.read(bk.HISTORY_SCHEMA))
-
-
-def compact_bookings(spark: SparkSession, source_dir: str, output: str | None = None) -> None:
-    """Fold all parts of the bookings table into one base, without repeated versions."""
-    bookings_table(spark, source_dir, output).compact(bk.HISTORY_SCHEMA)
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in extract.columns]), F.lit(batches))
+    for i in range(batches):
+        table.merge(bk.booking_rows(extract.filter(part == i) if batches > 1 else extract))
+    return bk.latest_bookings(table.read())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +57,14 @@ class SnapshotStore:
         rows = manifests.filter(F.col("snapshot_id") == sid).drop("m").collect()
         return [r.asDict() for r in rows]
 
-    def publish(self, tables: Mapping[str, DataFrame], refreshed_at: dt.datetime) -> list[dict]:
-        """Write all tables into a new snapshot, then its manifest; returns the manifest rows."""
+    def publish(
+        self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], refreshed_at: dt.datetime
+    ) -> list[dict]:
+        """Write all tables into a new snapshot, then its manifest; returns the manifest rows.
+
+        A table given as a function is made from the snapshot's other tables,
+        as stored, once those are written.
+        """
         sid = f"{refreshed_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
         def write(item: tuple[str, DataFrame]) -> dict:
@@ -67,10 +73,13 @@ class SnapshotStore:
             count = write_counted(df, path)
             return {"snapshot_id": sid, "table_name": name, "path": path, "row_count": count, "refreshed_at": refreshed_at}
 
-        # The tables are independent: submit their jobs together so the
+        # Tables of one round are independent: submit their jobs together so the
         # scheduler can overlap them.  Any failure aborts before the manifest.
+        given = {name: df for name, df in tables.items() if not callable(df)}
         with ThreadPoolExecutor(max_workers=max(1, min(self.parallelism, len(tables)))) as pool:
-            entries = list(pool.map(write, tables.items()))
+            entries = list(pool.map(write, given.items()))
+            stored = self.read_entries(entries)
+            entries += pool.map(write, [(name, make(stored)) for name, make in tables.items() if callable(make)])
         (
             self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
             .coalesce(1)
@@ -80,6 +89,10 @@ class SnapshotStore:
         )
         return entries
 
+    def read_entries(self, entries: list[dict]) -> dict[str, DataFrame]:
+        """The tables that manifest rows name; they stay the same whatever is published later."""
+        return {e["table_name"]: self.spark.read.parquet(e["path"]) for e in entries}
+
     def read(self, table_name: str) -> DataFrame | None:
         for entry in self.latest_manifest():
             if entry["table_name"] == table_name:

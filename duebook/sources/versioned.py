@@ -75,10 +75,6 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(head["path"])
 
-    def has_version(self, version: int) -> bool:
-        commits = self.commits()
-        return commits is not None and commits.filter(F.col("version") == version).limit(1).count() > 0
-
     def write(self, df: DataFrame, version: int, note: str = "", partition_by: tuple[str, ...] = ()) -> dict:
         """Write ``df`` as ``version`` into a new folder, then commit it."""
         path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
@@ -101,52 +97,3 @@ class VersionedTable:
         """
         now = utc_now()
         return int((now - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
-
-    def next_version(self) -> int:
-        head = self.latest()
-        return 0 if head is None else int(head["version"]) + 1
-
-
-class AppendLog(VersionedTable):
-    """A table kept as committed parts: each batch is appended, nothing is rewritten.
-
-    For tables whose merge is a set union (row versions, for example): the
-    current content is every committed part since the newest compacted base,
-    and readers remove repeats.  A batch therefore costs only its own rows, and
-    ``compact`` occasionally folds the parts into one new base.
-    """
-
-    _BASE = "base"
-
-    def parts(self) -> list[dict]:
-        commits = self.commits()
-        if commits is None:
-            return []
-        rows = [r.asDict() for r in commits.select("version", "path", "rows", "committed_at", "note").collect()]
-        bases = [r for r in rows if r["note"] == self._BASE]
-        if bases:
-            base = max(bases, key=lambda r: (r["version"], r["committed_at"]))
-            rows = [base] + [r for r in rows if r["note"] != self._BASE and r["version"] > base["version"]]
-        return sorted(rows, key=lambda r: (r["version"], r["committed_at"]))
-
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        parts = self.parts()
-        if not parts:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*[p["path"] for p in parts])
-
-    def append(self, df: DataFrame, version: int, note: str = "") -> dict:
-        if note == self._BASE:
-            raise ValueError("the base note is reserved for compaction")
-        return self.write(df, version, note=note)
-
-    def compact(self, schema: str | None = None) -> dict | None:
-        """Fold all current parts, repeats removed, into a new base; older parts stay on disk unread."""
-        parts = self.parts()
-        if len(parts) <= 1:
-            return None
-        merged = self.read(schema).distinct()
-        return self.write(merged, max(p["version"] for p in parts), note=self._BASE)

@@ -13,7 +13,7 @@ _ROOT_NAME = "duebook"
 # Layout and encoding version of everything kept between runs (tables, stream
 # checkpoints, row fingerprints).  Changing how stored state is encoded must
 # change this, so new runs never merge into state written the old way.
-STATE_FORMAT = "state-5"
+STATE_FORMAT = "state-6"
 
 
 def _context(spark: SparkSession):

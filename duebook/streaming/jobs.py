@@ -1,10 +1,11 @@
 """Streaming receivables jobs: monthly receipts, running on-account balances and the bookings table.
 
 Each job reads the extracts as file streams, keeps its progress in a
-checkpoint under the shared checkpoint folder, and appends every micro-batch
-to an append-only table exactly once (a committed part per batch, never a
-rewrite).  Stopping and restarting a job resumes from the saved progress;
-replayed batches are recognised and skipped.
+checkpoint under the shared checkpoint folder, and merges every micro-batch
+into a table with one row per key.  The stream itself keeps no state: a batch
+brings partial sums or new versions, and the table combines them with what it
+holds.  A batch that is replayed after a stop is recognised by its number, or
+changes nothing.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from duebook.functions.money import sum_money, zero
 from duebook.functions.text import strip
 from duebook.operators import bookings as bk
+from duebook.plans.jobs import bookings_table
 from duebook.settings import DEFAULT_SETTINGS, ReceivablesSettings
+from duebook.sources.keyed import KeyedTable
 from duebook.sources.tables import ReceivablesSource
-from duebook.sources.versioned import AppendLog
 from duebook.sources.workspace import source_key, workspace
-from duebook.streaming.sinks import BATCH_COLUMN, append_batches, append_updates, latest_per_key
 
 MONTHLY_SCHEMA = "ledger string, corp_id string, month date, amount decimal(18,2), receipts bigint"
 BALANCE_SCHEMA = "ledger string, corp_id string, on_account decimal(18,2)"
@@ -27,31 +28,22 @@ MONTHLY_KEYS = ("ledger", "corp_id", "month")
 BALANCE_KEYS = ("ledger", "corp_id")
 
 
-def _current(spark: SparkSession, table: AppendLog, schema: str, keys: tuple[str, ...]) -> DataFrame:
-    """The table's current rows: each key's latest update."""
-    parts = table.read(f"{schema}, {BATCH_COLUMN} long")
-    if parts is None:
-        return spark.createDataFrame([], schema)
-    return latest_per_key(parts, keys)
+def _add_up(keys: tuple[str, ...], *sums: str):
+    """Combine partial sums of the same key."""
 
+    def combine(rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums])
 
-def _compact(spark: SparkSession, source_dir: str, job: str, root: str | None, schema: str, keys: tuple[str, ...]) -> None:
-    table = AppendLog(spark, _locations(spark, source_dir, job, root)[1])
-    parts = table.parts()
-    if parts:
-        upto = max(p["version"] for p in parts)
-        latest = latest_per_key(table.read(f"{schema}, {BATCH_COLUMN} long"), keys)
-        table.write(latest.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")), upto, note="base")
+    return combine
 
 
-def compact_receipts_monthly(spark: SparkSession, source_dir: str, root: str | None = None) -> None:
-    """Fold the monthly receipts table's updates into one base; run it while the stream is stopped."""
-    _compact(spark, source_dir, "receipts_monthly", root, MONTHLY_SCHEMA, MONTHLY_KEYS)
+def receipts_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, MONTHLY_SCHEMA, MONTHLY_KEYS, _add_up(MONTHLY_KEYS, "amount", "receipts"))
 
 
-def compact_on_account_balances(spark: SparkSession, source_dir: str, root: str | None = None) -> None:
-    """Fold the on-account balance table's updates into one base; run it while the stream is stopped."""
-    _compact(spark, source_dir, "on_account_balances", root, BALANCE_SCHEMA, BALANCE_KEYS)
+def balances_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, BALANCE_SCHEMA, BALANCE_KEYS, _add_up(BALANCE_KEYS, "on_account"))
 
 
 def _stream(spark: SparkSession, source: ReceivablesSource, name: str, files_per_batch: int | None) -> DataFrame:
@@ -73,19 +65,22 @@ def _run(query_builder, checkpoint: str, timeout_s: float | None) -> None:
         raise query.exception()
 
 
-def receipts_monthly_updates(stay_receipts: DataFrame, non_stay_receipts: DataFrame) -> DataFrame:
-    """Running per-ledger, per-client, per-month receipt totals (NULL ids left out; NULL amounts count 0).
-
-    No watermark: every receipt counts however late it is entered, so the
-    state holds one small row per client and month.
-    """
-    rows = stay_receipts.select(
+def receipt_rows(stay_receipts: DataFrame, non_stay_receipts: DataFrame) -> DataFrame:
+    """Receipts of both logs side by side."""
+    return stay_receipts.select(
         F.lit("stay").alias("ledger"), "corporate_id", F.col("date").alias("receipt_date"), "amount"
     ).unionByName(
         non_stay_receipts.select(F.lit("non_stay").alias("ledger"), "corporate_id", "receipt_date", "amount")
     )
+
+
+def monthly_totals(receipts: DataFrame) -> DataFrame:
+    """Receipt totals per ledger, client and month of the receipt date (NULL ids left out; NULL amounts count 0).
+
+    A receipt counts in its own month however late it is entered.
+    """
     return (
-        rows.filter(F.col("corporate_id").isNotNull())
+        receipts.filter(F.col("corporate_id").isNotNull())
         .groupBy("ledger", strip("corporate_id").alias("corp_id"), F.trunc("receipt_date", "month").alias("month"))
         .agg(
             sum_money(F.coalesce(F.col("amount"), zero())).alias("amount"),
@@ -105,22 +100,27 @@ def stream_receipts_monthly(
     """Bring the monthly receipts table up to date with every receipt available, and return it."""
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "receipts_monthly", root)
-    table = AppendLog(spark, table_path)
-    updates = receipts_monthly_updates(
+    table = receipts_table(spark, table_path)
+    receipts = receipt_rows(
         _stream(spark, src, "stay_receipts", files_per_batch), _stream(spark, src, "non_stay_receipts", files_per_batch)
     )
-    _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
-    return _current(spark, table, MONTHLY_SCHEMA, MONTHLY_KEYS)
+    merge = lambda batch, number: table.merge(monthly_totals(batch), number)
+    _run(receipts.writeStream.foreachBatch(merge), checkpoint, timeout_s)
+    return table.read()
 
 
-def on_account_updates(stay_on_account: DataFrame, non_stay_on_account: DataFrame) -> DataFrame:
-    """Running on-account balance per ledger and stripped client id over non-NULL amounts."""
-    rows = stay_on_account.select(
+def payment_rows(stay_on_account: DataFrame, non_stay_on_account: DataFrame) -> DataFrame:
+    """Unallocated payments of both ledgers side by side, client ids stripped."""
+    return stay_on_account.select(
         F.lit("stay").alias("ledger"), strip("client_id").alias("corp_id"), F.col("amount_received").alias("amount")
     ).unionByName(
         non_stay_on_account.select(F.lit("non_stay").alias("ledger"), strip("corporate_id").alias("corp_id"), "amount")
     )
-    return rows.filter(F.col("amount").isNotNull()).groupBy("ledger", "corp_id").agg(sum_money("amount").alias("on_account"))
+
+
+def balance_sums(payments: DataFrame) -> DataFrame:
+    """Sums per ledger and client over the amounts that are known."""
+    return payments.filter(F.col("amount").isNotNull()).groupBy("ledger", "corp_id").agg(sum_money("amount").alias("on_account"))
 
 
 def stream_on_account_balances(
@@ -134,12 +134,13 @@ def stream_on_account_balances(
     """Bring the running on-account balances up to date with every payment available, and return them."""
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "on_account_balances", root)
-    table = AppendLog(spark, table_path)
-    updates = on_account_updates(
+    table = balances_table(spark, table_path)
+    payments = payment_rows(
         _stream(spark, src, "stay_on_account", files_per_batch), _stream(spark, src, "non_stay_on_account", files_per_batch)
     )
-    _run(updates.writeStream.outputMode("update").foreachBatch(append_updates(table)), checkpoint, timeout_s)
-    return _current(spark, table, BALANCE_SCHEMA, BALANCE_KEYS)
+    merge = lambda batch, number: table.merge(balance_sums(batch), number)
+    _run(payments.writeStream.foreachBatch(merge), checkpoint, timeout_s)
+    return table.read()
 
 
 def stream_ledger_upsert(
@@ -150,19 +151,16 @@ def stream_ledger_upsert(
     files_per_batch: int | None = None,
     timeout_s: float | None = None,
 ) -> DataFrame:
-    """Apply the stay extract as a change stream to the bookings table; return the latest version per booking.
+    """Merge the stay extract into the bookings table as a change stream; return the latest version per booking.
 
-    Each micro-batch's distinct versions are appended to the bookings history
-    (the history is never rewritten), so a version arriving after a newer one
-    never replaces it and replaying rows changes nothing.
+    This is the table that whole extracts are merged into as well.  A version
+    that arrives after a newer one never replaces it, and replaying rows
+    changes nothing.
     """
     src = ReceivablesSource(spark, source_dir)
     checkpoint, table_path = _locations(spark, source_dir, "bookings", root)
-    table = AppendLog(spark, table_path)
+    table = bookings_table(spark, source_dir, table_path if root else None)
     stream = _stream(spark, src, "stay_ledger", files_per_batch)
-    sink = append_batches(table, bk.booking_versions)
-    _run(stream.writeStream.foreachBatch(sink), checkpoint, timeout_s)
-    history = table.read(bk.HISTORY_SCHEMA)
-    if history is None:
-        history = spark.createDataFrame([], bk.HISTORY_SCHEMA)
-    return bk.latest_bookings(history)
+    merge = lambda batch, number: table.merge(bk.booking_rows(batch))
+    _run(stream.writeStream.foreachBatch(merge), checkpoint, timeout_s)
+    return bk.latest_bookings(table.read())

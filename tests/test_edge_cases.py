@@ -58,7 +58,7 @@ def test_non_stay_filter_by_product_and_client(spark, data_dir):
 
     source = f"{data_dir}/sf0.001"
     everything = reports.non_stay_ageing_outstanding(spark, source)
-    assert reports.filter_non_stay_ageing(spark, source).count() == everything.count()
+    assert reports.filter_non_stay_ageing(spark, source, products=()).count() == everything.count()
     some = everything.filter("corp_id IS NOT NULL").select("corp_id").first().corp_id
     got = reports.filter_non_stay_ageing(spark, source, products=("Flight", "Cab"), clients=(some,)).collect()
     want = everything.filter(f"sub_category IN ('Flight', 'Cab') AND corp_id = '{some}'").collect()
