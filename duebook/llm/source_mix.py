@@ -1,6 +1,6 @@
 """Mixing sources to target weights.
 
-The words of each source, taken in order of document id, are packed into
+The words of each source, taken in order of a hash of the documents, are packed into
 blocks of fixed length.  Output shards are filled with slots; how many slots of
 a shard go to which source is drawn from a multinomial distribution.  A
 source's slots run through a pseudorandom permutation of its blocks again and
@@ -180,22 +180,18 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     A document used n times gives n rows; in a copy that the mix uses in part,
     the text is that part's words, joined by spaces.  ``n_chars``, if there, is set anew.
     """
-    columns = docs.columns
-    copies = F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: p["uses"])).cast("int")))
-    joined = (
-        _keyed(docs.withColumn("mix_key", F.xxhash64("doc_id", "source", "text")))
-        .join(mix.filter("taken > 0").select("doc_id", "mix_key", "mix_rank", "pieces"), ["doc_id", "mix_key", "mix_rank"])
-        .withColumn("copy", copies)
-    )
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    keyed = _keyed(docs.select(F.struct("*").alias("document"), "doc_id", _key()))
+    chosen = mix.filter("taken > 0").select(F.col("doc_id").alias("mixed_id"), "mix_key", "mix_rank", "pieces")
+    joined = keyed.join(chosen, ["mix_key", "mix_rank"]).filter(F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    copies = F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: p["uses"])).cast("int"))
+    joined = joined.select("document", "pieces", F.explode(copies).alias("copy"))
+    text = F.col("document").getField("text")
     parts = F.transform(
         F.filter("pieces", lambda p: p["uses"] >= F.col("copy")),
         lambda p: F.array_join(F.slice(F.col("words"), (p["first"] + 1).cast("int"), (p["end"] - p["first"]).cast("int")), " "),
     )
     whole = F.forall("pieces", lambda p: p["uses"] >= F.col("copy"))
-    cut = joined.withColumn("words", F.when(~whole, words)).withColumn(
-        "text", F.when(F.col("words").isNull(), F.col("text")).otherwise(F.array_join(parts, " "))
-    )
-    if "n_chars" in columns:
-        cut = cut.withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(*columns)
+    cut = joined.withColumn("words", F.when(~whole, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
+    cut = cut.withColumn("text", F.when(F.col("words").isNull(), text).otherwise(F.array_join(parts, " ")))
+    anew = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[anew.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])

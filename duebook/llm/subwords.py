@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 # A lone space between two other characters always starts a new pre-token of a byte-level
 # vocabulary, so text can be cut there.  Texts with other white space beside a space are not cut.
 _UNSURE = re.compile(r"\s \S|\S \s|\s\s |^ | $|[\x1c-\x1f\x85]")
-_CACHED = 400_000
+_CACHED = 250_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -28,7 +28,7 @@ class SubwordEncoder:
     """Encodes texts with a byte-level BPE vocabulary, remembering the ids of text between spaces.
 
     The result is that of encoding the whole text at once.  The memory is
-    emptied when it holds 400,000 entries, which bounds its size.
+    emptied when it holds 250,000 entries, which bounds its size.
     """
 
     def __init__(self, vocabulary: str):
