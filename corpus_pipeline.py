@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.fingerprint import null_masks
 from duebook.llm import benchmark_leaks, jobs, near_duplicates, quality_rules, source_mix
 from duebook.sources.workspace import fresh_run_path
 
@@ -23,10 +24,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicates(docs)
-    firsts = classes.filter("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of each near-duplicate class, the document with the smallest id, or any if none has an id.
+
+    Rows are told apart by a hash of all their columns, so texts without an id,
+    or different texts under one id, are judged like all others.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    row = F.shiftrightunsigned(F.xxhash64(*null_masks(columns), *columns), 1)
+    classes = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    ids = docs.select(row.alias("row"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = classes.distinct().join(ids.distinct(), "row").groupBy("class_id").agg(first.alias("first")).select("first.row")
+    found = docs.select(F.struct("*").alias("document"), row.alias("row")).join(kept, "row", "left_semi")
+    return found.dropDuplicates(["row"]).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
