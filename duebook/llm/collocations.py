@@ -30,8 +30,9 @@ UNKNOWN_LANGUAGE = "und"
 ENDS_PIECE = b".,;:!?\n\x0b\x0c\r"
 SEPARATES_WORDS = b" \t"
 
-CHUNK_BYTES = 2**22  # text encoded at once
-CHUNK_IDS = 2**21  # ids counted at once
+CHUNK_BYTES = 2**21  # text encoded at once
+CHUNK_IDS = 2**20  # ids counted at once
+SLICE_WORDS = 2**22  # words whose pairs are added up in one group
 TILE_BITS = 10
 RANKED = 2**13
 SLOT_BITS = 16
@@ -154,8 +155,45 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 # --- Counting pairs ---------------------------------------------------------------------------
 
-PAIRS = "id bigint, n bigint"
-PARTS = "id bigint, a bigint, b bigint"
+# Pairs of one slice of ids, sorted and compressed; and what is left of them when all tasks' counts are added.
+PACKED = "slice int, n int, columns array<binary>"
+PAIRS = "id bigint, a bigint, b bigint, n bigint"
+COARSE_BITS = 24
+
+
+def _pack(slice_bits: int, ids: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``PACKED``.  Sorted ids share their upper bytes, so each byte of the numbers is compressed by itself."""
+    order = np.argsort(ids)
+    columns = [x[order].astype(np.uint64, copy=False) for x in (ids, *others)]
+    slices = (columns[0] >> np.uint64(64 - slice_bits)).astype(np.int64)
+    bounds = np.searchsorted(slices, np.arange(2**slice_bits + 1))
+    rows = []
+    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        if high > low:
+            parts = [np.ascontiguousarray(x[low:high].view(np.uint8).reshape(-1, 8).T) for x in columns]
+            rows.append({"slice": number, "n": high - low, "columns": [pa.compress(x, "zstd", asbytes=True) for x in parts]})
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("slice", pa.int32()), ("n", pa.int32()), ("columns", pa.list_(pa.binary()))]))
+
+
+def _add_up(min_count: int):
+    """Add the counts of equal ids in one slice, and keep those that reach ``min_count``."""
+
+    def add(packed: pa.Table) -> pa.Table:
+        parts = []
+        for row in packed.to_pylist():
+            found = [pa.decompress(x, row["n"] * 8, "zstd", asbytes=True) for x in row["columns"]]
+            parts.append([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(-1) for x in found])
+        ids, *others, counts = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        sums = np.add.reduceat(counts[order], first)
+        enough = sums >= min_count
+        kept = first[enough]
+        a, b = (x[order][kept] for x in others) if others else (ids[kept], ids[kept])
+        return pa.table({name: x.view(np.int64) for name, x in zip(("id", "a", "b", "n"), (ids[kept], a, b, sums[enough]))})
+
+    return add
 
 
 class Frequent:
@@ -225,49 +263,53 @@ def join_words(run: np.ndarray, words: int) -> np.ndarray:
     return run
 
 
-def count_pairs(run: np.ndarray, words: int, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    """The phrases one word longer than ``words`` in a run of word ids whose both halves are frequent, and their counts."""
+def count_pairs(run: np.ndarray, words: int, frequent: Frequent, wanted: Frequent | None = None) -> tuple[np.ndarray, ...]:
+    """The phrases one word longer than ``words`` in a run of word ids whose halves are frequent: id, both halves, count.
+
+    With ``wanted``, only phrases that it contains.
+    """
     run = join_words(run, words)
     known = (run != 0) & frequent.contains(run)
     at = np.flatnonzero(known[:-1] & known[1:])
+    if wanted is not None:
+        at = at[wanted.contains(mix(run[at], run[at + 1]))]
     a, b = run[at], run[at + 1]
     rank_a, rank_b = frequent.ranks(a), frequent.ranks(b)
     ranked = (rank_a >= 0) & (rank_b >= 0)
     left, right, counts = count_ranked(rank_a[ranked].astype(np.int64), rank_b[ranked].astype(np.int64))
-    pairs, rest = np.unique(mix(a[~ranked], b[~ranked]), return_counts=True)
-    return np.concatenate([mix(frequent.ids[left], frequent.ids[right]), pairs]), np.concatenate([counts, rest])
-
-
-def find_parts(run: np.ndarray, words: int, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The frequent phrases of ``words`` words in a run of word ids, each with its two overlapping parts."""
-    parts = join_words(run, words - 1)
-    whole = join_words(parts, 2)
-    at = np.flatnonzero((whole != 0) & frequent.contains(whole))
-    found, first = np.unique(whole[at], return_index=True)
-    return found, parts[at[first]], parts[at[first] + 1]
+    a, b = a[~ranked], b[~ranked]
+    pairs, where, rest = np.unique(mix(a, b), return_index=True, return_counts=True)
+    first, second = frequent.ids[left], frequent.ids[right]
+    return (
+        np.concatenate([mix(first, second), pairs]), np.concatenate([first, a[where]]), np.concatenate([second, b[where]]),
+        np.concatenate([counts, rest]),
+    )
 
 
-def _over_runs(find, words: int, shared, columns: list[str]):
-    """``find`` applied to the stored runs of ids, many at a time."""
+def _count(words: int, slice_bits: int, shared, wanted=None):
+    """Count pairs in many runs at a time: all of them by the upper 40 bits of their ids, or the ``wanted`` ones in full."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = Frequent(*shared.value)
+        chosen = None if wanted is None else Frequent(*wanted.value)
 
-        def found(runs: list[np.ndarray]) -> pa.RecordBatch:
-            arrays = find(np.concatenate(runs), words, frequent)
-            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64, copy=False)) for x in arrays], columns)
+        def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
+            ids, a, b, n = count_pairs(np.concatenate(runs), words, frequent, chosen)
+            if chosen is not None:
+                return _pack(slice_bits, ids, a, b, n)
+            return _pack(slice_bits, ids >> np.uint64(COARSE_BITS) << np.uint64(COARSE_BITS), n)
 
         runs: list[np.ndarray] = []
         for batch in batches:
             for ids in batch.column(0):
                 runs.append(np.frombuffer(ids.as_buffer(), np.uint64))  # starts with a 0, so runs can be joined
                 if sum(map(len, runs)) >= CHUNK_IDS:
-                    yield found(runs)
+                    yield counted(runs)
                     runs = []
         if runs:
-            yield found(runs)
+            yield counted(runs)
 
-    return apply
+    return count
 
 
 # --- Scores -----------------------------------------------------------------------------------
@@ -301,15 +343,22 @@ def find_collocations(docs: DataFrame, path: str, min_count: int = 100, longest:
         none.alias("first_counts"), none.alias("rest_counts"),
     )
     runs = encoded.select("ids").filter(F.col("ids").isNotNull())
+    # Counts are added slice by slice; with more words there are more slices, not larger ones.
+    n_words = totals.agg(F.sum("n")).first()[0] or 0
+    slice_bits = min(max((n_words // SLICE_WORDS).bit_length(), 6), 16)
     for length in range(2, longest + 1):
         shared = spark.sparkContext.broadcast(_read_frequent(phrases))
-        counts = runs.mapInArrow(_over_runs(count_pairs, length - 1, shared, ["id", "n"]), PAIRS).groupBy("id").agg(F.sum("n").alias("n"))
-        counts.filter(F.col("n") >= min_count).write.parquet(f"{path}/counts/length={length}")
-        counts = spark.read.parquet(f"{path}/counts/length={length}")
-        # Only frequent phrases are worth telling apart by their parts, so these are sought once the counts are known.
-        shared = spark.sparkContext.broadcast(_read_frequent(counts))
-        parts = runs.mapInArrow(_over_runs(find_parts, length, shared, ["id", "a", "b"]), PARTS).distinct()
-        pair, first, second = counts.join(parts, "id").alias("pair"), phrases.alias("first"), phrases.alias("second")
+
+        def count(wanted=None) -> DataFrame:
+            packed = runs.mapInArrow(_count(length - 1, slice_bits, shared, wanted), PACKED)
+            return packed.groupBy("slice").applyInArrow(_add_up(min_count), PAIRS)
+
+        # Nearly all pairs are rare.  A short form of their ids is enough to find that out; the few others are counted in full.
+        candidates = count().select("id", "n")
+        candidates.write.parquet(f"{path}/candidates/length={length}")
+        candidates = spark.read.parquet(f"{path}/candidates/length={length}").select("id", "n")
+        pair = count(spark.sparkContext.broadcast(_read_frequent(candidates))).alias("pair")
+        first, second = phrases.alias("first"), phrases.alias("second")
         found = pair.join(first, F.col("pair.a") == F.col("first.id")).join(second, F.col("pair.b") == F.col("second.id"))
         found.select(
             "pair.id", "pair.a", "pair.b", "first.lang",
