@@ -22,6 +22,7 @@ from duebook.operators import bookings as bk
 from duebook.operators import clients as cl
 from duebook.operators import ledgers as lg
 from duebook.operators import matrices as mx
+from duebook.operators import month_sketches as sk
 from duebook.operators import outstanding as out
 from duebook.plans import reports as rp
 from duebook.settings import DEFAULT_SETTINGS, STAY_MONEY_COLUMNS, UNIT_DIVISORS, ReceivablesSettings
@@ -279,6 +280,15 @@ def snapshot_manifest(
     )
 
 
+def month_range_profile(
+    spark: SparkSession, source_dir: str, settings: ReceivablesSettings = DEFAULT_SETTINGS, output: str | None = None
+) -> DataFrame:
+    """Total, clients and typical balance for any range of checkout months, from stored monthly summaries."""
+    summaries = sk.month_summaries(rp.client_month_outstanding(spark, source_dir, settings))
+    table = _table(spark, source_dir, "month_summaries", output)
+    return sk.range_profiles(_publish(table, summaries, "month_range_profile"))
+
+
 # --- Bookings table ---------------------------------------------------------------------------
 
 
