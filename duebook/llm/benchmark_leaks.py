@@ -102,7 +102,7 @@ def _scan(items: list[tuple[str | None, str | None]], window: int):
     return scan
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_item_chars: int = 50_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_item_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with a column ``leaks``: word count, hit words, item ids, and the runs of hit words.
 
     A window is ``window`` consecutive words of an item; an item of fewer
