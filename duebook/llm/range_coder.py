@@ -18,7 +18,7 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 4096
-LANES = 384  # each lane's frequencies take up to 200 KB
+LANES = 640  # each lane's frequencies take up to 200 KB
 _STEP = 32  # what one occurrence adds to an id's frequency; every id starts with 1
 _SLOTS = 1024
 _TRUST = 8  # levels of trust in a remembered id
