@@ -8,15 +8,16 @@ a few groups by frequency, in which each id has its share of all counted ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 WINDOW = 32
-CONTEXT = 8  # ids at the start of a later window that only give context
+CONTEXT = 4  # ids at the start of a later window that only give context
 _SINGLE, _SHARED = 48, 16
 _ROWS = 2048  # embedding rows; rarer ids share the last half
 _WIDTH = 24
+_BUILT = 1024  # windows laid out at a time, whatever the length of a text
 
 
 class AttentionModel:
@@ -49,89 +50,100 @@ class AttentionModel:
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
     def _forward(self, rows: np.ndarray) -> tuple:
-        """Log-probabilities of the next group after each place of windows of embedding rows."""
+        """What is computed for windows of embedding rows, last the chances of the next group after each place and their logs."""
         w = self.weights
-        x = w["embed"][rows] + w["place"][: rows.shape[1]]
+        x = w["embed"][rows] + w["place"]
         q, k, v = np.split(x @ w["qkv"], 3, axis=-1)
-        a = q @ k.transpose(0, 2, 1) * np.float32(_WIDTH**-0.5) + self.mask[: rows.shape[1], : rows.shape[1]]
+        a = q @ k.transpose(0, 2, 1) * np.float32(_WIDTH**-0.5) + self.mask
         a -= a.max(axis=-1, keepdims=True)
         np.exp(a, out=a)
         a /= a.sum(axis=-1, keepdims=True)
         seen = a @ v
-        y = x @ w["out"] + seen @ w["mix"] + w["bias"]
-        y -= y.max(axis=-1, keepdims=True)
-        y -= np.log(np.exp(y).sum(axis=-1, keepdims=True))
-        return x, q, k, v, a, seen, y
-
-    def _gradients(self, rows: np.ndarray, groups: np.ndarray, used: np.ndarray) -> tuple[dict, float]:
+        logs = x @ w["out"] + seen @ w["mix"] + w["bias"]
+        logs -= logs.max(axis=-1, keepdims=True)
+        chances = np.exp(logs)
+        total = chances.sum(axis=-1, keepdims=True)
+        chances /= total
+        logs -= np.log(total)
+        return x, q, k, v, a, seen, chances, logs
+
+    def _gradients(self, rows: np.ndarray, groups: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
+        """Slopes of the mean loss over the used places of windows."""
         w = self.weights
-        x, q, k, v, a, seen, y = self._forward(rows)
-        loss = -np.take_along_axis(y, groups[..., None], -1)[..., 0][used].mean()
-        dy = np.exp(y)
-        np.put_along_axis(dy, groups[..., None], np.take_along_axis(dy, groups[..., None], -1) - 1, -1)
-        dy *= used[..., None] / np.float32(used.sum())
+        x, q, k, v, a, seen, dy, _ = self._forward(rows)
         flat = dy.reshape(-1, dy.shape[-1])
+        flat[np.arange(len(flat)), groups.ravel()] -= 1
+        dy *= used[..., None] / np.float32(used.sum())
         dseen = dy @ w["mix"].T
         da = dseen @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) * np.float32(_WIDTH**-0.5)
+        ds = a * (da - (dseen * seen).sum(axis=-1, keepdims=True)) * np.float32(_WIDTH**-0.5)
         dqkv = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dseen], axis=-1)
         dx = dy @ w["out"].T + dqkv @ w["qkv"].T
-        dembed = np.zeros_like(w["embed"])
-        np.add.at(dembed, rows, dx)
-        dplace = np.zeros_like(w["place"])
-        dplace[: rows.shape[1]] = dx.sum(axis=0)
+        cells = rows.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)
         return {
-            "embed": dembed,
-            "place": dplace,
+            "embed": np.bincount(cells.ravel(), weights=dx.ravel(), minlength=_ROWS * _WIDTH).reshape(_ROWS, _WIDTH).astype(np.float32),
+            "place": dx.sum(axis=0),
             "qkv": x.reshape(-1, _WIDTH).T @ dqkv.reshape(-1, 3 * _WIDTH),
             "out": x.reshape(-1, _WIDTH).T @ flat,
             "mix": seen.reshape(-1, _WIDTH).T @ flat,
             "bias": flat.sum(axis=0),
-        }, float(loss)
+        }
 
-    def windows(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Overlapping windows of texts: embedding rows read, ids to predict, which of those count, and whose they are.
+    def windows(self, texts: Sequence[np.ndarray], batch: int, order: np.random.Generator | None = None) -> Iterator[tuple]:
+        """Overlapping windows of texts, ``batch`` at a time: embedding rows read, ids to predict, which of those count, and whose they are.
 
         Each id counts in one window.  Every window but a text's first starts with ids that only give context.
+        Windows come in the order of the texts, or shuffled by ``order``.
         """
         starts = [np.arange(0, max(len(t) - CONTEXT, 1), WINDOW - CONTEXT) for t in texts]
-        owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
+        owners = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
+        firsts = np.concatenate(starts)
+        if order is not None:
+            shuffled = order.permutation(len(firsts))
+            owners, firsts = owners[shuffled], firsts[shuffled]
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         offsets = np.cumsum(lengths) - lengths
-        first = np.concatenate(starts)[:, None]
-        place = first + np.arange(WINDOW)
-        used = (place < lengths[owner][:, None]) & ((first == 0) | (np.arange(WINDOW) >= CONTEXT))
-        stream = np.concatenate([*texts, np.zeros(1, dtype=np.int64)]).astype(np.int64)
-        at = np.minimum(offsets[owner][:, None] + place, len(stream) - 1)
-        ids = stream[at]
-        rows = np.where(place == 0, self.start_row, self.row[stream[at - 1]])
-        return rows, ids, used, owner
-
-    def train(self, texts: Sequence[np.ndarray], steps: int = 400, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam steps over the windows of texts (arrays of ids, none empty), in random order."""
-        if not texts:
-            return
-        rows, ids, used, _ = self.windows(texts)
-        rng = np.random.default_rng(1)
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            some = rng.integers(0, len(rows), batch)
-            slopes, _ = self._gradients(rows[some], self.group[ids[some]], used[some])
-            pace = np.float32(rate * min(1.0, step / 20) * (1 - step / (steps + 1)))
-            for name, slope in slopes.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope**2 - square[name])
-                scale = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
-                self.weights[name] -= (pace * mean[name] / (1 - 0.9**step) / scale).astype(np.float32)
+        stream = np.concatenate(texts)
+        for built in range(0, len(firsts), _BUILT):
+            owner, first = owners[built : built + _BUILT], firsts[built : built + _BUILT, None]
+            place = first + np.arange(WINDOW)
+            used = (place < lengths[owner][:, None]) & ((first == 0) | (np.arange(WINDOW) >= CONTEXT))
+            at = np.minimum(offsets[owner][:, None] + place, len(stream) - 1)
+            ids = stream[at]
+            rows = np.where(place == 0, self.start_row, self.row[stream[at - 1]])
+            for k in range(0, len(owner), batch):
+                part = slice(k, k + batch)
+                yield rows[part], ids[part], used[part], owner[part]
 
     def score(self, texts: Sequence[np.ndarray], batch: int = 32) -> np.ndarray:
         """The natural log-probability of each text (an array of ids, not empty)."""
-        rows, ids, used, owner = self.windows(texts)
         total = np.zeros(len(texts))
-        for at in range(0, len(rows), batch):
-            part = slice(at, at + batch)
-            y = self._forward(rows[part])[-1]
-            found = np.take_along_axis(y, self.group[ids[part]][..., None], -1)[..., 0] + self.within[ids[part]]
-            total += np.bincount(owner[part], weights=(found * used[part]).sum(axis=1), minlength=len(texts))
+        for rows, ids, used, owner in self.windows(texts, batch):
+            logs = self._forward(rows)[-1]
+            found = np.take_along_axis(logs, self.group[ids][..., None], -1)[..., 0] + self.within[ids]
+            total += np.bincount(owner, weights=(found * used).sum(axis=1), minlength=len(texts))
         return total
+
+
+class Trainer:
+    """Adam steps on a model's weights over texts that come in portions; every window of every text is used once."""
+
+    def __init__(self, model: AttentionModel, rate: float = 0.01, batch: int = 32):
+        self.model, self.rate, self.batch, self.steps = model, rate, batch, 0
+        self._order = np.random.default_rng(1)
+        self._mean = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+        self._square = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+
+    def read(self, texts: Sequence[np.ndarray]) -> None:
+        """Learns from texts (arrays of ids, none empty); the pace rises over 20 steps, then falls with their root."""
+        for rows, ids, used, _ in self.model.windows(texts, self.batch, self._order):
+            self.steps += 1
+            step = self.steps
+            pace = self.rate * min(step / 20, (1 + step / 200) ** -0.5)
+            correction = 1 - 0.99**step
+            for name, slope in self.model._gradients(rows, self.model.group[ids], used).items():
+                mean, square = self._mean[name], self._square[name]
+                mean += np.float32(0.1) * (slope - mean)
+                square += np.float32(0.01) * (slope * slope - square)
+                scale = np.sqrt(square * np.float32(1 / correction)) + np.float32(1e-8)
+                self.model.weights[name] -= np.float32(pace / (1 - 0.9**step)) * mean / scale

@@ -17,12 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.attention import AttentionModel
+from duebook.llm.attention import AttentionModel, Trainer
 from duebook.llm.count_tables import count_table
 from duebook.llm.subwords import FastSubwords
 from duebook.sources.workspace import checkpoint_root, fresh_run_path
 
-FITTED_DOCUMENTS = 1_000
+# Weights are averaged over all tasks after each round; a round reads twice as many documents as the one before.
+ROUNDS = 3
+_FIXED = 1 << 20  # weights are added up as whole numbers of this fraction, so that their order does not matter
 _CHUNK_WORDS = 1_000_000
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _END = 0  # stands for the end of a text among word hashes
@@ -55,6 +57,36 @@ def _chunk(name: str, docs: list[tuple], scores: list[np.ndarray], vocabulary: d
     ]))
 
 
+def fit_weights(model: AttentionModel, learnt: DataFrame, ranks: str) -> None:
+    """Fits the weights of ``model`` to every row of ``learnt`` (``text`` and ``doc_id``), each read once.
+
+    In each round all tasks start from the same weights, learn from their own documents, and send back
+    their weights, which are averaged by the number of steps taken.  No text leaves its task.
+    """
+    places = np.cumsum([weight.size for weight in model.weights.values()])
+
+    def learn(sums: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        encoder, trainer = FastSubwords(ranks), Trainer(model, rate)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                trainer.read(encoder.encode(batch.column(0).slice(at, 128).to_pylist()))
+        weights = np.concatenate([weight.ravel() for weight in model.weights.values()]).astype(np.float64)
+        sums[:-1] = np.rint(weights * trainer.steps * _FIXED)
+        sums[-1] = trainer.steps
+
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**ROUNDS - 1)) + 1
+    for turn in range(ROUNDS):
+        rate = 0.01 / 2**turn
+        texts = learnt.filter((part >= 2**turn) & (part < 2 ** (turn + 1))).select("text")
+        *sums, steps = count_table(texts, int(places[-1]) + 1, learn)
+        if steps:
+            found = np.split(np.array(sums) / (steps * _FIXED), places[:-1])
+            model.weights = {
+                name: flat.reshape(weight.shape).astype(np.float32)
+                for (name, weight), flat in zip(model.weights.items(), found, strict=True)
+            }
+
+
 def _reader(ranks: str, model: AttentionModel):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = FastSubwords(ranks)
@@ -84,9 +116,10 @@ def _word_scores(n_words: int, n_distinct: int):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                known = dict(zip(row["known"].values.field(0).to_pylist(), row["known"].values.field(1).to_pylist(), strict=True)) if len(row["known"]) else {}
-                counts = np.array([known.get(w, 0) for w in row["words"].as_py()])
                 places = np.frombuffer(row["places"].as_py(), dtype="<u4")
+                counts = np.zeros(places.max() + 1, dtype=np.int64)
+                if row["known"].is_valid:
+                    counts[row["known"].values.field(0).to_numpy()] = row["known"].values.field(1).to_numpy()
                 lengths = row["lengths"].values.to_numpy()
                 starts = np.cumsum(lengths) - lengths
                 logs = np.log10((counts + 1) / (n_words + n_distinct + 1))
@@ -111,8 +144,7 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     end), ``n_known`` (of those, seen in learning), ``train_tokens``, ``base_score`` (words, add-one
     smoothing) and ``score`` (attention model).  Every row of ``docs`` gives one.
 
-    All counts cover all documents that are not held out.  Only the attention
-    weights are fitted on a sample, the ``FITTED_DOCUMENTS`` with the smallest hash of their id.
+    Counts and attention weights are learnt from all documents that are not held out.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -128,20 +160,17 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
                 counts += np.bincount(ids, minlength=len(counts))
 
     model = AttentionModel(count_table(learnt, subwords.end_id + 1, count))
-    sample = learnt.orderBy(F.xxhash64("doc_id"), "text").limit(FITTED_DOCUMENTS).collect()
-    model.train(subwords.encode([row["text"] for row in sample]))
+    fit_weights(model, learnt, ranks)
 
     path = fresh_run_path(spark, "language-score")
     docs.select("doc_id", "text", "held_out").mapInArrow(_reader(ranks, model), _CHUNKS).write.parquet(path)
     chunks = spark.read.schema(_CHUNKS).parquet(path)
     # Each chunk of documents is sent the counts of its own words, and no others.
-    words = chunks.select("chunk", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("chunk", "w.words", "w.counts")
+    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select("chunk", "place", "w.words", "w.counts")
     counted = words.groupBy("words").agg(F.sum("counts").alias("n")).filter("n > 0")
     totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = words.select("chunk", "words").join(counted, "words").groupBy("chunk").agg(F.collect_list(F.struct("words", "n")).alias("known"))
-    known = chunks.join(known, "chunk", "left").withColumn(
-        "known", F.coalesce("known", F.array().cast("array<struct<words:bigint,n:bigint>>"))
-    )
+    known = words.select("chunk", "place", "words").join(counted, "words").groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("known"))
+    known = chunks.drop("words", "counts").join(known, "chunk", "left")
     return known.mapInArrow(
         _word_scores(*totals),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",

@@ -270,7 +270,9 @@ def test_attention_model_is_causal_and_learns():
     counts = np.bincount(np.concatenate(texts), minlength=8)
     model = attention.AttentionModel(counts)
     before = model.score(texts[40:]).sum()
-    model.train(texts[:40], steps=150)
+    trainer = attention.Trainer(model, batch=16)
+    for _ in range(15):
+        trainer.read(texts[:40])
     assert model.score(texts[40:]).sum() > 0.8 * before
     # The probabilities of all continuations add up to one.
     start = texts[0][:30]
@@ -278,6 +280,22 @@ def test_attention_model_is_causal_and_learns():
     assert np.isclose(np.exp(model.score(whole) - model.score([start])[0]).sum(), 1, atol=1e-3)
 
 
+def test_attention_weights_are_averaged_over_tasks_that_read_every_text(spark):
+    ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
+    encoder = subwords.FastSubwords(ranks)
+    texts = [" ".join("one two three four five six".split()[k % 6 :] * 40) for k in range(3_000)]
+    ids = encoder.encode(texts)
+    learnt = spark.createDataFrame([*enumerate(texts), (None, "")], "doc_id int, text string").select("text", "doc_id")
+    model = attention.AttentionModel(np.bincount(np.concatenate(ids), minlength=encoder.end_id + 1))
+    first = model.weights
+    language_score.fit_weights(model, learnt.limit(0), ranks)
+    assert model.weights is first  # nothing to learn from
+    before = model.score(ids[:10]).sum()
+    language_score.fit_weights(model, learnt.repartition(3), ranks)
+    assert model.score(ids[:10]).sum() > 0.7 * before
+    assert {name: weight.shape for name, weight in model.weights.items()} == {name: w.shape for name, w in first.items()}
+
+
 def test_language_scores_count_words_exactly(docs, rows):
     ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
     found = sorted(language_score.score_documents(docs, ranks).collect(), key=lambda r: r.doc_id)
