@@ -1,10 +1,10 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped and the visible text laid out as lines, one for each block
-element.  Text lengths are summed over a sliding window of lines: where the
-sum surges the main text begins, where it dives to nothing the text ends, and
-what lies between is kept.  Menus, adverts and other page furniture leave
-blank lines, so that they make the sum dive rather than add to it.
+element.  Text lengths are summed over a sliding window of lines.  Where the sum
+surges there is main text, which reaches as far as the dive points on both
+sides, where the sum is nothing.  Menus, adverts and other page furniture leave blank
+lines, so that they make the sum dive rather than add to it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -100,25 +101,28 @@ def text_lines(html: str) -> list[tuple[str, bool]]:
     return lines
 
 
-def main_text(html: str | None, window: int = 3, surge: float = 0.1) -> str:
+def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The main text: its blocks in page order, joined by spaces; empty if the page has none.
 
-    If the page marks its article, only lines in it count.  The main text
-    begins at a line from which ``window`` lines hold at least ``surge``
-    times the most text that any ``window`` lines of the page hold, and ends
-    where as many lines are blank.  A marked article begins at its first line.
+    Lines between two dive points, where ``window`` lines in a row are blank, are kept together
+    if any ``window`` of them hold ``surge`` characters, or as many as the densest lines of the
+    page if those hold fewer.  So a short opening stays with the text that follows it.
+
+    If the page marks its article, all lines outside it are blank, and furniture
+    within it, such as a row of adverts, counts as one blank line.
     """
     lines = text_lines(html or "")
-    if marked := any(text and inside for text, inside in lines):
-        lines = [line for line in lines if line[1]]
+    if any(text and inside for text, inside in lines):
+        lines = [(text if inside else "", inside) for text, inside in lines]
+        lines = [line for k, line in enumerate(lines) if line[0] or not line[1] or k == 0 or lines[k - 1] != line]
     lengths = [len(text) for text, _ in lines]
     sums = [sum(lengths[k : k + window]) for k in range(len(lengths))]
-    least = 1 if marked else max(1, surge * max(sums, default=0))
-    kept, within = [], False
-    for (text, _), total in zip(lines, sums, strict=True):
-        within = total > 0 if within else total >= least
-        if within and text:
-            kept.append(text)
+    least = min(surge, max(sums, default=0))
+    kept: list[str] = []
+    for between_dives, part in groupby(zip(lines, sums, strict=True), key=lambda line: line[1] > 0):
+        part = list(part)
+        if between_dives and max(total for _, total in part) >= least:
+            kept += [text for (text, _), _ in part if text]
     return " ".join(kept)
 
 

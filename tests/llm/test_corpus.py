@@ -136,6 +136,31 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text("<article>cut off &am") == "cut off &am"
 
 
+@pytest.mark.parametrize("around", ["div", "article"])
+def test_short_openings_stay_with_a_long_paragraph(around):
+    texts = ["Title", "A b.", "C d.", "E f.", prose(1, 900), "The end."]
+    body = "".join(f"<p>{text}</p>" for text in texts)
+    furniture = "<nav>a</nav><aside>b</aside><form>c</form>"
+    page = f"<p>Log in</p>{furniture}<{around}>{body}</{around}>{furniture}<p>All rights reserved</p>"
+    assert html_text.main_text(page) == " ".join(texts)
+
+
+def test_main_text_is_what_dense_lines_between_dives_hold():
+    for seed in range(300):
+        rng = random.Random(seed)
+        lines = ["" if rng.random() < 0.6 else "x" * rng.randrange(1, 90) for _ in range(rng.randrange(30))]
+        page = "".join(f"<p>{line}</p>" if line else "<nav>menu</nav>" for line in lines)
+        # Each part reaches up to three blank lines in a row.
+        parts: list[list[str]] = [[]]
+        for k, line in enumerate(lines):
+            if line and lines[max(k - 3, 0) : k] == [""] * 3:
+                parts.append([])
+            parts[-1].append(line)
+        densest = [max((len("".join(part[k : k + 3])) for k in range(len(part))), default=0) for part in parts]
+        kept = [part for part, most in zip(parts, densest, strict=True) if most >= min(80, max(densest))]
+        assert html_text.main_text(page) == " ".join(line for part in kept for line in part if line)
+
+
 @pytest.mark.parametrize("max_item_chars", [50_000_000, 100])
 def test_benchmark_leaks_match_brute_force(spark, docs, rows, max_item_chars):
     texts = [rows[0][1].upper(), "one, two", None, "", rows[5][1], "one, two"]
