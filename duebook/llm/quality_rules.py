@@ -17,12 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.workspace import checkpoint_root
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 8
 # Insults that mark abusive text, whatever the labels at hand teach.
 FLAGGED_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 # A word is learnt from labels when this many toxic texts have it, and this many for each clean one.
 MIN_TOXIC_TEXTS, TOXIC_PER_CLEAN = 4, 4
+# One in so many of all toxic texts must have it too.  So chance words do not pile up as labels grow, and
+# there are at most this many times as many words as a toxic text has on average.
+TOXIC_TEXTS_PER_WORD = 100
 
 
 @dataclass(frozen=True)
@@ -108,6 +113,7 @@ def learn_flagged_words(docs: DataFrame, labels: DataFrame) -> tuple[str, ...]:
     them.  All labelled documents are counted.  Copies count as one text, so that one text
     copied often does not flag its words; it is toxic when any copy is.
     """
+    checkpoint_root(docs.sparkSession)
     # Labels grow with the documents, so they are dealt out, not broadcast.  Copies are told by
     # ids and hashes first; then only the distinct words of each text are dealt out.
     toxic = labels.select("doc_id", "toxic").filter("toxic IS NOT NULL").hint("shuffle_hash")
@@ -115,11 +121,20 @@ def learn_flagged_words(docs: DataFrame, labels: DataFrame) -> tuple[str, ...]:
     firsts = hashed.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     distinct = F.array_join(F.array_distinct(_bare_words(F.col("text"))), " ")
     texts = docs.select("doc_id", distinct.alias("words")).join(firsts.hint("shuffle_hash"), "doc_id")
-    words = texts.select("toxic", F.explode(F.split("words", " ")).alias("word"))
-    counts = words.filter("word != ''").groupBy("word").agg(
+    # Each text also has the empty word once, which so counts the texts.
+    entries = F.array_prepend(F.array_remove(F.split("words", " "), ""), F.lit(""))
+    counts = texts.select("toxic", F.explode(entries).alias("word")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("n_toxic"), F.count_if(F.col("toxic") != 1).alias("n_clean")
     )
-    marking = counts.filter((F.col("n_toxic") >= MIN_TOXIC_TEXTS) & (F.col("n_toxic") >= TOXIC_PER_CLEAN * F.col("n_clean")))
+    counts = counts.filter(F.col("n_toxic") >= MIN_TOXIC_TEXTS).checkpoint()
+    all_texts = counts.filter("word = ''").first()
+    if all_texts is None:
+        return FLAGGED_WORDS
+    marking = counts.filter(
+        (F.col("word") != "")
+        & (F.col("n_toxic") * TOXIC_TEXTS_PER_WORD >= all_texts["n_toxic"])
+        & (F.col("n_toxic") >= TOXIC_PER_CLEAN * F.col("n_clean"))
+    )
     return tuple(sorted({*FLAGGED_WORDS, *(row["word"] for row in marking.select("word").collect())}))
 
 

@@ -100,6 +100,14 @@ def test_flagged_words_are_learnt_from_labels_in_any_language(spark):
     assert quality_rules.learn_flagged_words(docs, labels.limit(0)) == quality_rules.FLAGGED_WORDS
 
 
+def test_chance_words_are_not_flagged_however_many_labels_there_are(spark):
+    # Invented words and labels, made up for this test.
+    rows = [(k, f"text{k} {'rarely' if k < 5 else ''} {'often' if k % 50 == 0 else ''}", 1) for k in range(600)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    flagged = quality_rules.learn_flagged_words(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert set(flagged) - set(quality_rules.FLAGGED_WORDS) == {"often"}
+
+
 def test_listed_url_rules_win_and_mined_rules_fill_in(spark):
     rules = [url_rules.UrlRule("block", "example.com"), url_rules.UrlRule("allow", "good.example.com", "/a/")]
     urls = [
