@@ -34,6 +34,9 @@ LENGTH = 50
 _NAMED = 24
 # Strings looked at together: longer texts are cut into pieces, shorter ones joined.
 _PIECE = 1 << 16
+# The strings of a sampled name in more stretches than this are dealt to several tasks.
+_CROWD = 1000
+_PARTS = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -143,6 +146,14 @@ class _Listed:
         return found
 
 
+def _distinct(names: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where each text first has each of its names, in the order of the texts.
+
+    Neighbours then share a document and mostly a sampled name, so that they take little room when they are shuffled.
+    """
+    return np.sort(np.unique(_of_row(names, rows), return_index=True)[1])
+
+
 def _batch(doc_ids: pa.Array, rows: np.ndarray, **names: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"doc_id": doc_ids.take(pa.array(rows)), **{k: v.view(np.int64) for k, v in names.items()}})
 
@@ -150,19 +161,21 @@ def _batch(doc_ids: pa.Array, rows: np.ndarray, **names: np.ndarray) -> pa.Recor
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _pieces(batch.column(1)):
-            at = np.unique(_of_row(piece.stretches, piece.rows), return_index=True)[1]
+            at = _distinct(piece.stretches, piece.rows)
             yield _batch(batch.column(0), piece.rows[at], sample=piece.samples[at], stretch=piece.stretches[at])
 
 
 def _unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted = _Listed(batch.column(2))
+        wanted, crowded = _Listed(batch.column(2)), _Listed(batch.column(3))
         for piece in _pieces(batch.column(1)):
             some = wanted.holds(piece.stretches, piece.rows)
             rows, samples = (np.repeat(x[some], piece.sizes[some]) for x in (piece.rows, piece.samples))
             strings = piece.strings[np.repeat(some, piece.sizes)]
-            at = np.unique(_of_row(strings, rows), return_index=True)[1]
-            yield _batch(batch.column(0), rows[at], sample=samples[at], string=strings[at])
+            spread = np.repeat(crowded.holds(piece.stretches, piece.rows)[some], piece.sizes[some])
+            part = np.where(spread, strings % np.uint64(_PARTS), np.uint64(0))
+            at = _distinct(strings, rows)
+            yield _batch(batch.column(0), rows[at], sample=samples[at], part=part[at], string=strings[at])
 
 
 def _without(body: bytes, starts: np.ndarray) -> dict:
@@ -227,20 +240,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             F.min("doc_id").over(stretch).alias("first_id"),
             (F.min("doc_id").over(sample) < F.max("doc_id").over(sample)).alias("shared"),
             (F.min("stretch").over(sample) < F.max("stretch").over(sample)).alias("varied"),
+            (F.count("*").over(sample) > _CROWD).alias("crowded"),
         )
         .filter("shared and (varied or doc_id > first_id)")
     )
     path = fresh_run_path(spark, "repeated-stretches")
+    is_first = F.col("doc_id") == F.col("first_id")
     sampled.groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("doc_id") > F.col("first_id"), F.col("stretch"))).alias("repeated"),
-        F.collect_set(F.when(F.col("doc_id") == F.col("first_id"), F.col("stretch"))).alias("first_seen"),
+        F.collect_set(F.when(~is_first, F.col("stretch"))).alias("repeated"),
+        F.collect_set(F.when(is_first, F.col("stretch"))).alias("first_seen"),
+        F.collect_set(F.when(is_first & F.col("crowded"), F.col("stretch"))).alias("crowded"),
     ).write.parquet(path)
     stretches = spark.read.parquet(path)
 
     strings = (
-        known.join(stretches.filter(F.size("first_seen") > 0).select("doc_id", "first_seen"), "doc_id")
-        .mapInArrow(_unsettled, "doc_id bigint, sample bigint, string bigint")
-        .select("doc_id", "string", F.min("doc_id").over(Window.partitionBy("sample", "string")).alias("first_id"))
+        known.join(stretches.filter(F.size("first_seen") > 0).select("doc_id", "first_seen", "crowded"), "doc_id")
+        .mapInArrow(_unsettled, "doc_id bigint, sample bigint, part bigint, string bigint")
+        .repartition("sample", "part")
+        .select("doc_id", "string", F.min("doc_id").over(Window.partitionBy("sample", "part", "string")).alias("first_id"))
         .filter("doc_id > first_id")
         .groupBy("doc_id")
         .agg(F.collect_set("string").alias("strings"))

@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from duebook.llm import (
@@ -237,7 +240,9 @@ def test_connected_components_of_chains_and_stars(spark):
     assert roots == {k: 1 for k in range(2, 13)} | {k: 100 for k in range(101, 120)}
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeated_passages_match_brute_force(docs, rows, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "_CROWD", crowd)
     found = sorted(tuple(r)[:4] + (bytes(r.kept),) for r in repeated_passages.remove_repeats(docs).collect())
     first: dict[bytes, int] = {}
     expected = []
