@@ -1,10 +1,10 @@
 """A context-mixing range coder for token ids.
 
-Ids are coded in blocks.  Each block starts from an empty model, so it can be
+Ids are coded in blocks.  Each block starts from an empty memory, so it can be
 read without any other block.  Three models predict the next id: the ids seen
 last after the same two ids and after the same one (orders 2 and 1), and the
-frequencies of all ids so far (order 0).  Their predictions share the coding
-range in proportion to how often each has been right, and all adapt with
+frequencies that all blocks are given (order 0).  Orders 2 and 1 share the coding
+range with order 0 in proportion to how often each has been right, and adapt with
 every id.
 
 The blocks of a batch are coded side by side, one numpy lane for each, which
@@ -18,8 +18,7 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 4096
-LANES = 640  # each lane's frequencies take up to 200 KB
-_STEP = 32  # what one occurrence adds to an id's frequency; every id starts with 1
+LANES = 640
 _SLOTS = 1024
 _TRUST = 8  # levels of trust in a remembered id
 _LOW32 = np.uint64(0xFFFFFFFF)
@@ -27,82 +26,42 @@ _32 = np.uint64(32)
 
 
 class _Models:
-    """The predictions of every lane: order-0 frequencies in a tree of three levels, and remembered ids of orders 1 and 2.
-
-    Frequencies are whole numbers below 2**24, which 32-bit floats hold exactly.
-    """
-
-    def __init__(self, lanes: int, n_ids: int):
-        fan = self.fan = next(f for f in range(2, 2**11) if f**3 >= n_ids)
-        self.lane = np.arange(lanes)
-        self.tree = [np.full((lanes * fan**k, fan), fan ** (2 - k), dtype=np.float32) for k in range(3)]
-        self.flat = [level.reshape(-1) for level in self.tree]
-        self.prefix = np.triu(np.ones((fan, fan), dtype=np.float32))
-        ids = np.arange(fan**3)
-        self.nodes = [ids // fan**2, ids // fan, ids]
-        self.digits = [ids // fan**2, ids // fan % fan, ids % fan]
-        self.total = fan**3
-        self.last = np.zeros((2, lanes), dtype=np.int64)
-        self.remembered = np.zeros((2, lanes * _SLOTS), dtype=np.int32)
-        self.trust = np.zeros((2, lanes * _SLOTS), dtype=np.int8)
-        # Right and wrong guesses of each lane, order and level of trust.
-        self.right = np.ones((2, lanes * _TRUST))
-        self.wrong = np.full((2, lanes * _TRUST), 2.0)
-
-    def guess(self, n: int) -> None:
-        """Sets what orders 2 and 1 predict for the first ``n`` lanes, and their shares of the range."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        slots = (one * 2654435761 >> 7) & (_SLOTS - 1), ((one * 40503 + two * 2654435761) >> 9) & (_SLOTS - 1)
-        self.slot = [self.lane[:n] * _SLOTS + slot for slot in slots]
-        self.guessed = [self.remembered[k].take(self.slot[k]) for k in (0, 1)]
-        self.level = [self.trust[k].take(self.slot[k]) for k in (0, 1)]
-        self.stat = [self.lane[:n] * _TRUST + self.level[k] for k in (0, 1)]
-        self.share = [
-            (self.total * np.minimum(self.right[k].take(self.stat[k]) / self.wrong[k].take(self.stat[k]), 32)).astype(
-                np.int64
-            )
-            for k in (0, 1)
-        ]
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where order 0 places each id: the summed frequency of smaller ids, and its own."""
-        n, start = len(ids), np.zeros(len(ids), dtype=np.float32)
-        rows, parent = self.lane[:n], 0
-        for k in range(3):
-            found = self.tree[k].take(rows + parent, axis=0)
-            at = self.lane[:n] * self.fan + self.digits[k].take(ids)
-            own = found.reshape(-1).take(at)
-            start += (found @ self.prefix).reshape(-1).take(at) - own
-            rows, parent = rows * self.fan, self.nodes[k].take(ids)
-        return start.astype(np.int64), own.astype(np.int64)
-
-    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id that order 0 places at ``value``, with its interval."""
-        n, rest = len(value), value.astype(np.float32)
-        rows, ids = self.lane[:n], 0
-        for k in range(3):
-            found = self.tree[k].take(rows + ids, axis=0)
-            sums = found @ self.prefix
-            child = (sums > rest[:, None]).argmax(axis=1)
-            at = self.lane[:n] * self.fan + child
-            own = found.reshape(-1).take(at)
-            rest -= sums.reshape(-1).take(at) - own
-            rows, ids = rows * self.fan, ids * self.fan + child
-        return ids, value - rest.astype(np.int64), own.astype(np.int64)
+    """The predictions of every lane.  Arrays with two rows hold orders 1 and 2."""
+
+    def __init__(self, lanes: int, frequencies: int | np.ndarray):
+        self.size = np.ones(frequencies, dtype=np.int64) if np.isscalar(frequencies) else frequencies.astype(np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.total = int(self.size.sum())
+        rows = np.arange(2 * lanes).reshape(2, lanes)
+        self.slots, self.stats = rows * _SLOTS, rows * _TRUST
+        # Each slot holds the id seen last and the level of trust in it.
+        self.remembered = np.zeros(2 * lanes * _SLOTS, dtype=np.int64)
+        self.context = np.zeros((2, lanes), dtype=np.int64)
+        self.last = np.zeros(lanes, dtype=np.int64)
+        # Right and wrong guesses of each order, lane and level of trust.
+        self.right = np.ones(2 * lanes * _TRUST)
+        self.wrong = np.full(2 * lanes * _TRUST, 2.0)
+
+    def guess(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """What orders 1 and 2 predict for the first ``n`` lanes, and their shares of the range."""
+        self.slot = self.slots[:, :n] + self.context[:, :n]
+        found = self.remembered.take(self.slot)
+        self.guessed, self.level = found // _TRUST, found % _TRUST
+        self.stat = self.stats[:, :n] + self.level
+        self.hits, self.misses = self.right.take(self.stat), self.wrong.take(self.stat)
+        share = np.minimum(self.hits / self.misses, 32) * self.total
+        return self.guessed, np.maximum(share, 1).astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
-        for k in range(3):
-            self.flat[k][self.lane[:n] * self.fan ** (k + 1) + self.nodes[k].take(ids)] += _STEP
-        self.total += _STEP
-        for k in (0, 1):
-            hit = self.guessed[k] == ids
-            self.right[k][self.stat[k]] += hit
-            self.wrong[k][self.stat[k]] += ~hit
-            self.remembered[k][self.slot[k]] = ids
-            self.trust[k][self.slot[k]] = np.minimum(self.level[k] + 1, _TRUST - 1) * hit
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
+        hit = self.guessed == ids
+        self.right[self.stat] = self.hits + hit
+        self.wrong[self.stat] = self.misses + ~hit
+        self.remembered[self.slot] = ids * _TRUST + np.minimum(self.level + 1, _TRUST - 1) * hit
+        mixed = ids * 2654435761
+        self.context[0, :n] = mixed >> 7 & (_SLOTS - 1)
+        self.context[1, :n] = (ids * 40503 + self.last[:n]) >> 9 & (_SLOTS - 1)
+        self.last[:n] = mixed
 
 
 def _narrow(low, width, start, size, total):
@@ -119,8 +78,12 @@ def _settled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return same | narrow, width
 
 
-def encode_blocks(blocks: list[np.ndarray], n_ids: int) -> list[bytes]:
-    """Each block's ids (below ``n_ids``) as bytes."""
+def encode_blocks(blocks: list[np.ndarray], frequencies: int | np.ndarray) -> list[bytes]:
+    """Each block's ids as bytes.
+
+    ``frequencies`` tells how often each id is expected, at least once and 2**26 times in all; a number of ids means
+    that all are alike.
+    """
     order = sorted(range(len(blocks)), key=lambda k: -len(blocks[k]))
     coded: list[bytes] = [b""] * len(blocks)
     for at in range(0, len(order), LANES):
@@ -135,13 +98,12 @@ def encode_blocks(blocks: list[np.ndarray], n_ids: int) -> list[bytes]:
         written = np.zeros(len(lanes), dtype=np.int64)
         low = np.zeros(len(lanes), dtype=np.uint64)
         width = np.full(len(lanes), 2**64 - 1, dtype=np.uint64)
-        models = _Models(len(lanes), n_ids)
+        models = _Models(len(lanes), frequencies)
         for step in range(steps):
             n = active[step]
             now = ids[step, :n]
-            models.guess(n)
-            start, size = models.interval(now)
-            (one, two), (share1, share2) = models.guessed, models.share
+            (one, two), (share1, share2) = models.guess(n)
+            start, size = models.start.take(now), models.size.take(now)
             is2, is1 = two == now, one == now
             start = np.where(is2, 0, np.where(is1, share2, start + share1 + share2))
             size = np.where(is2, share2, np.where(is1, share1, size))
@@ -161,8 +123,8 @@ def encode_blocks(blocks: list[np.ndarray], n_ids: int) -> list[bytes]:
     return coded
 
 
-def decode_blocks(coded: list[bytes], lengths: list[int], n_ids: int) -> list[np.ndarray]:
-    """The ids of blocks that ``encode_blocks`` coded, given how many each holds."""
+def decode_blocks(coded: list[bytes], lengths: list[int], frequencies: int | np.ndarray) -> list[np.ndarray]:
+    """The ids of blocks that ``encode_blocks`` coded with the same ``frequencies``, given how many each holds."""
     order = sorted(range(len(coded)), key=lambda k: -lengths[k])
     blocks: list[np.ndarray] = [np.zeros(0, dtype="<u4")] * len(coded)
     for at in range(0, len(order), LANES):
@@ -178,16 +140,17 @@ def decode_blocks(coded: list[bytes], lengths: list[int], n_ids: int) -> list[np
         read = np.full(len(lanes), 2)
         low = np.zeros(len(lanes), dtype=np.uint64)
         width = np.full(len(lanes), 2**64 - 1, dtype=np.uint64)
-        models = _Models(len(lanes), n_ids)
+        models = _Models(len(lanes), frequencies)
+        placed = np.repeat(np.arange(len(models.size), dtype=np.int32), models.size)
         for step in range(steps):
             n = active[step]
-            models.guess(n)
-            (one, two), (share1, share2) = models.guessed, models.share
+            (one, two), (share1, share2) = models.guess(n)
             total = models.total + share1 + share2
             unit = width[:n] // total.astype(np.uint64)
             value = np.minimum(((code[:n] - low[:n]) // unit).astype(np.int64), total - 1)
             is2, is1 = value < share2, (value >= share2) & (value < share1 + share2)
-            now, start, size = models.find(np.maximum(value - share1 - share2, 0))
+            now = placed.take(np.maximum(value - share1 - share2, 0))
+            start, size = models.start.take(now), models.size.take(now)
             now = np.where(is2, two, np.where(is1, one, now))
             start = np.where(is2, 0, np.where(is1, share2, start + share1 + share2))
             size = np.where(is2, share2, np.where(is1, share1, size))

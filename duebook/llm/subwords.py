@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-# A lone space between two other characters always starts a new pre-token of a byte-level
-# vocabulary, so text can be cut there.  Texts with other white space beside a space are not cut.
-_UNSURE = re.compile(r"\s \S|\S \s|\s\s |^ | $|[\x1c-\x1f\x85]")
+# A space before a character that is not white always starts a new pre-token of a byte-level
+# vocabulary, so text can be cut there.  Texts with any other space are not cut.
 _CACHED = 250_000
+_TOGETHER = 256  # words given to the tokenizer as one text
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -36,27 +36,57 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self.n_ids = self._tokenizer.get_vocab_size()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._starts_word = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, dtype=bool)
+        self._starts_word[[k for token, k in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+        self._known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of each word with a space before it, or None where that is no place to cut."""
+        sure = []
+        for word in words:
+            if not word or word[0].isspace() or any(s in word for s in self._special):
+                self._known[word] = None
+            else:
+                sure.append(word)
+        for at in range(0, len(sure), _TOGETHER):
+            some = sure[at : at + _TOGETHER]
+            ids = self._ids([" " + " ".join(some)])[0]
+            starts = np.flatnonzero(self._starts_word[np.frombuffer(ids, dtype="<u4")]) * 4
+            ends = [*starts[1:].tolist(), len(ids)]
+            self._known.update((w, ids[a:b]) for w, a, b in zip(some, starts.tolist(), ends, strict=True))
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        cut: list[list[str]] = []
-        for text in texts:
-            if _UNSURE.search(text) or any(s in text for s in self._special):
-                cut.append([text])
-                continue
-            first, *rest = text.split(" ")
-            cut.append([first, *[" " + part for part in rest]])
         if len(self._known) > _CACHED:
             self._known.clear()
-        known = self._known
-        new = [part for part in set(chain.from_iterable(cut)) if part not in known]
-        known.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        parts = pc.split_pattern(pa.array(texts, type=pa.large_string()), " ")
+        coded = parts.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        bounds = parts.offsets.to_numpy()
+        self._learn([word for word in words if word not in self._known])
+        known = [self._known[word] for word in words]
+
+        # The first word of a text has no space before it.
+        firsts = self._ids([words[k] for k in places[bounds[:-1]]])
+        unsure = np.array([ids is None for ids in known], dtype=bool)[places]
+        sizes = np.array([len(ids or b"") // 4 for ids in known], dtype=np.int64)
+        pool = np.frombuffer(b"".join(filter(None, known)), dtype="<u4")
+        offsets = (np.cumsum(sizes) - sizes)[places]
+        sizes = sizes[places]
+        unsure[bounds[:-1]] = False
+        sizes[bounds[:-1]] = 0
+        ends = np.cumsum(sizes)
+        stream = pool[np.repeat(offsets - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate([[0], ends])[bounds]
+        found = [first + stream[a:b].tobytes() for first, a, b in zip(firsts, cuts, cuts[1:], strict=False)]
+        whole = np.unique(np.searchsorted(bounds, np.flatnonzero(unsure), side="right") - 1).tolist()
+        for k, ids in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
+            found[k] = ids
+        return found
 
 
 class FastSubwords:

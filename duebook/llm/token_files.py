@@ -5,6 +5,7 @@ A file set is a Parquet folder with one row for each chunk of whole documents:
 * ``shard``, ``first``: the writing partition, and how many ids it wrote before the chunk;
 * ``doc_ids``, ``lengths``: the documents in order and how many ids each has, end id included;
 * ``ids``: the distinct ids of the chunk in ascending order, as little-endian unsigned 32-bit integers;
+* ``counts``: how often the chunk has each of them, in the same form;
 * ``blocks``: range-coded blocks of places in ``ids``, each with its length and the CRC-32 of what it holds.
 
 Shards, and chunks within a shard, follow the order of document ids.
@@ -30,25 +31,30 @@ _FILE = pa.schema([
     ("doc_ids", pa.list_(pa.int64())),
     ("lengths", pa.list_(pa.int64())),
     ("ids", pa.binary()),
+    ("counts", pa.binary()),
     ("blocks", pa.list_(pa.struct([("length", pa.int64()), ("crc32", pa.int64()), ("coded", pa.binary())]))),
 ])
 _FILE_SQL = (
-    "shard bigint, first bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary,"
+    "shard bigint, first bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, counts binary,"
     " blocks array<struct<length:bigint,crc32:bigint,coded:binary>>"
 )
 _DOCUMENTS_SQL = "shard bigint, first bigint, doc_id bigint, n_tokens bigint, ids binary"
 
 
 def _chunk(shard: int, first: int, doc_ids: list[int], encoded: list[bytes]) -> pa.RecordBatch:
-    ids, places = np.unique(np.frombuffer(b"".join(encoded), dtype="<u4"), return_inverse=True)
+    stream = np.frombuffer(b"".join(encoded), dtype="<u4")
+    counts = np.bincount(stream)
+    ids = np.flatnonzero(counts)
+    places = (np.cumsum(counts > 0) - 1).take(stream)
     blocks = [places[k : k + range_coder.BLOCK_IDS] for k in range(0, len(places), range_coder.BLOCK_IDS)]
-    coded = range_coder.encode_blocks(blocks, len(ids))
+    coded = range_coder.encode_blocks(blocks, counts[ids])
     row = {
         "shard": shard,
         "first": first,
         "doc_ids": doc_ids,
         "lengths": [len(x) // 4 for x in encoded],
-        "ids": ids.tobytes(),
+        "ids": ids.astype("<u4").tobytes(),
+        "counts": counts[ids].astype("<u4").tobytes(),
         "blocks": [
             {"length": len(block), "crc32": range_coder.checksum(block), "coded": data}
             for block, data in zip(blocks, coded, strict=True)
@@ -66,8 +72,8 @@ def _encoder(vocabulary: str, end_id: int):
         doc_ids: list[int] = []
         encoded: list[bytes] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 for doc_id, ids in zip(
                     part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True
                 ):
@@ -104,7 +110,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = batch.slice(k, 1).to_pylist()[0]
             ids = np.frombuffer(row["ids"], dtype="<u4")
             blocks = range_coder.decode_blocks(
-                [b["coded"] for b in row["blocks"]], [b["length"] for b in row["blocks"]], len(ids)
+                [b["coded"] for b in row["blocks"]], [b["length"] for b in row["blocks"]], np.frombuffer(row["counts"], dtype="<u4")
             )
             for block, stored in zip(blocks, row["blocks"], strict=True):
                 if range_coder.checksum(block) != stored["crc32"]:

@@ -257,6 +257,18 @@ def test_repeated_passages_match_brute_force(docs, rows, monkeypatch, crowd):
     assert found == sorted(expected)
 
 
+def test_records_of_a_text_stay_together():
+    """Neighbours that share a document and a sampled name take far less room in a shuffle."""
+    texts = [prose(k, 100).encode() for k in range(20)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(20), "body": pa.array(texts, type=pa.binary())})
+    found = pa.Table.from_batches(repeated_passages._sampled([batch]))
+    assert found["doc_id"].to_pylist() == sorted(found["doc_id"].to_pylist())
+    wanted = pa.array([found.filter(pc.equal(found["doc_id"], k))["stretch"].to_pylist() for k in range(20)])
+    batch = batch.append_column("first_seen", wanted).append_column("crowded", pa.array([[]] * 20, type=wanted.type))
+    samples = pa.Table.from_batches(repeated_passages._unsettled([batch]))["sample"].to_numpy()
+    assert np.count_nonzero(np.diff(samples)) < len(samples) / 5
+
+
 def test_range_coder_round_trip_with_independent_blocks():
     rng = np.random.default_rng(1)
     blocks = [rng.integers(0, 300, n) for n in (0, 1, 2, 700, 699)] + [np.full(5_000, 299)]
@@ -267,6 +279,29 @@ def test_range_coder_round_trip_with_independent_blocks():
     assert len(coded[-1]) < 5_000 * 2 // 10
 
 
+def test_range_coder_uses_frequencies_and_little_memory():
+    rng = np.random.default_rng(1)
+    frequencies = np.append(np.ones(50_000, dtype=np.int64), 10**6)
+    block = np.append(np.full(3_000, 50_000), rng.integers(0, 50_000, 100))
+    rng.shuffle(block)
+    tracemalloc.start()
+    coded = range_coder.encode_blocks([block] * range_coder.LANES, frequencies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (range_coder.decode_blocks(coded[:1], [len(block)], frequencies)[0] == block).all()
+    assert peak < 80e6
+
+
+def test_subwords_are_those_of_whole_texts():
+    """Made-up texts with white space and special tokens in odd places."""
+    vocabulary = subwords.read_vocabulary()
+    plain, rng = subwords.Tokenizer.from_str(vocabulary), random.Random(1)
+    signs = ["a", "b", " ", " ", "\n", "\t", "é", "1", ".", "'s", "\x1c", "\x85", "Ġ", " the", "<|endoftext|>"]
+    texts = ["", " ", *["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(2_000)]]
+    found = subwords.SubwordEncoder(vocabulary).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, rows, scratch):
     vocabulary = subwords.read_vocabulary()
     token_files.write_token_files(docs, f"{scratch}/some", vocabulary)
