@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm import byte_planes
 from duebook.operators.ranking import top_n_per_group
 
 UNKNOWN_LANGUAGE = "und"
@@ -65,12 +66,25 @@ def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 # --- From texts to ids ------------------------------------------------------------------------
 
-ENCODED = "lang string, word string, id bigint, n bigint, ids binary"
+# A row is a distinct word of a chunk of texts, or the whole chunk as a run of places in its sorted ids.
+RUN = "ids binary, places binary, length int, distinct int"
+ENCODED = f"lang string, word string, id bigint, n bigint, run struct<{RUN}>"
+_RUN_ARROW = pa.struct([("ids", pa.binary()), ("places", pa.binary()), ("length", pa.int32()), ("distinct", pa.int32())])
 _ENCODED_ARROW = pa.schema(
-    [("lang", pa.string()), ("word", pa.string()), ("id", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())]
+    [("lang", pa.string()), ("word", pa.string()), ("id", pa.int64()), ("n", pa.int64()), ("run", _RUN_ARROW)]
 )
 
 
+def pack_run(ids: np.ndarray, places: np.ndarray) -> dict:
+    """A run of words, given as ``places`` in ``ids``."""
+    return {"ids": byte_planes.pack(ids), "places": byte_planes.pack(places), "length": len(places), "distinct": len(ids)}
+
+
+def unpack_run(run: dict) -> np.ndarray:
+    """The word ids of a run."""
+    return byte_planes.unpack(run["ids"], run["distinct"], np.uint64)[byte_planes.unpack(run["places"], run["length"], np.uint32)]
+
+
 def _cut_points(kind: np.ndarray, starts: np.ndarray) -> list[int]:
     """Where to cut texts laid end to end into chunks: at a document's start or behind a character that ends a piece."""
     cuts = [0]
@@ -91,7 +105,7 @@ def _cut_points(kind: np.ndarray, starts: np.ndarray) -> list[int]:
 
 
 def _encode_chunk(data: np.ndarray, kind: np.ndarray, starts: np.ndarray, seeds: np.ndarray, langs: np.ndarray):
-    """Ids of all words with a 0 before each piece; then each distinct word's language, first and last byte, id and count."""
+    """All words as places among the distinct ids, counted from 1, with a 0 before each piece; then each distinct word's language, first and last byte, id and count."""
     first = np.zeros(len(data), bool)
     first[starts] = True
     word = kind == 0
@@ -110,9 +124,9 @@ def _encode_chunk(data: np.ndarray, kind: np.ndarray, starts: np.ndarray, seeds:
     pieces = np.cumsum((kind == 2) | first)[begin]
     new_piece = np.ones(len(ids), bool)
     new_piece[1:] = pieces[1:] != pieces[:-1]
-    run = np.zeros(len(ids) + int(new_piece.sum()), np.uint64)
-    run[np.arange(len(ids)) + np.cumsum(new_piece)] = ids
-    distinct, where, counts = np.unique(ids, return_index=True, return_counts=True)
+    distinct, where, places, counts = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+    run = np.zeros(len(ids) + int(new_piece.sum()), np.uint32)
+    run[np.arange(len(ids)) + np.cumsum(new_piece)] = places + 1
     return run, langs[document[where]], begin[where], end[where], distinct, counts
 
 
@@ -148,9 +162,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found is None:
                 continue
             run, lang, begin, end, ids, counts = found
-            words = [names.dictionary.take(pa.array(lang)), _texts(lowered, begin, end), ids.view(np.int64), counts, pa.nulls(len(ids), pa.binary())]
+            words = [names.dictionary.take(pa.array(lang)), _texts(lowered, begin, end), ids.view(np.int64), counts, pa.nulls(len(ids), _RUN_ARROW)]
             yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in words], schema=_ENCODED_ARROW)
-            yield pa.RecordBatch.from_pylist([{"ids": run.tobytes()}], _ENCODED_ARROW)
+            yield pa.RecordBatch.from_pylist([{"run": pack_run(np.concatenate([np.zeros(1, np.uint64), ids]), run)}], _ENCODED_ARROW)
 
 
 # --- Counting pairs ---------------------------------------------------------------------------
@@ -162,7 +176,7 @@ COARSE_BITS = 24
 
 
 def _pack(slice_bits: int, ids: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``PACKED``.  Sorted ids share their upper bytes, so each byte of the numbers is compressed by itself."""
+    """Rows of ``PACKED``, sorted by id."""
     order = np.argsort(ids)
     columns = [x[order].astype(np.uint64, copy=False) for x in (ids, *others)]
     slices = (columns[0] >> np.uint64(64 - slice_bits)).astype(np.int64)
@@ -170,8 +184,7 @@ def _pack(slice_bits: int, ids: np.ndarray, *others: np.ndarray) -> pa.RecordBat
     rows = []
     for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
         if high > low:
-            parts = [np.ascontiguousarray(x[low:high].view(np.uint8).reshape(-1, 8).T) for x in columns]
-            rows.append({"slice": number, "n": high - low, "columns": [pa.compress(x, "zstd", asbytes=True) for x in parts]})
+            rows.append({"slice": number, "n": high - low, "columns": [byte_planes.pack(x[low:high]) for x in columns]})
     return pa.RecordBatch.from_pylist(rows, pa.schema([("slice", pa.int32()), ("n", pa.int32()), ("columns", pa.list_(pa.binary()))]))
 
 
@@ -181,8 +194,7 @@ def _add_up(min_count: int):
     def add(packed: pa.Table) -> pa.Table:
         parts = []
         for row in packed.to_pylist():
-            found = [pa.decompress(x, row["n"] * 8, "zstd", asbytes=True) for x in row["columns"]]
-            parts.append([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(-1) for x in found])
+            parts.append([byte_planes.unpack(x, row["n"], np.uint64) for x in row["columns"]])
         ids, *others, counts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(ids, kind="stable")
         ids = ids[order]
@@ -301,8 +313,8 @@ def _count(words: int, slice_bits: int, shared, wanted=None):
 
         runs: list[np.ndarray] = []
         for batch in batches:
-            for ids in batch.column(0):
-                runs.append(np.frombuffer(ids.as_buffer(), np.uint64))  # starts with a 0, so runs can be joined
+            for k in range(batch.num_rows):
+                runs.append(unpack_run(batch.slice(k, 1).to_pylist()[0]))  # starts with a 0, so runs can be joined
                 if sum(map(len, runs)) >= CHUNK_IDS:
                     yield counted(runs)
                     runs = []
@@ -342,7 +354,7 @@ def find_collocations(docs: DataFrame, path: str, min_count: int = 100, longest:
         "id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
         none.alias("first_counts"), none.alias("rest_counts"),
     )
-    runs = encoded.select("ids").filter(F.col("ids").isNotNull())
+    runs = encoded.filter(F.col("run").isNotNull()).select("run.*")
     # Counts are added slice by slice; with more words there are more slices, not larger ones.
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     slice_bits = min(max((n_words // SLICE_WORDS).bit_length(), 6), 16)

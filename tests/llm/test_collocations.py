@@ -60,6 +60,15 @@ def test_no_documents(spark, tmp_path):
     assert collocations.find_collocations(frame, str(tmp_path / "run")).count() == 0
 
 
+def test_runs_are_stored_in_under_half_their_size():
+    rng = np.random.default_rng(1)
+    ids = np.sort(rng.integers(0, 2**63, 20_000)).astype(np.uint64)
+    places = (20_000 * rng.random(200_000) ** 4).astype(np.uint32)
+    run = collocations.pack_run(ids, places)
+    assert (collocations.unpack_run(run) == ids[places]).all()
+    assert len(run["ids"]) + len(run["places"]) < 4 * len(places)
+
+
 def test_tiles_count_every_pair():
     rng = np.random.default_rng(1)
     left = np.concatenate([rng.integers(0, 30, 90_000), rng.integers(0, collocations.RANKED, 5000)])
