@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm import byte_planes
 from duebook.llm.attention import AttentionModel, Trainer
 from duebook.llm.count_tables import count_table
 from duebook.llm.subwords import FastSubwords
@@ -46,7 +47,7 @@ def _chunk(name: str, docs: list[tuple], scores: list[np.ndarray], vocabulary: d
         "held_out": [held for _, held in docs],
         "scores": np.concatenate(scores),
         "lengths": lengths,
-        "places": flat.tobytes(),
+        "places": byte_planes.pack(flat),
         "words": np.array([xxhash.xxh3_64_intdigest(w) if w else _END for w in vocabulary], dtype=np.uint64).view(np.int64),
         "counts": np.bincount(flat[learnt], minlength=len(vocabulary)),
     }
@@ -116,11 +117,11 @@ def _word_scores(n_words: int, n_distinct: int):
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                places = np.frombuffer(row["places"].as_py(), dtype="<u4")
+                lengths = row["lengths"].values.to_numpy()
+                places = byte_planes.unpack(row["places"].as_py(), lengths.sum(), np.uint32)
                 counts = np.zeros(places.max() + 1, dtype=np.int64)
                 if row["known"].is_valid:
                     counts[row["known"].values.field(0).to_numpy()] = row["known"].values.field(1).to_numpy()
-                lengths = row["lengths"].values.to_numpy()
                 starts = np.cumsum(lengths) - lengths
                 logs = np.log10((counts + 1) / (n_words + n_distinct + 1))
                 yield pa.RecordBatch.from_pydict({
