@@ -20,6 +20,27 @@ _WIDTH = 24
 _BUILT = 1024  # windows laid out at a time, whatever the length of a text
 
 
+def _exponentials(logs: np.ndarray, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of ``logs``, 0 where not ``allowed``, and their sums over the last axis.
+
+    Only their ratios matter.  If some sum is too large or too small to be exact, each row of
+    ``logs`` is lowered by its maximum, in place.
+    """
+    ones = np.ones(logs.shape[-1], dtype=np.float32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        found = np.exp(logs)
+        if allowed is not None:
+            found *= allowed
+        total = found @ ones
+    if not (total.min(initial=1) > 1e-25 and total.max(initial=1) < 1e30):
+        if allowed is not None:
+            logs[:, allowed == 0] = -np.inf
+        logs -= logs.max(axis=-1, keepdims=True)
+        found = np.exp(logs)
+        total = found @ ones
+    return found, total
+
+
 class AttentionModel:
     """``counts``: how often each id occurs in the training documents; ids never seen have a count of 0."""
 
@@ -43,50 +64,49 @@ class AttentionModel:
             "embed": random(_ROWS, _WIDTH) * np.float32(np.sqrt(_ROWS) * 0.3),
             "place": random(WINDOW, _WIDTH) * np.float32(0.3),
             "qkv": random(_WIDTH, 3 * _WIDTH),
-            "out": random(_WIDTH, groups) * np.float32(0.1),
-            "mix": random(_WIDTH, groups) * np.float32(0.1),
+            # What the id read last says of the next group, and below it what the ids attended to say.
+            "out": np.concatenate([random(_WIDTH, groups), random(_WIDTH, groups)]) * np.float32(0.1),
             "bias": (share - share.max()).astype(np.float32),
         }
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
+        self.seen = np.tri(WINDOW, dtype=np.float32)
 
     def _forward(self, rows: np.ndarray) -> tuple:
-        """What is computed for windows of embedding rows, last the chances of the next group after each place and their logs."""
+        """What is computed for windows of embedding rows, last the unscaled chances of the next group after each place, their logs and their sums."""
         w = self.weights
-        x = w["embed"][rows] + w["place"]
-        q, k, v = np.split(x @ w["qkv"], 3, axis=-1)
-        a = q @ k.transpose(0, 2, 1) * np.float32(_WIDTH**-0.5) + self.mask
-        a -= a.max(axis=-1, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(axis=-1, keepdims=True)
-        seen = a @ v
-        logs = x @ w["out"] + seen @ w["mix"] + w["bias"]
-        logs -= logs.max(axis=-1, keepdims=True)
-        chances = np.exp(logs)
-        total = chances.sum(axis=-1, keepdims=True)
-        chances /= total
-        logs -= np.log(total)
-        return x, q, k, v, a, seen, chances, logs
+        # Each place's embedding, and after it what the place attends to.
+        x = np.empty((*rows.shape, 2 * _WIDTH), dtype=np.float32)
+        np.add(w["embed"].take(rows, axis=0), w["place"], out=x[..., :_WIDTH])
+        qkv = x[..., :_WIDTH].reshape(-1, _WIDTH) @ w["qkv"]
+        qkv[:, :_WIDTH] *= np.float32(_WIDTH**-0.5)
+        q, k, v = np.split(qkv.reshape(*rows.shape, -1), 3, axis=-1)
+        a, total = _exponentials(q @ k.transpose(0, 2, 1), self.seen)
+        a /= total[..., None]
+        x[..., _WIDTH:] = a @ v
+        logs = x.reshape(-1, 2 * _WIDTH) @ w["out"]
+        logs += w["bias"]
+        return x, q, k, v, a, *_exponentials(logs), logs
 
     def _gradients(self, rows: np.ndarray, groups: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the mean loss over the used places of windows."""
+        """Slopes of the mean loss over the used places of windows; those of ``embed`` are for each place, not for each row."""
         w = self.weights
-        x, q, k, v, a, seen, dy, _ = self._forward(rows)
-        flat = dy.reshape(-1, dy.shape[-1])
-        flat[np.arange(len(flat)), groups.ravel()] -= 1
-        dy *= used[..., None] / np.float32(used.sum())
-        dseen = dy @ w["mix"].T
-        da = dseen @ v.transpose(0, 2, 1)
-        ds = a * (da - (dseen * seen).sum(axis=-1, keepdims=True)) * np.float32(_WIDTH**-0.5)
-        dqkv = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dseen], axis=-1)
-        dx = dy @ w["out"].T + dqkv @ w["qkv"].T
-        cells = rows.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)
+        x, q, k, v, a, dy, total, _ = self._forward(rows)
+        share = used.ravel() / np.float32(used.sum())
+        dy *= (share / total)[:, None]
+        dy[np.arange(len(dy)), groups.ravel()] -= share
+        dx = (dy @ w["out"].T).reshape(x.shape)
+        dseen = dx[..., _WIDTH:]
+        ds = dseen @ v.transpose(0, 2, 1)
+        ds -= np.einsum("ijk,ijk->ij", dseen, x[..., _WIDTH:])[..., None]
+        ds *= a
+        dqkv = np.concatenate([ds @ k * np.float32(_WIDTH**-0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dseen], axis=-1)
+        dqkv = dqkv.reshape(-1, 3 * _WIDTH)
+        dx = dx[..., :_WIDTH] + (dqkv @ w["qkv"].T).reshape(*rows.shape, _WIDTH)
         return {
-            "embed": np.bincount(cells.ravel(), weights=dx.ravel(), minlength=_ROWS * _WIDTH).reshape(_ROWS, _WIDTH).astype(np.float32),
+            "embed": dx.reshape(-1, _WIDTH),
             "place": dx.sum(axis=0),
-            "qkv": x.reshape(-1, _WIDTH).T @ dqkv.reshape(-1, 3 * _WIDTH),
-            "out": x.reshape(-1, _WIDTH).T @ flat,
-            "mix": seen.reshape(-1, _WIDTH).T @ flat,
-            "bias": flat.sum(axis=0),
+            "qkv": x[..., :_WIDTH].reshape(-1, _WIDTH).T @ dqkv,
+            "out": x.reshape(-1, 2 * _WIDTH).T @ dy,
+            "bias": np.ones(len(dy), dtype=np.float32) @ dy,
         }
 
     def windows(self, texts: Sequence[np.ndarray], batch: int, order: np.random.Generator | None = None) -> Iterator[tuple]:
@@ -119,9 +139,10 @@ class AttentionModel:
         """The natural log-probability of each text (an array of ids, not empty)."""
         total = np.zeros(len(texts))
         for rows, ids, used, owner in self.windows(texts, batch):
-            logs = self._forward(rows)[-1]
-            found = np.take_along_axis(logs, self.group[ids][..., None], -1)[..., 0] + self.within[ids]
-            total += np.bincount(owner, weights=(found * used).sum(axis=1), minlength=len(texts))
+            *_, sums, logs = self._forward(rows)
+            found = logs[np.arange(len(logs)), self.group[ids].ravel()] - np.log(sums)
+            found = (found.reshape(ids.shape) + self.within[ids]) * used
+            total += np.bincount(owner, weights=found.sum(axis=1), minlength=len(texts))
         return total
 
 
@@ -131,19 +152,39 @@ class Trainer:
     def __init__(self, model: AttentionModel, rate: float = 0.01, batch: int = 32):
         self.model, self.rate, self.batch, self.steps = model, rate, batch, 0
         self._order = np.random.default_rng(1)
-        self._mean = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
-        self._square = {name: np.zeros_like(weight) for name, weight in model.weights.items()}
+        # All weights lie in one array, of which the model's are views; the embedding comes first.
+        self._weights = np.concatenate([weight.ravel() for weight in model.weights.values()])
+        parts = np.split(self._weights, np.cumsum([weight.size for weight in model.weights.values()])[:-1])
+        model.weights = {name: part.reshape(weight.shape) for (name, weight), part in zip(model.weights.items(), parts, strict=True)}
+        self._slope, self._mean, self._square, self._change = (np.zeros_like(self._weights) for _ in range(4))
+
+    def _gather(self, rows: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
+        """Lays out the slopes of all weights like the weights; a row's slope is the sum over the places that read it."""
+        order = np.argsort(rows, axis=None, kind="stable")
+        ordered = rows.ravel()[order]
+        firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        embed = self._slope[: _ROWS * _WIDTH].reshape(_ROWS, _WIDTH)
+        embed.fill(0)
+        embed[ordered[firsts]] = np.add.reduceat(slopes.pop("embed").take(order, axis=0), firsts, axis=0)
+        np.concatenate([slope.ravel() for slope in slopes.values()], out=self._slope[embed.size :])
 
     def read(self, texts: Sequence[np.ndarray]) -> None:
         """Learns from texts (arrays of ids, none empty); the pace rises over 20 steps, then falls with their root."""
+        slope, mean, square, change = self._slope, self._mean, self._square, self._change
         for rows, ids, used, _ in self.model.windows(texts, self.batch, self._order):
             self.steps += 1
             step = self.steps
             pace = self.rate * min(step / 20, (1 + step / 200) ** -0.5)
-            correction = 1 - 0.99**step
-            for name, slope in self.model._gradients(rows, self.model.group[ids], used).items():
-                mean, square = self._mean[name], self._square[name]
-                mean += np.float32(0.1) * (slope - mean)
-                square += np.float32(0.01) * (slope * slope - square)
-                scale = np.sqrt(square * np.float32(1 / correction)) + np.float32(1e-8)
-                self.model.weights[name] -= np.float32(pace / (1 - 0.9**step)) * mean / scale
+            self._gather(rows, self.model._gradients(rows, self.model.group[ids], used))
+            mean *= np.float32(0.9)
+            mean += np.multiply(slope, np.float32(0.1), out=change)
+            square *= np.float32(0.99)
+            slope *= change
+            slope *= np.float32(0.1)
+            square += slope
+            np.multiply(square, np.float32(1 / (1 - 0.99**step)), out=change)
+            np.sqrt(change, out=change)
+            change += np.float32(1e-8)
+            np.divide(mean, change, out=change)
+            change *= np.float32(pace / (1 - 0.9**step))
+            self._weights -= change

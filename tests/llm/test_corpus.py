@@ -353,6 +353,39 @@ def test_attention_model_is_causal_and_learns():
     assert np.isclose(np.exp(model.score(whole) - model.score([start])[0]).sum(), 1, atol=1e-3)
 
 
+@pytest.mark.parametrize("size", [1, 300])
+def test_attention_chances_are_exact_for_weights_of_any_size(size):
+    rng = np.random.default_rng(3)
+    model = attention.AttentionModel(rng.integers(1, 9, 200))
+    model.weights["out"] *= size
+    model.weights["qkv"] *= size
+    w, width = {name: weight.astype(float) for name, weight in model.weights.items()}, len(model.weights["qkv"])
+    text = rng.integers(0, 200, attention.WINDOW)
+    x = w["embed"][[model.start_row, *model.row[text[:-1]]]] + w["place"]
+    q, k, v = np.split(x @ w["qkv"], 3, axis=1)
+    expected = 0.0
+    for place, token in enumerate(text):
+        attended = q[place] @ k[: place + 1].T / np.sqrt(width)
+        attended = np.exp(attended - attended.max())
+        logs = np.append(x[place], attended / attended.sum() @ v[: place + 1]) @ w["out"] + w["bias"]
+        expected += logs[model.group[token]] - logs.max() - np.log(np.exp(logs - logs.max()).sum()) + model.within[token]
+    assert np.isclose(model.score([text])[0], expected, rtol=1e-3)
+
+
+def test_steps_of_learning_lay_out_slopes_like_weights():
+    """An embedding row read at several places learns from all of them."""
+    rng = np.random.default_rng(4)
+    model = attention.AttentionModel(rng.integers(1, 9, 50))
+    trainer = attention.Trainer(model)
+    rows, ids, used, _ = next(model.windows([rng.integers(0, 50, 60) for _ in range(5)], 32))
+    slopes = model._gradients(rows, model.group[ids], used)
+    embed = np.zeros_like(model.weights["embed"])
+    np.add.at(embed, rows.ravel(), slopes["embed"])
+    expected = np.concatenate([embed.ravel(), *[slopes[name].ravel() for name in list(model.weights)[1:]]])
+    trainer._gather(rows, slopes)
+    assert np.allclose(trainer._slope, expected, atol=1e-6)
+
+
 def test_attention_weights_are_averaged_over_tasks_that_read_every_text(spark):
     ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
     encoder = subwords.FastSubwords(ranks)
