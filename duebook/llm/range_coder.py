@@ -19,23 +19,32 @@ import numpy as np
 
 BLOCK_IDS = 4096
 LANES = 640
+_LEAST_IDS = 512  # in a block, if there are as many: each starts with an empty memory
 _SLOTS = 1024
-_TRUST = 8  # levels of trust in a remembered id
+_TRUST_BITS = 3
+_TRUST = 1 << _TRUST_BITS  # levels of trust in a remembered id
 _LOW32 = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
+_0 = np.uint64(0)
+
+
+def block_size(n: int) -> int:
+    """How many ids to put into each block of ``n`` ids, so that all lanes are in use to the end."""
+    rounds = max(round(n / (BLOCK_IDS * LANES)), 1)
+    return max(-(-n // (rounds * LANES)), _LEAST_IDS)
 
 
 class _Models:
     """The predictions of every lane.  Arrays with two rows hold orders 1 and 2."""
 
     def __init__(self, lanes: int, frequencies: int | np.ndarray):
-        self.size = np.ones(frequencies, dtype=np.int64) if np.isscalar(frequencies) else frequencies.astype(np.int64)
+        self.size = np.ones(frequencies, dtype=np.uint64) if np.isscalar(frequencies) else frequencies.astype(np.uint64)
         self.start = np.cumsum(self.size) - self.size
-        self.total = int(self.size.sum())
+        self.total = np.uint64(self.size.sum())
         rows = np.arange(2 * lanes).reshape(2, lanes)
         self.slots, self.stats = rows * _SLOTS, rows * _TRUST
         # Each slot holds the id seen last and the level of trust in it.
-        self.remembered = np.zeros(2 * lanes * _SLOTS, dtype=np.int64)
+        self.remembered = np.zeros(2 * lanes * _SLOTS, dtype=np.int32)
         self.context = np.zeros((2, lanes), dtype=np.int64)
         self.last = np.zeros(lanes, dtype=np.int64)
         # Right and wrong guesses of each order, lane and level of trust.
@@ -46,36 +55,37 @@ class _Models:
         """What orders 1 and 2 predict for the first ``n`` lanes, and their shares of the range."""
         self.slot = self.slots[:, :n] + self.context[:, :n]
         found = self.remembered.take(self.slot)
-        self.guessed, self.level = found // _TRUST, found % _TRUST
+        self.guessed, self.level = found >> _TRUST_BITS, found & (_TRUST - 1)
         self.stat = self.stats[:, :n] + self.level
         self.hits, self.misses = self.right.take(self.stat), self.wrong.take(self.stat)
         share = np.minimum(self.hits / self.misses, 32) * self.total
-        return self.guessed, np.maximum(share, 1).astype(np.int64)
+        return self.guessed, np.maximum(share, 1).astype(np.uint64)
 
     def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
         hit = self.guessed == ids
         self.right[self.stat] = self.hits + hit
         self.wrong[self.stat] = self.misses + ~hit
-        self.remembered[self.slot] = ids * _TRUST + np.minimum(self.level + 1, _TRUST - 1) * hit
+        self.remembered[self.slot] = np.minimum(self.level + 1, _TRUST - 1) * hit + (ids << _TRUST_BITS)
         mixed = ids * 2654435761
         self.context[0, :n] = mixed >> 7 & (_SLOTS - 1)
         self.context[1, :n] = (ids * 40503 + self.last[:n]) >> 9 & (_SLOTS - 1)
         self.last[:n] = mixed
 
 
-def _narrow(low, width, start, size, total):
-    """The part [start, start + size) of [0, total) within each lane's range."""
-    unit = width // total.astype(np.uint64)
-    return low + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
+def _narrow(low, unit, start, size):
+    """The part [start, start + size) of each lane's range, counted in units."""
+    return low + unit * start, unit * size
 
 
 def _settled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lanes whose upper 32 bits can be written, and widths cut where a range too narrow still straddles them."""
     same = (low ^ (low + width)) >> _32 == 0
     narrow = (width <= _LOW32) & ~same
-    width = np.where(narrow, (~low + np.uint64(1)) & _LOW32, width)
-    return same | narrow, width
+    if narrow.any():
+        width = np.where(narrow, (~low + np.uint64(1)) & _LOW32, width)
+        same |= narrow
+    return same, width
 
 
 def encode_blocks(blocks: list[np.ndarray], frequencies: int | np.ndarray) -> list[bytes]:
@@ -105,9 +115,10 @@ def encode_blocks(blocks: list[np.ndarray], frequencies: int | np.ndarray) -> li
             (one, two), (share1, share2) = models.guess(n)
             start, size = models.start.take(now), models.size.take(now)
             is2, is1 = two == now, one == now
-            start = np.where(is2, 0, np.where(is1, share2, start + share1 + share2))
+            shares = share1 + share2
+            start = np.where(is2, _0, np.where(is1, share2, start + shares))
             size = np.where(is2, share2, np.where(is1, share1, size))
-            low[:n], width[:n] = _narrow(low[:n], width[:n], start, size, models.total + share1 + share2)
+            low[:n], width[:n] = _narrow(low[:n], width[:n] // (models.total + shares), start, size)
             out, width[:n] = _settled(low[:n], width[:n])
             out = np.flatnonzero(out)
             words[out, written[out]] = low[out] >> _32
@@ -115,7 +126,7 @@ def encode_blocks(blocks: list[np.ndarray], frequencies: int | np.ndarray) -> li
             low[out] <<= _32
             width[out] <<= _32
             models.learn(now)
-        for shift in (_32, np.uint64(0)):
+        for shift in (_32, _0):
             words[np.arange(len(lanes)), written] = (low >> shift) & _LOW32
             written += 1
         for lane, k in enumerate(lanes):
@@ -131,40 +142,41 @@ def decode_blocks(coded: list[bytes], lengths: list[int], frequencies: int | np.
         lanes = order[at : at + LANES]
         counts = np.array([lengths[k] for k in lanes])
         steps = int(counts.max(initial=0))
-        words = np.zeros((len(lanes), max(len(coded[k]) for k in lanes) // 4 + 2), dtype=np.uint64)
+        words = np.zeros((len(lanes), max(len(coded[k]) for k in lanes) // 4 + 2), dtype="<u4")
         for lane, k in enumerate(lanes):
             words[lane, : len(coded[k]) // 4] = np.frombuffer(coded[k], dtype="<u4")
-        ids = np.zeros((len(lanes), steps), dtype="<u4")
+        ids = np.zeros((steps, len(lanes)), dtype="<u4")
         active = np.searchsorted(-counts, -np.arange(steps), side="left")
-        code = words[:, 0] << _32 | words[:, 1]
+        code = words[:, 0].astype(np.uint64) << _32 | words[:, 1]
         read = np.full(len(lanes), 2)
         low = np.zeros(len(lanes), dtype=np.uint64)
         width = np.full(len(lanes), 2**64 - 1, dtype=np.uint64)
         models = _Models(len(lanes), frequencies)
-        placed = np.repeat(np.arange(len(models.size), dtype=np.int32), models.size)
+        placed = np.repeat(np.arange(len(models.size), dtype=np.int32), models.size.astype(np.int64))
         for step in range(steps):
             n = active[step]
             (one, two), (share1, share2) = models.guess(n)
-            total = models.total + share1 + share2
-            unit = width[:n] // total.astype(np.uint64)
-            value = np.minimum(((code[:n] - low[:n]) // unit).astype(np.int64), total - 1)
-            is2, is1 = value < share2, (value >= share2) & (value < share1 + share2)
-            now = placed.take(np.maximum(value - share1 - share2, 0))
+            shares = share1 + share2
+            total = models.total + shares
+            unit = width[:n] // total
+            value = np.minimum((code[:n] - low[:n]) // unit, total - np.uint64(1))
+            is2, is1 = value < share2, value < shares
+            now = placed.take(np.where(is1, _0, value - shares).view(np.int64))
             start, size = models.start.take(now), models.size.take(now)
-            now = np.where(is2, two, np.where(is1, one, now))
-            start = np.where(is2, 0, np.where(is1, share2, start + share1 + share2))
+            now = np.where(is2, two, np.where(is1, one, now)).astype(np.int64)
+            start = np.where(is2, _0, np.where(is1, share2, start + shares))
             size = np.where(is2, share2, np.where(is1, share1, size))
-            low[:n], width[:n] = _narrow(low[:n], width[:n], start, size, total)
+            low[:n], width[:n] = _narrow(low[:n], unit, start, size)
             out, width[:n] = _settled(low[:n], width[:n])
             out = np.flatnonzero(out)
             code[out] = code[out] << _32 | words[out, read[out]]
             read[out] += 1
             low[out] <<= _32
             width[out] <<= _32
-            ids[:n, step] = now
+            ids[step, :n] = now
             models.learn(now)
         for lane, k in enumerate(lanes):
-            blocks[k] = ids[lane, : lengths[k]]
+            blocks[k] = ids[: lengths[k], lane]
     return blocks
 
 

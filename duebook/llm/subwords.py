@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +18,8 @@ from tokenizers import Tokenizer
 # vocabulary, so text can be cut there.  Texts with any other space are not cut.
 _CACHED = 250_000
 _TOGETHER = 256  # words given to the tokenizer as one text
+# Letters make one pre-token with the space before them, and signs that follow make another.
+_SIMPLE = re.compile(r"([A-Za-z]+)([,.;:!?]*)")
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -36,9 +40,12 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self.n_ids = self._tokenizer.get_vocab_size()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model = self._tokenizer.model
         self._starts_word = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, dtype=bool)
         self._starts_word[[k for token, k in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self._known: dict[str, bytes | None] = {}
+        self._signs: dict[str, list[int]] = {"": []}
+        self._has_special = re.compile("|".join(map(re.escape, self._special)) or "(?!)").search
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
@@ -46,12 +53,22 @@ class SubwordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remembers the ids of each word with a space before it, or None where that is no place to cut."""
-        sure = []
+        sure, simple, found, ends = [], [], [], [0]
         for word in words:
-            if not word or word[0].isspace() or any(s in word for s in self._special):
+            if not word or word[0].isspace() or self._has_special(word):
                 self._known[word] = None
+            elif parts := _SIMPLE.fullmatch(word):
+                letters, signs = parts.groups()
+                if signs not in self._signs:
+                    self._signs[signs] = [token.id for token in self._model.tokenize(signs)]
+                simple.append(word)
+                found += [token.id for token in self._model.tokenize("Ġ" + letters)]
+                found += self._signs[signs]
+                ends.append(len(found) * 4)
             else:
                 sure.append(word)
+        ids = np.array(found, dtype="<u4").tobytes()
+        self._known.update((w, ids[a:b]) for w, a, b in zip(simple, ends, ends[1:], strict=False))
         for at in range(0, len(sure), _TOGETHER):
             some = sure[at : at + _TOGETHER]
             ids = self._ids([" " + " ".join(some)])[0]
@@ -68,27 +85,30 @@ class SubwordEncoder:
         words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         bounds = parts.offsets.to_numpy()
         self._learn([word for word in words if word not in self._known])
-        known = [self._known[word] for word in words]
+        known = np.array([self._known[word] for word in words], dtype=object)
+        unsure = np.equal(known, None).astype(bool)
+        known[unsure] = b""
+        unsure = unsure[places]
 
         # The first word of a text has no space before it.
-        firsts = self._ids([words[k] for k in places[bounds[:-1]]])
-        unsure = np.array([ids is None for ids in known], dtype=bool)[places]
-        sizes = np.array([len(ids or b"") // 4 for ids in known], dtype=np.int64)
-        pool = np.frombuffer(b"".join(filter(None, known)), dtype="<u4")
-        offsets = (np.cumsum(sizes) - sizes)[places]
-        sizes = sizes[places]
-        unsure[bounds[:-1]] = False
-        sizes[bounds[:-1]] = 0
-        ends = np.cumsum(sizes)
-        stream = pool[np.repeat(offsets - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        cuts = np.concatenate([[0], ends])[bounds]
-        found = [first + stream[a:b].tobytes() for first, a, b in zip(firsts, cuts, cuts[1:], strict=False)]
+        starts = bounds[:-1]
+        pieces = known[places]
+        pieces[starts] = np.array(self._ids([words[k] for k in places[starts]]), dtype=object)
+        unsure[starts] = False
+        pieces = pieces.tolist()
+        found = [b"".join(pieces[a:b]) for a, b in zip(starts.tolist(), bounds[1:].tolist(), strict=True)]
         whole = np.unique(np.searchsorted(bounds, np.flatnonzero(unsure), side="right") - 1).tolist()
         for k, ids in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
             found[k] = ids
         return found
 
 
+@functools.lru_cache(maxsize=1)
+def subword_encoder(vocabulary: str) -> SubwordEncoder:
+    """The encoder of a vocabulary; a process that runs many small tasks keeps it from one to the next."""
+    return SubwordEncoder(vocabulary)
+
+
 class FastSubwords:
     """Encodes texts with a byte-level BPE vocabulary given as a rank file; special tokens are plain text.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import range_coder
-from duebook.llm.subwords import SubwordEncoder
+from duebook.llm.subwords import subword_encoder
 
 CHUNK_IDS = range_coder.BLOCK_IDS * range_coder.LANES
 _FILE = pa.schema([
@@ -46,7 +46,8 @@ def _chunk(shard: int, first: int, doc_ids: list[int], encoded: list[bytes]) ->
     counts = np.bincount(stream)
     ids = np.flatnonzero(counts)
     places = (np.cumsum(counts > 0) - 1).take(stream)
-    blocks = [places[k : k + range_coder.BLOCK_IDS] for k in range(0, len(places), range_coder.BLOCK_IDS)]
+    size = range_coder.block_size(len(places))
+    blocks = [places[k : k + size] for k in range(0, len(places), size)]
     coded = range_coder.encode_blocks(blocks, counts[ids])
     row = {
         "shard": shard,
@@ -65,7 +66,7 @@ def _chunk(shard: int, first: int, doc_ids: list[int], encoded: list[bytes]) ->
 
 def _encoder(vocabulary: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(vocabulary)
+        encoder = subword_encoder(vocabulary)
         end = np.array([end_id], dtype="<u4").tobytes()
         shard = TaskContext.get().partitionId()
         first = size = 0

@@ -279,6 +279,15 @@ def test_range_coder_round_trip_with_independent_blocks():
     assert len(coded[-1]) < 5_000 * 2 // 10
 
 
+@pytest.mark.parametrize("n", [0, 1, 5_000, 700_000, range_coder.BLOCK_IDS * range_coder.LANES + 900, 7_000_000])
+def test_blocks_fill_all_lanes(n):
+    """Few ids past a full set of blocks must not cost another pass, nor few ids long blocks in few lanes."""
+    size = range_coder.block_size(n)
+    blocks = -(-n // size)
+    assert size < 2 * range_coder.BLOCK_IDS
+    assert blocks % range_coder.LANES in (0, *range(range_coder.LANES - 4, range_coder.LANES)) or size == 512
+
+
 def test_range_coder_uses_frequencies_and_little_memory():
     rng = np.random.default_rng(1)
     frequencies = np.append(np.ones(50_000, dtype=np.int64), 10**6)
@@ -302,6 +311,19 @@ def test_subwords_are_those_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_one_encoder_serves_all_tasks_of_a_process():
+    """Words with signs in odd places, made up for this test."""
+    vocabulary = subwords.read_vocabulary()
+    encoder = subwords.subword_encoder(vocabulary)
+    assert subwords.subword_encoder(subwords.read_vocabulary()) is encoder
+    plain, rng = subwords.Tokenizer.from_str(vocabulary), random.Random(2)
+    parts = ["the", "Window", "don", "'t", ",", ".", "...", "?!", ";", "7", "é", "<|endoftext|>", " ", " ", " ", " "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2_000)]
+    for some in (texts[:1_000], texts[1_000:], texts[:1_000]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(some)]
+        assert found == [plain.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, rows, scratch):
     vocabulary = subwords.read_vocabulary()
     token_files.write_token_files(docs, f"{scratch}/some", vocabulary)
