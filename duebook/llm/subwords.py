@@ -6,20 +6,18 @@ import base64
 import functools
 import os
 import re
-from collections.abc import Sequence
+from array import array
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-# A space before a character that is not white always starts a new pre-token of a byte-level
-# vocabulary, so text can be cut there.  Texts with any other space are not cut.
-_CACHED = 250_000
-_TOGETHER = 256  # words given to the tokenizer as one text
-# Letters make one pre-token with the space before them, and signs that follow make another.
-_SIMPLE = re.compile(r"([A-Za-z]+)([,.;:!?]*)")
+_CACHED = 500_000
+# Letters make one pre-token with the space before them; signs that follow make another, and so does a single line break
+# before more letters.
+_LETTERS_AND_SIGNS = r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([,.;:!?]*)"
+_SIMPLE = re.compile(rf"{_LETTERS_AND_SIGNS}(?:\n{_LETTERS_AND_SIGNS})?")
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -28,78 +26,87 @@ def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
+class _Remembered(dict):
+    """What ``find`` gives for each key asked for; of those not asked for lately, ``_CACHED`` at most are kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find, self._older = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self._older.get(key)
+        if found is None:
+            found = self._find(key)
+        if len(self) >= _CACHED:
+            self._older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class _NoCut(Exception):
+    """A text has a space that may lie within a pre-token."""
+
+
 class SubwordEncoder:
     """Encodes texts with a byte-level BPE vocabulary, remembering the ids of text between spaces.
 
-    The result is that of encoding the whole text at once.  The memory is
-    emptied when it holds 250,000 entries, which bounds its size.
+    A space before a character that is not white always starts a new pre-token, so text can be cut there.
+    Texts with any other space are not cut.  The result is that of encoding the whole text at once.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self.n_ids = self._tokenizer.get_vocab_size()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
-        self._starts_word = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, dtype=bool)
-        self._starts_word[[k for token, k in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        self._known: dict[str, bytes | None] = {}
-        self._signs: dict[str, list[int]] = {"": []}
-        self._has_special = re.compile("|".join(map(re.escape, self._special)) or "(?!)").search
-
-    def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remembers the ids of each word with a space before it, or None where that is no place to cut."""
-        sure, simple, found, ends = [], [], [], [0]
-        for word in words:
-            if not word or word[0].isspace() or self._has_special(word):
-                self._known[word] = None
-            elif parts := _SIMPLE.fullmatch(word):
-                letters, signs = parts.groups()
-                if signs not in self._signs:
-                    self._signs[signs] = [token.id for token in self._model.tokenize(signs)]
-                simple.append(word)
-                found += [token.id for token in self._model.tokenize("Ġ" + letters)]
-                found += self._signs[signs]
-                ends.append(len(found) * 4)
-            else:
-                sure.append(word)
-        ids = np.array(found, dtype="<u4").tobytes()
-        self._known.update((w, ids[a:b]) for w, a, b in zip(simple, ends, ends[1:], strict=False))
-        for at in range(0, len(sure), _TOGETHER):
-            some = sure[at : at + _TOGETHER]
-            ids = self._ids([" " + " ".join(some)])[0]
-            starts = np.flatnonzero(self._starts_word[np.frombuffer(ids, dtype="<u4")]) * 4
-            ends = [*starts[1:].tolist(), len(ids)]
-            self._known.update((w, ids[a:b]) for w, a, b in zip(some, starts.tolist(), ends, strict=True))
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._has_special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
+        # How the vocabulary writes characters other than plain letters and signs.
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in map(chr, range(0xC0, 0x100))}
+        self._space = spell(" ")[0][0]
+        self._break = self._piece(spell("\n")[0][0])
+        self._pieces = _Remembered(self._piece)
+        self._words = _Remembered(self._word)
+        self._firsts = _Remembered(self._whole)
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a pre-token."""
+        if not piece.isascii():
+            piece = piece.translate(self._spelling)
+        return array("I", [token.id for token in self._model.tokenize(piece.replace(" ", self._space))]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word with a space before it."""
+        if self._has_special(word):
+            raise _NoCut
+        if simple := _SIMPLE.fullmatch(word):
+            letters, signs, more, last = simple.groups()
+            ids = self._pieces[" " + letters]
+            if signs:
+                ids += self._pieces[signs]
+            if more:
+                ids += self._break + self._pieces[more]
+                if last:
+                    ids += self._pieces[last]
+            return ids
+        if not word or word[0].isspace():
+            raise _NoCut
+        return self._whole(" " + word)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self._known) > _CACHED:
-            self._known.clear()
-        parts = pc.split_pattern(pa.array(texts, type=pa.large_string()), " ")
-        coded = parts.flatten().dictionary_encode()
-        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        bounds = parts.offsets.to_numpy()
-        self._learn([word for word in words if word not in self._known])
-        known = np.array([self._known[word] for word in words], dtype=object)
-        unsure = np.equal(known, None).astype(bool)
-        known[unsure] = b""
-        unsure = unsure[places]
-
-        # The first word of a text has no space before it.
-        starts = bounds[:-1]
-        pieces = known[places]
-        pieces[starts] = np.array(self._ids([words[k] for k in places[starts]]), dtype=object)
-        unsure[starts] = False
-        pieces = pieces.tolist()
-        found = [b"".join(pieces[a:b]) for a, b in zip(starts.tolist(), bounds[1:].tolist(), strict=True)]
-        whole = np.unique(np.searchsorted(bounds, np.flatnonzero(unsure), side="right") - 1).tolist()
-        for k, ids in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
-            found[k] = ids
+        found = []
+        for text in texts:
+            first, *words = text.split(" ")
+            try:
+                found.append(self._firsts[first] + b"".join(map(self._words.__getitem__, words)))
+            except _NoCut:
+                found.append(self._whole(text))
         return found
 
 

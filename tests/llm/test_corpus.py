@@ -279,6 +279,16 @@ def test_range_coder_round_trip_with_independent_blocks():
     assert len(coded[-1]) < 5_000 * 2 // 10
 
 
+def test_range_coder_shares_fit_each_block():
+    """Ids that follow from the one before take little room, and do not make a block of others longer."""
+    rng = np.random.default_rng(5)
+    blocks = [np.tile(np.arange(300), 10), rng.integers(0, 300, 3_000)]
+    coded = range_coder.encode_blocks(blocks, 300)
+    assert all((a == b).all() for a, b in zip(blocks, range_coder.decode_blocks(coded, [3_000] * 2, 300), strict=True))
+    assert len(coded[0]) < 700
+    assert len(coded[1]) < 3_120
+
+
 @pytest.mark.parametrize("n", [0, 1, 5_000, 700_000, range_coder.BLOCK_IDS * range_coder.LANES + 900, 7_000_000])
 def test_blocks_fill_all_lanes(n):
     """Few ids past a full set of blocks must not cost another pass, nor few ids long blocks in few lanes."""
@@ -324,6 +334,23 @@ def test_one_encoder_serves_all_tasks_of_a_process():
         assert found == [plain.encode(t, add_special_tokens=False).ids for t in some]
 
 
+def test_letters_are_tokenized_once_whatever_signs_follow(monkeypatch):
+    encoder, asked = subwords.SubwordEncoder(subwords.read_vocabulary()), []
+    monkeypatch.setattr(encoder._pieces, "_find", lambda piece, find=encoder._piece: asked.append(piece) or find(piece))
+    encoder.encode(["So windows, windows. windows", "All windows; windows.\nWindows"])
+    assert Counter(asked)[" windows"] == 1
+
+
+def test_keys_in_use_stay_remembered_in_little_room(monkeypatch):
+    monkeypatch.setattr(subwords, "_CACHED", 10)
+    asked = []
+    remembered = subwords._Remembered(lambda key: asked.append(key) or key.encode())
+    for k in range(100):
+        assert (remembered["often"], remembered[str(k)]) == (b"often", str(k).encode())
+        assert len(remembered) + len(remembered._older) <= 20
+    assert len(asked) == 101
+
+
 def test_token_files_round_trip(spark, docs, no_docs, rows, scratch):
     vocabulary = subwords.read_vocabulary()
     token_files.write_token_files(docs, f"{scratch}/some", vocabulary)
