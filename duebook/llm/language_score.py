@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from duebook.llm import byte_planes
 from duebook.llm.attention import AttentionModel, Trainer
@@ -58,19 +59,45 @@ def _chunk(name: str, docs: list[tuple], scores: list[np.ndarray], vocabulary: d
     ]))
 
 
+def with_subwords(docs: DataFrame, ranks: str) -> DataFrame:
+    """``docs`` with the ids of each ``text`` as bytes, in a last column ``subwords``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = FastSubwords(ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
+                ids = [x.astype(encoder.id_type).tobytes() for x in encoder.encode(part.column("text").to_pylist())]
+                yield part.append_column("subwords", pa.array(ids, type=pa.binary()))
+
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("subwords", BinaryType())]))
+
+
+def _subwords(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows, 128 at a time, and the ids of their texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 128):
+            part = batch.slice(at, 128)
+            yield part, [np.frombuffer(x, id_type).astype(np.int64) for x in part.column("subwords").to_pylist()]
+
+
 def fit_weights(model: AttentionModel, learnt: DataFrame, ranks: str) -> None:
     """Fits the weights of ``model`` to every row of ``learnt`` (``text`` and ``doc_id``), each read once.
 
+    Texts are encoded here unless ``learnt`` has their ``subwords``.
+
     In each round all tasks start from the same weights, learn from their own documents, and send back
     their weights, which are averaged by the number of steps taken.  No text leaves its task.
     """
+    if "subwords" not in learnt.columns:
+        learnt = with_subwords(learnt, ranks)
     places = np.cumsum([weight.size for weight in model.weights.values()])
+    id_type = FastSubwords(ranks).id_type
 
     def learn(sums: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        encoder, trainer = FastSubwords(ranks), Trainer(model, rate)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                trainer.read(encoder.encode(batch.column(0).slice(at, 128).to_pylist()))
+        trainer = Trainer(model, rate)
+        for _, texts in _subwords(batches, id_type):
+            trainer.read(texts)
         weights = np.concatenate([weight.ravel() for weight in model.weights.values()]).astype(np.float64)
         sums[:-1] = np.rint(weights * trainer.steps * _FIXED)
         sums[-1] = trainer.steps
@@ -78,7 +105,7 @@ def fit_weights(model: AttentionModel, learnt: DataFrame, ranks: str) -> None:
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**ROUNDS - 1)) + 1
     for turn in range(ROUNDS):
         rate = 0.01 / 2**turn
-        texts = learnt.filter((part >= 2**turn) & (part < 2 ** (turn + 1))).select("text")
+        texts = learnt.filter((part >= 2**turn) & (part < 2 ** (turn + 1))).select("subwords")
         *sums, steps = count_table(texts, int(places[-1]) + 1, learn)
         if steps:
             found = np.split(np.array(sums) / (steps * _FIXED), places[:-1])
@@ -88,24 +115,22 @@ def fit_weights(model: AttentionModel, learnt: DataFrame, ranks: str) -> None:
             }
 
 
-def _reader(ranks: str, model: AttentionModel):
+def _reader(id_type: np.dtype, model: AttentionModel):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = FastSubwords(ranks)
         task, made, size = TaskContext.get().partitionId(), 0, 0
         docs, scores, places, vocabulary = [], [], [], {b"": 0}
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                ids, texts, held = (column.to_pylist() for column in batch.slice(at, 128).columns)
-                scores.append(model.score(subwords.encode(texts)) / np.log(10))
-                docs += zip(ids, held, strict=True)
-                for text in texts:
-                    words = text.encode("utf-8").translate(_LOWER).split()
-                    places.append([vocabulary.setdefault(word, len(vocabulary)) for word in words] + [0])
-                    size += len(words)
-                if size >= _CHUNK_WORDS:
-                    yield _chunk(f"{task}-{made}", docs, scores, vocabulary, places)
-                    made, size = made + 1, 0
-                    docs, scores, places, vocabulary = [], [], [], {b"": 0}
+        for part, encoded in _subwords(batches, id_type):
+            ids, texts, held = (part.column(name).to_pylist() for name in ("doc_id", "text", "held_out"))
+            scores.append(model.score(encoded) / np.log(10))
+            docs += zip(ids, held, strict=True)
+            for text in texts:
+                words = text.encode("utf-8").translate(_LOWER).split()
+                places.append([vocabulary.setdefault(word, len(vocabulary)) for word in words] + [0])
+                size += len(words)
+            if size >= _CHUNK_WORDS:
+                yield _chunk(f"{task}-{made}", docs, scores, vocabulary, places)
+                made, size = made + 1, 0
+                docs, scores, places, vocabulary = [], [], [], {b"": 0}
         if docs:
             yield _chunk(f"{task}-{made}", docs, scores, vocabulary, places)
 
@@ -150,21 +175,22 @@ def score_documents(docs: DataFrame, ranks: str) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held_out().alias("held_out"))
-    learnt = docs.filter("NOT held_out").select("text", "doc_id")
-    subwords = FastSubwords(ranks)
+    encoder = FastSubwords(ranks)
+    # Five jobs read the ids, so that each text is encoded once and kept on disk until they have ended.
+    docs = with_subwords(docs, ranks).persist(StorageLevel.DISK_ONLY)
+    learnt = docs.filter("NOT held_out")
 
     def count(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        encoder = FastSubwords(ranks)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                ids = np.concatenate(encoder.encode(batch.column(0).slice(at, 128).to_pylist()))
-                counts += np.bincount(ids, minlength=len(counts))
-
-    model = AttentionModel(count_table(learnt, subwords.end_id + 1, count))
-    fit_weights(model, learnt, ranks)
-
-    path = fresh_run_path(spark, "language-score")
-    docs.select("doc_id", "text", "held_out").mapInArrow(_reader(ranks, model), _CHUNKS).write.parquet(path)
+        for _, texts in _subwords(batches, id_type):
+            counts += np.bincount(np.concatenate(texts), minlength=len(counts))
+
+    path, id_type = fresh_run_path(spark, "language-score"), encoder.id_type
+    try:
+        model = AttentionModel(count_table(learnt.select("subwords"), encoder.end_id + 1, count))
+        fit_weights(model, learnt, ranks)
+        docs.mapInArrow(_reader(id_type, model), _CHUNKS).write.parquet(path)
+    finally:
+        docs.unpersist(blocking=True)
     chunks = spark.read.schema(_CHUNKS).parquet(path)
     # Each chunk of documents is sent the counts of its own words, and no others.
     words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select("chunk", "place", "w.words", "w.counts")

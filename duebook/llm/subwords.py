@@ -119,7 +119,8 @@ def subword_encoder(vocabulary: str) -> SubwordEncoder:
 class FastSubwords:
     """Encodes texts with a byte-level BPE vocabulary given as a rank file; special tokens are plain text.
 
-    ``end_id``, the first id after the vocabulary, is free to mark the end of a text.
+    ``end_id``, the first id after the vocabulary, is free to mark the end of a text.  ``id_type`` is the smallest type
+    that holds all ids.
     """
 
     _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -127,6 +128,7 @@ class FastSubwords:
     def __init__(self, vocabulary: str):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
         self.end_id = len(ranks)
+        self.id_type = np.min_scalar_type(self.end_id)
         self._encoding = tiktoken.Encoding("corpus", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:

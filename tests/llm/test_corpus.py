@@ -451,6 +451,20 @@ def test_attention_weights_are_averaged_over_tasks_that_read_every_text(spark):
     assert {name: weight.shape for name, weight in model.weights.items()} == {name: w.shape for name, w in first.items()}
 
 
+def test_texts_with_known_subwords_are_learnt_without_encoding_them(spark):
+    ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
+    encoder, texts = subwords.FastSubwords(ranks), ["one two", "", "Three,\nfour"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string").coalesce(1)
+    rows = language_score.with_subwords(docs, ranks).collect()
+    ids = encoder.encode(texts)
+    assert [np.frombuffer(row.subwords, encoder.id_type).tolist() for row in rows] == [x.tolist() for x in ids]
+    known = spark.createDataFrame([(r.doc_id, "not read", r.subwords) for r in rows], "doc_id int, text string, subwords binary")
+    before = attention.AttentionModel(np.bincount(np.concatenate(ids), minlength=encoder.end_id + 1))
+    after = attention.AttentionModel(np.bincount(np.concatenate(ids), minlength=encoder.end_id + 1))
+    language_score.fit_weights(after, known, ranks)
+    assert after.score(ids).sum() > before.score(ids).sum()
+
+
 def test_language_scores_count_words_exactly(docs, rows):
     ranks = subwords.read_vocabulary(name="byte_bpe_50k.tiktoken")
     found = sorted(language_score.score_documents(docs, ranks).collect(), key=lambda r: r.doc_id)
